@@ -24,14 +24,15 @@ from clickwell.operators.constraints import duplicate_keys, null_report
 from clickwell.operators.keyed import first_per_key, insert_missing, last_per_key, unseen, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
 from clickwell.operators.numbering import number_in_file_order
-from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, stage_users, staged_events
+from clickwell.operators import staging as staging_rules
+from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
 from clickwell.plans import drills
-from clickwell.plans.mart_load import load_marts
+from clickwell.plans import mart_load, staging_load
 from clickwell.plans.prepare import clicks_by_visitor_time, derived_users, prepare_exports, prepared_events
-from clickwell.plans.raw_load import batches_by_column, load_event_batches, load_raw, load_raw_exports, \
-    load_user_batches
+from clickwell.plans.raw_load import batches_by_column, load_event_batches, load_raw_exports, load_user_batches
+from clickwell.plans import raw_load
 from clickwell.plans.runs import run_from_clickstream, run_incremental
-from clickwell.plans.staging_load import checked_write, load_staging, write_staged_events_with_defaults
+from clickwell.plans.staging_load import checked_write, write_staged_events_with_defaults
 from clickwell.plans.warehouse import Warehouse
 from clickwell.session import new_work_dir
 from clickwell.sources.csv import export_csv, read_events_export, read_users_export
@@ -74,7 +75,7 @@ def seeded_warehouse(spark: SparkSession, tables_dir: str, tables=tuple(STORED))
 
 
 def _staged(spark, tables_dir):
-    su = stage_users(table(spark, tables_dir, "raw_users"), SOURCE, LOAD_TS)
+    su = staging_rules.stage_users(table(spark, tables_dir, "raw_users"), SOURCE, LOAD_TS)
     se = stage_events(table(spark, tables_dir, "raw_events"), SOURCE, LOAD_TS)
     return su, se
 
@@ -298,7 +299,7 @@ def new_facts(spark, tables_dir):
     return unseen(se, table(spark, tables_dir, "fact_events"), "event_id")
 
 
-def stage_users_job(spark, tables_dir):
+def stage_users(spark, tables_dir):
     """Staged users: trimmed profile text, blanks as NULL, every row kept."""
     return _staged(spark, tables_dir)[0]
 
@@ -357,11 +358,11 @@ def _feeds(spark, tables_dir):
     return table(spark, tables_dir, "user_feed"), table(spark, tables_dir, "event_feed")
 
 
-def load_raw_job(spark, tables_dir):
+def load_raw(spark, tables_dir):
     """RAW events after loading the user and event feeds into the stored RAW layer."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
     users, events = _feeds(spark, tables_dir)
-    load_raw(wh, users, events, "load_raw")
+    raw_load.load_raw(wh, users, events, "load_raw")
     return wh.table("raw.events")
 
 
@@ -373,21 +374,21 @@ def load_raw_users(spark, tables_dir):
     return wh.table("raw.users")
 
 
-def load_staging_job(spark, tables_dir):
+def load_staging(spark, tables_dir):
     """Staged events after rebuilding staging from the stored RAW layer."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
-    load_staging(wh, SOURCE, LOAD_TS, "load_staging")
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "load_staging")
     return wh.table("stg.events")
 
 
 def _marts_loaded(spark, tables_dir) -> Warehouse:
     wh = seeded_warehouse(spark, tables_dir)
-    load_staging(wh, SOURCE, LOAD_TS, "marts")
-    load_marts(wh, "marts")
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "marts")
+    mart_load.load_marts(wh, "marts")
     return wh
 
 
-def load_marts_job(spark, tables_dir):
+def load_marts(spark, tables_dir):
     """Facts after merging staging (built from RAW) into the stored marts."""
     return _marts_loaded(spark, tables_dir).table("dds.fact_events")
 
@@ -478,9 +479,9 @@ def resume_user_load_after_stop(spark, tables_dir):
 def publish_marts_atomically(spark, tables_dir):
     """The facts a reader sees when a mart load stops between its writes and its publication."""
     wh = seeded_warehouse(spark, tables_dir)
-    load_staging(wh, SOURCE, LOAD_TS, "atomic")
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "atomic")
     try:
-        load_marts(wh, "atomic", drills.stops_at(["marts:written"]))
+        mart_load.load_marts(wh, "atomic", drills.stops_at(["marts:written"]))
     except LoadStopped:
         pass
     return wh.table("dds.fact_events")
