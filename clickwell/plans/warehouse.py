@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwell import schemas
@@ -69,16 +70,24 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._log_cache: list | None = None
 
     # -- commit log ---------------------------------------------------------
 
-    def commits(self) -> list:
-        """All published log rows, oldest first (a small, metadata-sized list)."""
-        try:
-            log = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
-        except AnalysisException:
-            return []
-        return sorted(log.collect(), key=lambda r: r["seq"])
+    def commits(self, refresh: bool = False) -> list:
+        """All published log rows, oldest first (a small, metadata-sized list).
+
+        The log is read once and then kept up to date by ``publish``, which is
+        exact as long as this object is the only writer; ``refresh`` re-reads it.
+        """
+        if self._log_cache is None or refresh:
+            try:
+                log = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
+                rows = [tuple(r) for r in log.collect()]
+            except AnalysisException:
+                rows = []
+            self._log_cache = sorted(rows, key=lambda r: r[0])
+        return [dict(zip(COMMIT_LOG.names, r)) for r in self._log_cache]
 
     def committed_batches(self, load_name: str) -> set[str]:
         """Batch keys already published by the named load."""
@@ -86,14 +95,30 @@ class Warehouse:
 
     def publish(self, writes: list[PendingWrite], load_name: str, batch_key: str) -> None:
         """Make ``writes`` visible together, recording ``batch_key`` as done."""
-        commits = self.commits()
+        commits = self.commits(refresh=True) if self._log_cache is None else self.commits()
         seq = (commits[-1]["seq"] + 1) if commits else 1
         now = _dt.datetime.now().replace(tzinfo=None)
         rows = [(seq, load_name, batch_key, w.table, w.location, now) for w in writes]
         if not rows:
             rows = [(seq, load_name, batch_key, None, None, now)]
-        entry = self.spark.createDataFrame(rows, COMMIT_LOG).coalesce(1)
-        entry.write.mode("append").parquet(self.log_path)
+        self._rows_frame(rows, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_cache = self._log_cache + rows if self._log_cache is not None else None
+
+    def _rows_frame(self, rows: list[tuple], schema: T.StructType) -> DataFrame:
+        """A small frame of literal rows, built on the JVM side (no Python workers)."""
+        def literal(value, dtype):
+            if isinstance(value, _dt.datetime):
+                return F.lit(value.isoformat(sep=" ")).cast(dtype)
+            return F.lit(value).cast(dtype)
+
+        if not rows:
+            return self.spark.range(0).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        structs = [
+            F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+            for row in rows
+        ]
+        return self.spark.range(1).select(F.inline(F.array(*structs)))
 
     # -- tables -------------------------------------------------------------
 
@@ -113,7 +138,7 @@ class Warehouse:
         schema = self.schema_of(table)
         locations = self.locations(table)
         if not locations:
-            return self.spark.createDataFrame([], schema)
+            return self._rows_frame([], schema)
         df = self.spark.read.schema(schema).parquet(*locations)
         return df.select(*schema.names)
 
