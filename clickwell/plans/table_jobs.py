@@ -13,7 +13,7 @@ table.  Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -270,27 +270,52 @@ def new_raw_events(spark, tables_dir):
 
 def ignored_event_rows(spark, tables_dir):
     """Feed rows a RAW load ignores, why, and whether they differ from the row kept."""
-    feed = table(spark, tables_dir, "event_feed")
-    ranked = feed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("event_id").orderBy(*FEED_ORDER)))
-    first = ranked.where(F.col("_rank") == 1).select(
-        "event_id", F.col("user_id").alias("_f_user"), F.col("event_type").alias("_f_type"),
-        F.col("event_ts").alias("_f_ts"))
-    stored = table(spark, tables_dir, "raw_events").select(
-        "event_id", F.col("user_id").alias("_s_user"), F.col("event_type").alias("_s_type"),
-        F.col("event_ts").alias("_s_ts"), F.lit(True).alias("_stored"))
-    joined = ranked.join(stored, "event_id", "left").join(first, "event_id", "left")
-    is_stored = F.col("_stored").isNotNull()
-    reason = F.when(is_stored, F.lit("stored")).when(F.col("_rank") > 1, F.lit("repeat"))
+    return ignored_rows(table(spark, tables_dir, "event_feed"), table(spark, tables_dir, "raw_events"))
+
 
-    def kept(name):
-        return F.when(is_stored, F.col(f"_s_{name}")).otherwise(F.col(f"_f_{name}"))
+def ignored_rows(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per feed row the RAW event load does not insert.
 
-    same = (F.col("user_id").eqNullSafe(kept("user"))
-            & F.col("event_type").eqNullSafe(kept("type"))
-            & F.col("event_ts").eqNullSafe(kept("ts")))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("event_id", "export_no", "line_no", "reason", (~same).alias("differs")))
+    ``reason`` is 'stored' when RAW already holds the id, else 'repeat' (an
+    earlier feed row by export and line number has it); ``differs`` compares
+    user, type and time with the row kept, NULL equal to NULL.
+
+    No step gathers all rows of one id: identical rows are first counted
+    with a map-side aggregate, the few distinct rows per id are joined to the
+    stored row and to the first offered row, and the ignored copies are
+    expanded back from the counts.
+    """
+    values = ["user_id", "event_type", "event_ts"]
+    copies = feed.groupBy("event_id", *FEED_ORDER, *values).agg(F.count(F.lit(1)).alias("_n"))
+    first = first_per_key(feed.select("event_id", *values, *FEED_ORDER), "event_id", FEED_ORDER).select(
+        "event_id", *[F.col(c).alias(f"_f_{c}") for c in (*values, *FEED_ORDER)])
+    kept_stored = stored.select("event_id", *[F.col(c).alias(f"_s_{c}") for c in values],
+                                F.lit(True).alias("_stored"))
+    joined = copies.join(kept_stored, "event_id", "left").join(first, "event_id", "left")
+    is_stored = F.col("_stored").isNotNull()
+
+    def same_as(prefix, columns):
+        cond = F.lit(True)
+        for c in columns:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+        return cond
+
+    is_first_row = same_as("_f_", (*values, *FEED_ORDER))
+    ignored = (F.when(is_stored, F.col("_n"))
+               .when(is_first_row, F.col("_n") - 1)
+               .otherwise(F.col("_n")))
+    same_as_kept = F.when(is_stored, same_as("_s_", values)).otherwise(same_as("_f_", values))
+    return (
+        joined.withColumn("_ignored", ignored)
+        .where(F.col("_ignored") > 0)
+        .select(
+            "event_id", "export_no", "line_no",
+            F.when(is_stored, F.lit("stored")).otherwise(F.lit("repeat")).alias("reason"),
+            (~same_as_kept).alias("differs"),
+            F.explode(F.sequence(F.lit(1), F.col("_ignored").cast("int"))).alias("_copy"),
+        )
+        .drop("_copy")
+    )
 
 
 def new_facts(spark, tables_dir):
