@@ -57,3 +57,48 @@ def insert_missing(target: DataFrame, incoming: DataFrame, key: str) -> DataFram
     ``incoming`` must hold one row per key; a stored row always wins.
     """
     return target.unionByName(unseen(incoming, target, key).select(*target.columns))
+
+
+def ignored_rows(feed: DataFrame, stored: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """One row per feed row the RAW event load does not insert.
+
+    ``reason`` is 'stored' when RAW already holds the id, else 'repeat' (an
+    earlier feed row by ``order_by`` has it); ``differs`` compares
+    user, type and time with the row kept, NULL equal to NULL.
+
+    No step gathers all rows of one id: identical rows are first counted
+    with a map-side aggregate, the few distinct rows per id are joined to the
+    stored row and to the first offered row, and the ignored copies are
+    expanded back from the counts.
+    """
+    values = ["user_id", "event_type", "event_ts"]
+    copies = feed.groupBy("event_id", *order_by, *values).agg(F.count(F.lit(1)).alias("_n"))
+    first = first_per_key(feed.select("event_id", *values, *order_by), "event_id", order_by).select(
+        "event_id", *[F.col(c).alias(f"_f_{c}") for c in (*values, *order_by)])
+    kept_stored = stored.select("event_id", *[F.col(c).alias(f"_s_{c}") for c in values],
+                                F.lit(True).alias("_stored"))
+    joined = copies.join(kept_stored, "event_id", "left").join(first, "event_id", "left")
+    is_stored = F.col("_stored").isNotNull()
+
+    def same_as(prefix, columns):
+        cond = F.lit(True)
+        for c in columns:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+        return cond
+
+    is_first_row = same_as("_f_", (*values, *order_by))
+    ignored = (F.when(is_stored, F.col("_n"))
+               .when(is_first_row, F.col("_n") - 1)
+               .otherwise(F.col("_n")))
+    same_as_kept = F.when(is_stored, same_as("_s_", values)).otherwise(same_as("_f_", values))
+    return (
+        joined.withColumn("_ignored", ignored)
+        .where(F.col("_ignored") > 0)
+        .select(
+            "event_id", "export_no", "line_no",
+            F.when(is_stored, F.lit("stored")).otherwise(F.lit("repeat")).alias("reason"),
+            (~same_as_kept).alias("differs"),
+            F.explode(F.sequence(F.lit(1), F.col("_ignored").cast("int"))).alias("_copy"),
+        )
+        .drop("_copy")
+    )

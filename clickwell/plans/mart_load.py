@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from clickwell.operators.keyed import unseen, upsert
-from clickwell.plans.raw_load import _stored_ids_in_range
+from clickwell.plans.raw_load import stored_ids_in_range
 from clickwell.plans.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def load_marts(wh: Warehouse, load_name: str,
     stg_events = wh.table("stg.events")
     dim = upsert(wh.table("dds.dim_users"), stg_users, "user_id")
     w_dim = wh.write("dds.dim_users", dim)
-    stored = _stored_ids_in_range(wh.table("dds.fact_events"), stg_events, "event_id")
+    stored = stored_ids_in_range(wh.table("dds.fact_events"), stg_events, "event_id")
     w_facts = wh.write("dds.fact_events", unseen(stg_events, stored, "event_id"))
     stop("marts:written")
     wh.publish([w_dim, w_facts], load_name, "marts")

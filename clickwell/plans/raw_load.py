@@ -63,8 +63,12 @@ def batches_by_column(df: DataFrame, column: str) -> list[Batch]:
     return [Batch(str(v), df.where(F.col(column) == F.lit(v)), n) for v, n in sizes]
 
 
-def _stored_ids_in_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Stored keys restricted to the incoming key range, pushed into the scan."""
+def stored_ids_in_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Stored keys restricted to the incoming key range, pushed into the scan.
+
+    The bounds come from one min/max pass over ``incoming`` (a single row
+    reaches the driver); Parquet statistics then skip row groups outside them.
+    """
     bounds = incoming.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     ids = stored.select(key)
     if bounds["lo"] is None:
@@ -123,7 +127,7 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
             enforce_primary_key(rows, "event_id", "events export")
             incoming = rows
         incoming = incoming.select(*RAW_EVENTS.names)
-        stored = _stored_ids_in_range(wh.table("raw.events"), incoming, "event_id")
+        stored = stored_ids_in_range(wh.table("raw.events"), rows, "event_id")
         pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
