@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from clickwell.plans.checks import run_mart_checks, run_staging_checks
 from clickwell.plans.mart_load import load_marts
 from clickwell.plans.prepare import prepare_exports
 from clickwell.plans.raw_load import LoadMetrics, load_raw, load_raw_exports
@@ -22,22 +23,34 @@ from clickwell.plans.staging_load import load_staging
 from clickwell.plans.warehouse import Warehouse
 
 
+def _stage_and_merge(wh: Warehouse, source: str, load_ts, run_name: str, stop, checks: bool) -> None:
+    load_staging(wh, source, load_ts, run_name, stop)
+    if checks:
+        run_staging_checks(wh, run_name)
+    load_marts(wh, run_name, stop)
+    if checks:
+        run_mart_checks(wh, run_name)
+
+
 def run_from_clickstream(wh: Warehouse, clicks: DataFrame, exports_dir: str, source: str,
                          load_ts, run_name: str,
-                         stop: Callable[[str], None] = lambda point: None) -> LoadMetrics:
-    """Clickstream (with file positions) to facts and dimension, through every layer."""
+                         stop: Callable[[str], None] = lambda point: None,
+                         checks: bool = False) -> LoadMetrics:
+    """Clickstream (with file positions) to facts and dimension, through every layer.
+
+    With ``checks`` the staging and mart reports are stored in the ``dq`` layer.
+    """
     users_path, events_path = prepare_exports(clicks, exports_dir)
     metrics = load_raw_exports(wh, [users_path], [events_path], run_name, stop)
-    load_staging(wh, source, load_ts, run_name, stop)
-    load_marts(wh, run_name, stop)
+    _stage_and_merge(wh, source, load_ts, run_name, stop, checks)
     return metrics
 
 
 def run_incremental(wh: Warehouse, user_feed: DataFrame, event_feed: DataFrame, source: str,
                     load_ts, run_name: str,
-                    stop: Callable[[str], None] = lambda point: None) -> LoadMetrics:
+                    stop: Callable[[str], None] = lambda point: None,
+                    checks: bool = False) -> LoadMetrics:
     """Load ordered feeds (``export_no``, ``line_no``) into RAW, then staging, then marts."""
     metrics = load_raw(wh, user_feed, event_feed, run_name, stop=stop)
-    load_staging(wh, source, load_ts, run_name, stop)
-    load_marts(wh, run_name, stop)
+    _stage_and_merge(wh, source, load_ts, run_name, stop, checks)
     return metrics

@@ -43,6 +43,7 @@ TABLES = {
     "stg.events": (schemas.STG_EVENTS, SNAPSHOT),
     "dds.dim_users": (schemas.DIM_USERS, SNAPSHOT),
     "dds.fact_events": (schemas.FACT_EVENTS, APPEND),
+    **{name: (schema, SNAPSHOT) for name, schema in schemas.REPORTS.items()},
 }
 
 COMMIT_LOG = T.StructType([
@@ -158,6 +159,17 @@ class Warehouse:
         """Read back an unpublished write, for checks before publishing."""
         return self.spark.read.schema(self.schema_of(write.table)).parquet(write.location)
 
+    def create_layer(self, layer: str) -> None:
+        """Publish empty tables for every table of ``layer`` not published yet.
+
+        Tables that already hold data are left as they are.
+        """
+        present = {r["table_name"] for r in self.commits()}
+        missing = [t for t in TABLES if t.split(".")[0] == layer and t not in present]
+        if missing:
+            writes = [self.write(t, self._rows_frame([], self.schema_of(t))) for t in missing]
+            self.publish(writes, f"create:{layer}", "create")
+
     def adopt(self, tables: dict[str, str], load_name: str = "adopt") -> None:
         """Publish existing Parquet folders as the current content of tables."""
         writes = [PendingWrite(t, path) for t, path in tables.items()]

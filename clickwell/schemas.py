@@ -45,3 +45,20 @@ STG_EVENTS_REQUIRED = ("event_id", "user_id", "event_type", "event_ts", "source"
 
 USER_FEED_ORDER = ("export_no", "line_no")
 EVENT_FEED_ORDER = ("export_no", "line_no")
+
+# Data-quality report tables, one snapshot per run of the checks.
+REPORTS = {
+    "dq.stg_row_counts": T.StructType([T.StructField("table_name", T.StringType()),
+                                       T.StructField("cnt", T.LongType())]),
+    "dq.stg_null_counts": T.StructType([T.StructField("null_user_id", T.LongType()),
+                                        T.StructField("null_event_type", T.LongType()),
+                                        T.StructField("null_event_ts", T.LongType())]),
+    "dq.stg_orphans": T.StructType([T.StructField("orphan_events", T.LongType())]),
+    "dq.stg_distribution": T.StructType([T.StructField("event_type", T.StringType()),
+                                         T.StructField("cnt", T.LongType())]),
+    "dq.dds_row_counts": T.StructType([T.StructField("dds_users", T.LongType()),
+                                       T.StructField("dds_events", T.LongType())]),
+    "dq.dds_orphans": T.StructType([T.StructField("orphan_events_dds", T.LongType())]),
+    "dq.dds_distribution": T.StructType([T.StructField("event_type", T.StringType()),
+                                         T.StructField("cnt", T.LongType())]),
+}

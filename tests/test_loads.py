@@ -200,3 +200,33 @@ def test_stream_ingest_with_restart_equals_batch_load(spark, scratch, kind):
     ingest_exports(spark, os.path.join(source, "*"), kind, streamed, checkpoint, "stream")
     ingest_exports(spark, os.path.join(source, "*"), kind, streamed, checkpoint, "stream")
     assert rows(streamed.table(table)) == rows(straight.table(table))
+
+
+def test_checks_are_stored_as_report_tables(spark, wh):
+    from clickwell.plans.checks import run_mart_checks, run_staging_checks
+    wh.create_layer("dds")
+    assert wh.table("dds.dim_users").count() == 0
+    load_raw(wh, users_feed(spark), events_feed(spark), "run")
+    load_staging(wh, "test", "2026-08-01 00:00:00", "run")
+    run_staging_checks(wh, "run")
+    load_marts(wh, "run")
+    run_mart_checks(wh, "run")
+    wh.create_layer("dds")
+    reader = Warehouse(spark, wh.root)
+    assert rows(reader.table("dq.stg_row_counts")) == [("stg.events", 4), ("stg.users", 4)]
+    assert rows(reader.table("dq.stg_orphans")) == [(1,)]
+    assert rows(reader.table("dq.dds_row_counts")) == [(4, 4)]
+    assert rows(reader.table("dq.dds_distribution")) == [("", 1), ("addtocart", 1), ("view", 2)]
+
+
+def test_command_line_run(spark, scratch, capsys):
+    from clickwell.__main__ import main
+    src = os.path.join(scratch, "clicks.csv")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write("timestamp,visitorid,event,itemid,transactionid\n1700000000000,1, View ,2,\n1700000000001,2,NA,3,\n")
+    root = os.path.join(scratch, "wh")
+    assert main(["run", "--warehouse", root, "--run", "r1", "--clickstream", src,
+                 "--exports", os.path.join(scratch, "exports"), "--load-ts", "2026-08-01 00:00:00"]) == 0
+    assert "offered: users 2, events 2" in capsys.readouterr().out
+    facts = rows(Warehouse(spark, root).table("dds.fact_events"))
+    assert [f[:3] for f in facts] == [(1, 1, "view")]
