@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.functions.columns import from_epoch_millis
+from clickwell.operators.layout import spread
 from clickwell.operators.numbering import number_by, number_in_file_order
 from clickwell.sources.csv import export_csv
 
@@ -74,5 +75,5 @@ def prepare_exports(clicks: DataFrame, out_dir: str, start=1) -> tuple[str, str]
     Both go to new folders under ``out_dir``; returns their paths.
     """
     users_path = export_csv(derived_users(clicks).orderBy("user_id"), f"{out_dir}/users")
-    events_path = export_csv(prepared_events(clicks, start), f"{out_dir}/events")
+    events_path = export_csv(spread(prepared_events(clicks, start)), f"{out_dir}/events")
     return users_path, events_path

@@ -70,10 +70,27 @@ def stored_ids_in_range(stored: DataFrame, incoming: DataFrame, key: str) -> Dat
     reaches the driver); Parquet statistics then skip row groups outside them.
     """
     bounds = incoming.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return _stored_ids_between(stored, key, bounds["lo"], bounds["hi"])
+
+
+def key_profile(rows: DataFrame, key: str):
+    """One pass over a batch: smallest and largest key, and the most rows sharing a key.
+
+    Keys are counted with a map-side combined aggregate; one row reaches the driver.
+    """
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.min(key).alias("lo"), F.max(key).alias("hi"),
+        F.coalesce(F.max("_n"), F.lit(0)).alias("most"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
+    ).first()
+
+
+def _stored_ids_between(stored: DataFrame, key: str, lo, hi) -> DataFrame:
     ids = stored.select(key)
-    if bounds["lo"] is None:
+    if lo is None:
         return ids.where(F.lit(False))
-    return ids.where(F.col(key).between(bounds["lo"], bounds["hi"]))
+    return ids.where(F.col(key).between(lo, hi))
 
 
 def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
@@ -121,13 +138,15 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         if key in done:
             continue
         rows = batch.rows
+        profile = key_profile(rows, "event_id")
         if order_by:
             incoming = first_per_key(rows, "event_id", order_by)
         else:
-            enforce_primary_key(rows, "event_id", "events export")
+            if profile["most"] > 1 or profile["null_keys"]:
+                enforce_primary_key(rows, "event_id", "events export")
             incoming = rows
         incoming = incoming.select(*RAW_EVENTS.names)
-        stored = stored_ids_in_range(wh.table("raw.events"), rows, "event_id")
+        stored = _stored_ids_between(wh.table("raw.events"), "event_id", profile["lo"], profile["hi"])
         pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
