@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwell.session import checkpoint_root
+
 # Position columns attached by the sources: the file, the split of the file
 # read by one task, and the row's sequence within that split.
 SRC_FILE = "_src_file"
@@ -87,6 +89,7 @@ def number_by(df: DataFrame, order: Sequence[Column], id_col: str = "event_id",
         .sortWithinPartitions(*order)
         .withColumns({"_range_part": F.spark_partition_id(), "_range_seq": F.monotonically_increasing_id()})
     )
+    checkpoint_root(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     parts = ranged.rdd.getNumPartitions()
     numbered = number_rows(ranged, id_col, start, group_cols=["_range_part"], seq_col="_range_seq",

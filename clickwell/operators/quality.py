@@ -53,6 +53,17 @@ def orphan_count(events: DataFrame, users: DataFrame, alias: str = "orphan_event
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(alias))
 
 
+def orphan_users(events: DataFrame, users: DataFrame, alias: str = "orphan_events") -> DataFrame:
+    """``(user_id, <alias>)``: each user_id that events name but no user row holds, with its event count.
+
+    The drill-down of ``orphan_count``, most events first.  Events are counted
+    per user with a map-side combined aggregate before the anti-join.
+    """
+    per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias(alias))
+    return (per_user.join(users.select("user_id"), "user_id", "left_anti")
+            .orderBy(F.desc(alias), F.asc_nulls_first("user_id")))
+
+
 def type_distribution(events: DataFrame) -> DataFrame:
     """``(event_type, cnt)``, most frequent first, ties by type."""
     return (

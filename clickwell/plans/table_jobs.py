@@ -110,6 +110,18 @@ def dds_orphan_events(spark, tables_dir):
                                 table(spark, tables_dir, "dim_users"), "orphan_events_dds")
 
 
+def stg_orphan_users(spark, tables_dir):
+    """Users named by staged events but missing from staged users, with their event counts."""
+    su, se = _staged(spark, tables_dir)
+    return quality.orphan_users(se, su, "orphan_events")
+
+
+def dds_orphan_users(spark, tables_dir):
+    """Users named by stored facts but missing from the stored dimension, with their fact counts."""
+    return quality.orphan_users(table(spark, tables_dir, "fact_events"),
+                                table(spark, tables_dir, "dim_users"), "orphan_events_dds")
+
+
 def mart_row_counts(spark, tables_dir):
     """Sizes of the stored dimension and fact table in one row."""
     return quality.row_counts_wide([("dds_users", table(spark, tables_dir, "dim_users")),

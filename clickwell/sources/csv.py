@@ -32,6 +32,7 @@ from clickwell.functions.columns import (
 from clickwell.operators.constraints import missing_columns, require_columns
 from clickwell.operators.numbering import SRC_FILE, SRC_SEQ, SRC_SPLIT
 from clickwell.schemas import CLICKSTREAM_REQUIRED
+from clickwell.session import checkpoint_root
 
 READ_OPTIONS = {
     "header": "true",
@@ -117,6 +118,7 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
         F.col("_metadata.file_block_start").alias(SRC_SPLIT),
         F.monotonically_increasing_id().alias(SRC_SEQ),
     )
+    checkpoint_root(spark)
     return positioned.checkpoint(eager=True)
 
 
