@@ -18,6 +18,7 @@ from clickwell.plans.raw_load import load_raw_exports
 from clickwell.plans.runs import run_from_clickstream
 from clickwell.plans.staging_load import DEFAULT_SOURCE, current_local_time, load_staging
 from clickwell.plans.warehouse import Warehouse
+from clickwell.session import apply_recommended
 from clickwell.sources.csv import read_clickstream_csv
 from clickwell.sources.parquet import read_clickstream_parquet
 from clickwell.streaming.ingest import ingest_exports
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"clickwell-{args.command}").getOrCreate()
+    apply_recommended(spark)
     wh = Warehouse(spark, args.warehouse) if hasattr(args, "warehouse") else None
     load_ts = getattr(args, "load_ts", None)
     if hasattr(args, "load_ts") and load_ts is None:

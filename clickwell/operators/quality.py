@@ -43,25 +43,39 @@ def null_counts(df: DataFrame, columns: Sequence[str] = ("user_id", "event_type"
     return df.agg(*[F.sum(null_flag(c)).cast("bigint").alias(f"null_{c}") for c in columns])
 
 
+def _missing_users(events: DataFrame, users: DataFrame, alias: str) -> DataFrame:
+    """Per-user event counts for user_ids no user row holds.
+
+    Events are first counted per user with a map-side combined aggregate, so
+    at most one row per user and task is shuffled however many events a user
+    has.  The lookup of those counts in the users is a left outer join with a
+    NULL test rather than an anti join, which the optimizer would otherwise
+    move below the aggregate and apply to every event; the users side is
+    broadcast only when the planner finds it under its size threshold.  A
+    repeated user row can only repeat matched counts, which the NULL test drops.
+    """
+    per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias(alias))
+    known = users.select("user_id", F.lit(True).alias("_known"))
+    return (per_user.join(known, "user_id", "left")
+            .where(F.col("_known").isNull())
+            .select("user_id", alias))
+
+
 def orphan_count(events: DataFrame, users: DataFrame, alias: str = "orphan_events") -> DataFrame:
     """Events (not users) whose ``user_id`` matches no user row, as one count.
 
     A NULL ``user_id`` matches nothing and counts as an orphan.
     """
-    per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    missing = per_user.join(users.select("user_id"), "user_id", "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias(alias))
+    missing = _missing_users(events, users, alias)
+    return missing.agg(F.coalesce(F.sum(alias), F.lit(0)).cast("bigint").alias(alias))
 
 
 def orphan_users(events: DataFrame, users: DataFrame, alias: str = "orphan_events") -> DataFrame:
     """``(user_id, <alias>)``: each user_id that events name but no user row holds, with its event count.
 
-    The drill-down of ``orphan_count``, most events first.  Events are counted
-    per user with a map-side combined aggregate before the anti-join.
+    The drill-down of ``orphan_count``, most events first.
     """
-    per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias(alias))
-    return (per_user.join(users.select("user_id"), "user_id", "left_anti")
-            .orderBy(F.desc(alias), F.asc_nulls_first("user_id")))
+    return _missing_users(events, users, alias).orderBy(F.desc(alias), F.asc_nulls_first("user_id"))
 
 
 def type_distribution(events: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.columns import ntz_literal
 from clickwell.operators.constraints import apply_defaults, enforce_not_null, enforce_primary_key
-from clickwell.operators.staging import stage_events, stage_users, staged_events
+from clickwell.operators.staging import stage_events, stage_users
 from clickwell.plans.warehouse import PendingWrite, Warehouse
 from clickwell.schemas import STG_EVENTS_REQUIRED, STG_USERS_REQUIRED
 
@@ -65,8 +65,3 @@ def current_local_time(wh: Warehouse):
     """The current wall-clock time in the session time zone, without a zone."""
     zone = wh.spark.conf.get("spark.sql.session.timeZone")
     return _dt.datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
-
-
-def staged_events_without_lineage(wh: Warehouse) -> DataFrame:
-    """Staged RAW events before the lineage columns are added."""
-    return staged_events(wh.table("raw.events"))

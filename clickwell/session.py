@@ -27,3 +27,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/clickwell/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large runs, applied by the command line where the cluster has
+# not set them: adaptive execution re-plans joins from measured sizes, merges
+# small shuffle partitions, splits skewed ones; the CSV parser checks every
+# line's field count.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
+def apply_recommended(spark: SparkSession) -> None:
+    """Set each recommended option the session has not set explicitly."""
+    current = dict(spark.sparkContext.getConf().getAll())
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in current:
+            spark.conf.set(key, value)
