@@ -12,6 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +46,16 @@ class LoadMetrics:
 
 @dataclass
 class Batch:
-    """One unit of a load: its key, its rows and, when known, how many rows it offers."""
+    """One unit of a load: its key, its rows and, when known, how many rows it offers.
+
+    ``hold`` keeps the parsed rows on the executors while the batch is
+    checked and written, for sources that are costly to read twice (CSV).
+    """
 
     key: str
     rows: DataFrame
     offered: int | None = None
+    hold: bool = False
 
     def offered_rows(self) -> int:
         return self.offered if self.offered is not None else self.rows.count()
@@ -73,6 +81,24 @@ def stored_ids_in_range(stored: DataFrame, incoming: DataFrame, key: str) -> Dat
     return _stored_ids_between(stored, key, bounds["lo"], bounds["hi"])
 
 
+@contextmanager
+def _held(rows: DataFrame, keep: bool = True):
+    """Keep a batch's parsed rows on the executors (memory, then disk) for its two passes.
+
+    A batch is read once to check its keys and once to write it; holding the
+    parsed rows saves parsing the export twice.  A lost block is recomputed
+    from the export, and the rows are released when the batch is written.
+    """
+    if not keep:
+        yield rows
+        return
+    held = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def key_profile(rows: DataFrame, key: str):
     """One pass over a batch: smallest and largest key, and the most rows sharing a key.
 
@@ -107,14 +133,14 @@ def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         key = f"users:{batch.key}"
         if key in done:
             continue
-        rows = batch.rows
-        if order_by:
-            incoming = last_per_key(rows, "user_id", order_by)
-        else:
-            enforce_primary_key(rows, "user_id", "users export")
-            incoming = rows
-        merged = upsert(wh.table("raw.users"), incoming.select(*RAW_USERS.names), "user_id")
-        pending = wh.write("raw.users", merged)
+        with _held(batch.rows, keep=batch.hold and not order_by) as rows:
+            if order_by:
+                incoming = last_per_key(rows, "user_id", order_by)
+            else:
+                enforce_primary_key(rows, "user_id", "users export")
+                incoming = rows
+            merged = upsert(wh.table("raw.users"), incoming.select(*RAW_USERS.names), "user_id")
+            pending = wh.write("raw.users", merged)
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
         metrics.add("users", batch.key, batch.offered_rows())
@@ -137,17 +163,17 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         key = f"events:{batch.key}"
         if key in done:
             continue
-        rows = batch.rows
-        profile = key_profile(rows, "event_id")
-        if order_by:
-            incoming = first_per_key(rows, "event_id", order_by)
-        else:
-            if profile["most"] > 1 or profile["null_keys"]:
-                enforce_primary_key(rows, "event_id", "events export")
-            incoming = rows
-        incoming = incoming.select(*RAW_EVENTS.names)
-        stored = _stored_ids_between(wh.table("raw.events"), "event_id", profile["lo"], profile["hi"])
-        pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
+        with _held(batch.rows, keep=batch.hold) as rows:
+            profile = key_profile(rows, "event_id")
+            if order_by:
+                incoming = first_per_key(rows, "event_id", order_by)
+            else:
+                if profile["most"] > 1 or profile["null_keys"]:
+                    enforce_primary_key(rows, "event_id", "events export")
+                incoming = rows
+            incoming = incoming.select(*RAW_EVENTS.names)
+            stored = _stored_ids_between(wh.table("raw.events"), "event_id", profile["lo"], profile["hi"])
+            pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
         metrics.add("events", batch.key, batch.offered_rows())
@@ -177,7 +203,7 @@ def load_raw_exports(wh: Warehouse, users_exports: Sequence[str], events_exports
     """
     spark = wh.spark
     check_inputs_exist(spark, [*users_exports, *events_exports])
-    user_batches = [Batch(str(i), read_users_export(spark, p)) for i, p in enumerate(users_exports, 1)]
-    event_batches = [Batch(str(i), read_events_export(spark, p)) for i, p in enumerate(events_exports, 1)]
+    user_batches = [Batch(str(i), read_users_export(spark, p), hold=True) for i, p in enumerate(users_exports, 1)]
+    event_batches = [Batch(str(i), read_events_export(spark, p), hold=True) for i, p in enumerate(events_exports, 1)]
     metrics = load_user_batches(wh, user_batches, load_name, None, stop)
     return load_event_batches(wh, event_batches, load_name, None, stop, metrics)
