@@ -78,13 +78,14 @@ def orphan_users(events: DataFrame, users: DataFrame, alias: str = "orphan_event
     return _missing_users(events, users, alias).orderBy(F.desc(alias), F.asc_nulls_first("user_id"))
 
 
+def in_report_order(distribution: DataFrame) -> DataFrame:
+    """A type distribution ordered most frequent first, ties by type."""
+    return distribution.orderBy(F.desc("cnt"), F.asc("event_type"))
+
+
 def type_distribution(events: DataFrame) -> DataFrame:
     """``(event_type, cnt)``, most frequent first, ties by type."""
-    return (
-        events.groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .orderBy(F.desc("cnt"), F.asc("event_type"))
-    )
+    return in_report_order(events.groupBy("event_type").agg(F.count(F.lit(1)).alias("cnt")))
 
 
 def type_spellings(raw_events: DataFrame) -> DataFrame:

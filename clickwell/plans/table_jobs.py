@@ -28,6 +28,7 @@ from clickwell.operators import staging as staging_rules
 from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
 from clickwell.plans import drills
 from clickwell.plans import mart_load, staging_load
+from clickwell.plans.checks import run_mart_checks, run_staging_checks
 from clickwell.plans.prepare import clicks_by_visitor_time, derived_users, prepare_exports, prepared_events
 from clickwell.plans.raw_load import batches_by_column, load_event_batches, load_raw_exports, load_user_batches
 from clickwell.plans import raw_load
@@ -134,15 +135,19 @@ def dds_event_type_distribution(spark, tables_dir):
 
 
 def staging_checks(spark, tables_dir):
-    """All staging reports; returns the event-type distribution.
+    """Rebuild staging from RAW, store all four staging reports, return the type distribution.
 
-    The row counts, NULL counts and orphan count are computed alongside and
-    returned by ``staging_report``.
+    The row counts, NULL counts and orphan count are stored next to it as
+    ``dq.stg_row_counts``, ``dq.stg_null_counts`` and ``dq.stg_orphans``.
     """
-    return staging_report(spark, tables_dir).distribution
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "checks")
+    run_staging_checks(wh, "checks")
+    return quality.in_report_order(wh.table("dq.stg_distribution"))
 
 
 def staging_report(spark, tables_dir) -> quality.StagingReport:
+    """The staging reports over staging built from the folder's RAW tables, not stored."""
     su, se = _staged(spark, tables_dir)
     return quality.StagingReport(su, se)
 
@@ -156,12 +161,19 @@ def merged_marts(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
 
 
 def mart_report(spark, tables_dir) -> quality.MartReport:
+    """The mart reports over the marts a load would produce, not stored."""
     return quality.MartReport(*merged_marts(spark, tables_dir))
 
 
 def mart_checks(spark, tables_dir):
-    """All mart reports after a merge; returns the event-type distribution."""
-    return mart_report(spark, tables_dir).distribution
+    """Merge staging into the stored marts, store the three mart reports, return the distribution.
+
+    The one-row mart sizes and the orphan count are stored next to it as
+    ``dq.dds_row_counts`` and ``dq.dds_orphans``.
+    """
+    wh = _marts_loaded(spark, tables_dir)
+    run_mart_checks(wh, "checks")
+    return quality.in_report_order(wh.table("dq.dds_distribution"))
 
 
 def checks_on_empty_layers(spark, tables_dir):
@@ -292,8 +304,10 @@ def new_facts(spark, tables_dir):
 
 
 def stage_users(spark, tables_dir):
-    """Staged users: trimmed profile text, blanks as NULL, every row kept."""
-    return _staged(spark, tables_dir)[0]
+    """Staged users after a staging run: trimmed profile text, blanks as NULL, every row kept."""
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "stage_users")
+    return wh.table("stg.users")
 
 
 # -- lookups ---------------------------------------------------------------------
