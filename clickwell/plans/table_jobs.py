@@ -20,18 +20,15 @@ from pyspark.sql import types as T
 from clickwell import schemas
 from clickwell.errors import ConstraintViolation, LoadStopped
 from clickwell.operators import lookups, quality
+from clickwell.operators import staging as staging_rules
 from clickwell.operators.constraints import duplicate_keys, null_report
 from clickwell.operators.keyed import first_per_key, ignored_rows, insert_missing, last_per_key, unseen, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
-from clickwell.operators.numbering import number_in_file_order
-from clickwell.operators import staging as staging_rules
 from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
-from clickwell.plans import drills
-from clickwell.plans import mart_load, staging_load
+from clickwell.plans import drills, mart_load, raw_load, staging_load
 from clickwell.plans.checks import run_mart_checks, run_staging_checks
 from clickwell.plans.prepare import clicks_by_visitor_time, derived_users, prepare_exports, prepared_events
 from clickwell.plans.raw_load import batches_by_column, load_event_batches, load_raw_exports, load_user_batches
-from clickwell.plans import raw_load
 from clickwell.plans.runs import run_from_clickstream, run_incremental
 from clickwell.plans.staging_load import checked_write, write_staged_events_with_defaults
 from clickwell.plans.warehouse import Warehouse
