@@ -1,7 +1,8 @@
 """Command line: run one step of the warehouse, or a whole run, on the current Spark cluster.
 
-Submit with ``spark-submit -m clickwell <command> ...`` or run ``python -m clickwell`` where a
-Spark session can be created.  Every command prints what it did.
+Run ``python -m clickwell <command> ...`` where a Spark session can be created, or submit
+``spark-submit --py-files clickwell.zip clickwell/__main__.py <command> ...`` to a cluster.
+Every command prints what it did.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from clickwell.plans.runs import run_from_clickstream
 from clickwell.plans.warehouse import Warehouse
 from clickwell.sources.csv import read_clickstream_csv
 
+# A made-up clickstream export for this test.
 GOLDEN = """timestamp,visitorid,event,itemid,transactionid
 1700000060500,20,view,501,
 1700000000000,10, VIEW ,502,

@@ -36,6 +36,7 @@ def users_feed(spark):
 
 
 def events_feed(spark):
+    # Made-up events: a replayed id with a new type, NULL type and time, exact copies.
     return spark.createDataFrame([
         (10, 1, " VIEW ", D1, 1, 1),
         (11, 2, None, D1, 1, 2),

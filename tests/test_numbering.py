@@ -18,6 +18,7 @@ SIZES = [7, 0, 130, 1, 55, 23]
 
 
 def _clicks_frame(n, seed):
+    # Made-up clicks for this test: a heavy visitor, NULL times, padded and NULL types.
     rows = []
     for i in range(n):
         visitor = [5, 99000017, 3, 99000017][(i * 7 + seed) % 4]
