@@ -18,7 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.operators.constraints import enforce_not_null, enforce_primary_key
+from clickwell.errors import ConstraintViolation
+from clickwell.operators.constraints import enforce_primary_key
 from clickwell.operators.keyed import first_per_key, last_per_key, unseen, upsert
 from clickwell.plans.warehouse import Warehouse
 from clickwell.schemas import RAW_EVENTS, RAW_USERS
@@ -56,19 +57,35 @@ class Batch:
     rows: DataFrame
     offered: int | None = None
     hold: bool = False
+    bounds: tuple | None = None
 
     def offered_rows(self) -> int:
         return self.offered if self.offered is not None else self.rows.count()
 
 
-def batches_by_column(df: DataFrame, column: str) -> list[Batch]:
+def batches_by_column(df: DataFrame, column: str, key: str | None = None,
+                      required: Sequence[str] = (), what: str = "feed") -> list[Batch]:
     """Split a feed into batches by the value of ``column``, ascending.
 
-    One aggregation gives every batch value with its row count; only those
-    few rows (one per export) reach the driver.
+    One aggregation gives every batch value with its row count, the range of
+    ``key`` and the NULL count of each ``required`` column; only those few
+    rows (one per export) reach the driver.  A NULL in a required column
+    fails here, before any batch is written.
     """
-    sizes = sorted((r[0], r[1]) for r in df.groupBy(column).count().collect())
-    return [Batch(str(v), df.where(F.col(column) == F.lit(v)), n) for v, n in sizes]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if key:
+        aggs += [F.min(key).alias("_lo"), F.max(key).alias("_hi")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
+    stats = sorted(df.groupBy(column).agg(*aggs).collect(), key=lambda r: r[column])
+    nulls = {c: sum(r[f"_null_{c}"] for r in stats) for c in required}
+    if any(nulls.values()):
+        detail = ", ".join(f"{c}: {n}" for c, n in nulls.items() if n)
+        raise ConstraintViolation(f"NULL in required columns of {what} ({detail})", list(nulls.items()))
+    return [
+        Batch(str(r[column]), df.where(F.col(column) == F.lit(r[column])), r["_n"],
+              bounds=(r["_lo"], r["_hi"]) if key else None)
+        for r in stats
+    ]
 
 
 def stored_ids_in_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -164,15 +181,17 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         if key in done:
             continue
         with _held(batch.rows, keep=batch.hold) as rows:
-            profile = key_profile(rows, "event_id")
             if order_by:
                 incoming = first_per_key(rows, "event_id", order_by)
+                lo, hi = batch.bounds or key_profile(rows, "event_id")[:2]
             else:
+                profile = key_profile(rows, "event_id")
                 if profile["most"] > 1 or profile["null_keys"]:
                     enforce_primary_key(rows, "event_id", "events export")
                 incoming = rows
+                lo, hi = profile["lo"], profile["hi"]
             incoming = incoming.select(*RAW_EVENTS.names)
-            stored = _stored_ids_between(wh.table("raw.events"), "event_id", profile["lo"], profile["hi"])
+            stored = _stored_ids_between(wh.table("raw.events"), "event_id", lo, hi)
             pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
@@ -188,10 +207,11 @@ def load_raw(wh: Warehouse, users: DataFrame, events: DataFrame, load_name: str,
 
     A NULL user_id or event_id in a feed fails the load before any write.
     """
-    enforce_not_null(users, ["user_id"], "users feed")
-    enforce_not_null(events, ["event_id", "user_id"], "events feed")
-    metrics = load_user_batches(wh, batches_by_column(users, batch_col), load_name, order_by, stop)
-    return load_event_batches(wh, batches_by_column(events, batch_col), load_name, order_by, stop, metrics)
+    user_batches = batches_by_column(users, batch_col, required=["user_id"], what="users feed")
+    event_batches = batches_by_column(events, batch_col, key="event_id", required=["event_id", "user_id"],
+                                      what="events feed")
+    metrics = load_user_batches(wh, user_batches, load_name, order_by, stop)
+    return load_event_batches(wh, event_batches, load_name, order_by, stop, metrics)
 
 
 def load_raw_exports(wh: Warehouse, users_exports: Sequence[str], events_exports: Sequence[str],

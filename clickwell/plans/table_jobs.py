@@ -373,7 +373,8 @@ def load_raw_users(spark, tables_dir):
     """RAW users after upserting the user feed, batch by batch."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.users",))
     users = table(spark, tables_dir, "user_feed")
-    load_user_batches(wh, batches_by_column(users, "export_no"), "load_raw_users", FEED_ORDER)
+    batches = batches_by_column(users, "export_no", required=["user_id"], what="user feed")
+    load_user_batches(wh, batches, "load_raw_users", FEED_ORDER)
     return wh.table("raw.users")
 
 
@@ -462,7 +463,8 @@ def rerun_full_load(spark, tables_dir):
 def resume_raw_load_after_stop(spark, tables_dir):
     """RAW events after an event load stopped after batch 2 and inside batch 3, then resumed."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.events",))
-    batches = batches_by_column(table(spark, tables_dir, "event_feed"), "export_no")
+    batches = batches_by_column(table(spark, tables_dir, "event_feed"), "export_no", key="event_id",
+                                required=["event_id", "user_id"], what="event feed")
     drills.run_until_done(
         lambda stop: load_event_batches(wh, batches, "resume-events", FEED_ORDER, stop),
         ["events:2:committed", "events:3:written"])
@@ -472,7 +474,8 @@ def resume_raw_load_after_stop(spark, tables_dir):
 def resume_user_load_after_stop(spark, tables_dir):
     """RAW users after a user load stopped after batch 1 and inside batch 2, then resumed."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.users",))
-    batches = batches_by_column(table(spark, tables_dir, "user_feed"), "export_no")
+    batches = batches_by_column(table(spark, tables_dir, "user_feed"), "export_no", required=["user_id"],
+                                what="user feed")
     drills.run_until_done(
         lambda stop: load_user_batches(wh, batches, "resume-users", FEED_ORDER, stop),
         ["users:1:committed", "users:2:written"])

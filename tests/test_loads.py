@@ -169,7 +169,7 @@ def test_resumed_loads_equal_uninterrupted(spark, scratch):
     resumed = Warehouse(spark, os.path.join(scratch, "resumed"))
     stored_raw(spark, resumed)
     users = batches_by_column(users_feed(spark), "export_no")
-    events = batches_by_column(events_feed(spark), "export_no")
+    events = batches_by_column(events_feed(spark), "export_no", key="event_id")
     order = ("export_no", "line_no")
     drills.run_until_done(lambda stop: load_user_batches(resumed, users, "run", order, stop),
                           ["users:1:committed", "users:2:written"])
