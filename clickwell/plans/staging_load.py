@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +60,9 @@ def write_staged_events_with_defaults(wh: Warehouse, events: DataFrame, load_nam
     wh.publish([pending], load_name, "stg.events")
 
 
-def current_local_time(wh: Warehouse):
-    """The current wall-clock time in the session time zone, without a zone."""
-    zone = wh.spark.conf.get("spark.sql.session.timeZone")
-    return _dt.datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
+def current_local_time(wh: Warehouse) -> _dt.datetime:
+    """The current wall-clock time in the session time zone, without a zone.
+
+    Taken once per write, so every row of the write gets the same value.
+    """
+    return wh.spark.range(1).select(F.localtimestamp().alias("now")).first()["now"]

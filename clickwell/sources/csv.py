@@ -2,7 +2,9 @@
 
 Reading rules
   * columns bind by header name, so order is free and extra columns are
-    ignored; required columns are checked before any row is read;
+    ignored; required columns are checked before any row is read; all files
+    of one read must share the first file's header, which Spark checks file
+    by file instead of binding later files by position;
   * every field is read as text, then converted; an empty field or one of
     the missing-value tokens becomes NULL, everything else is kept exactly,
     spaces included;
@@ -42,6 +44,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
 }
 

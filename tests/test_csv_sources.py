@@ -105,3 +105,10 @@ def test_session_zone_does_not_shift_times(spark, scratch):
         results.append(prepared_events(read_clickstream_csv(spark, path)).first()["event_ts"])
     spark.conf.set("spark.sql.session.timeZone", zone)
     assert results == [dt.datetime(2023, 11, 14, 22, 14, 20, 500000)] * 2
+
+
+def test_files_with_different_headers_are_refused(spark, scratch):
+    a = _write(scratch, "a.csv", "timestamp,visitorid,event,itemid,transactionid\n5,1,view,2,\n")
+    b = _write(scratch, "b.csv", "visitorid,timestamp,event,itemid,transactionid\n1,5,view,2,\n")
+    with pytest.raises(Exception):
+        read_clickstream_csv(spark, [a, b]).collect()
