@@ -8,7 +8,8 @@ job reads destroys it.  So no table is ever rewritten in place:
   the commit log, a Parquet folder where each publication adds exactly one
   file (a single rename, so readers see all of it or none of it);
 * a snapshot table (users, staging, dimension) is its latest published
-  folder; an append table (RAW events, facts) is the union of all of them.
+  folder; an append table (RAW events, facts) is the union of its folders
+  since its last compaction (``compact`` rewrites them into one).
 
 Several tables published in one log file change together, which gives the
 mart load its all-or-nothing publication.  A stopped or failed load leaves
@@ -53,6 +54,7 @@ COMMIT_LOG = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("location", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("replaces", T.BooleanType()),
 ])
 
 
@@ -94,14 +96,19 @@ class Warehouse:
         """Batch keys already published by the named load."""
         return {r["batch_key"] for r in self.commits() if r["load_name"] == load_name}
 
-    def publish(self, writes: list[PendingWrite], load_name: str, batch_key: str) -> None:
-        """Make ``writes`` visible together, recording ``batch_key`` as done."""
+    def publish(self, writes: list[PendingWrite], load_name: str, batch_key: str,
+                replaces: bool = False) -> None:
+        """Make ``writes`` visible together, recording ``batch_key`` as done.
+
+        With ``replaces`` each write becomes the whole content of its table,
+        also for an append table (used by ``compact``).
+        """
         commits = self.commits(refresh=True) if self._log_cache is None else self.commits()
         seq = (commits[-1]["seq"] + 1) if commits else 1
         now = _dt.datetime.now().replace(tzinfo=None)
-        rows = [(seq, load_name, batch_key, w.table, w.location, now) for w in writes]
+        rows = [(seq, load_name, batch_key, w.table, w.location, now, replaces) for w in writes]
         if not rows:
-            rows = [(seq, load_name, batch_key, None, None, now)]
+            rows = [(seq, load_name, batch_key, None, None, now, replaces)]
         self._rows_frame(rows, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = self._log_cache + rows if self._log_cache is not None else None
 
@@ -129,9 +136,14 @@ class Warehouse:
 
     def locations(self, table: str) -> list[str]:
         """Published folders that make up ``table``."""
-        mine = [r["location"] for r in self.commits() if r["table_name"] == table]
-        if TABLES[table][1] == SNAPSHOT:
-            return mine[-1:]
+        mine: list[str] = []
+        for r in self.commits():
+            if r["table_name"] != table:
+                continue
+            if TABLES[table][1] == SNAPSHOT or r["replaces"]:
+                mine = [r["location"]]
+            else:
+                mine.append(r["location"])
         return mine
 
     def table(self, table: str) -> DataFrame:
@@ -159,6 +171,18 @@ class Warehouse:
         """Read back an unpublished write, for checks before publishing."""
         return self.spark.read.schema(self.schema_of(write.table)).parquet(write.location)
 
+    def compact(self, table: str, files: int | None = None, load_name: str = "compact") -> None:
+        """Rewrite an append table's published folders into one folder and switch to it.
+
+        Readers move from the many small folders of past loads to the new one
+        in a single commit; the old folders are left in place, unread.
+        ``files`` sets the number of output files (default: as Spark plans it).
+        """
+        content = self.table(table)
+        if files:
+            content = content.repartition(files)
+        self.publish([self.write(table, content)], load_name, f"compact:{table}", replaces=True)
+
     def create_layer(self, layer: str) -> None:
         """Publish empty tables for every table of ``layer`` not published yet.
 
@@ -173,4 +197,4 @@ class Warehouse:
     def adopt(self, tables: dict[str, str], load_name: str = "adopt") -> None:
         """Publish existing Parquet folders as the current content of tables."""
         writes = [PendingWrite(t, path) for t, path in tables.items()]
-        self.publish(writes, load_name, "adopt")
+        self.publish(writes, load_name, "adopt", replaces=True)

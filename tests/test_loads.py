@@ -231,3 +231,17 @@ def test_command_line_run(spark, scratch, capsys):
     assert "offered: users 2, events 2" in capsys.readouterr().out
     facts = rows(Warehouse(spark, root).table("dds.fact_events"))
     assert [f[:3] for f in facts] == [(1, 1, "view")]
+
+
+def test_compaction_keeps_content_and_later_appends(spark, wh):
+    load_raw(wh, users_feed(spark), events_feed(spark), "run")
+    before = rows(wh.table("raw.events"))
+    assert len(wh.locations("raw.events")) > 2
+    wh.compact("raw.events", files=2)
+    assert len(wh.locations("raw.events")) == 1
+    assert rows(wh.table("raw.events")) == before
+    extra = spark.createDataFrame([(30, 1, "view", D3, 4, 1)], EVENT_FEED)
+    load_raw(wh, users_feed(spark).limit(0), extra, "run2")
+    reader = Warehouse(spark, wh.root)
+    assert len(reader.locations("raw.events")) == 2
+    assert rows(reader.table("raw.events")) == sorted(before + [(30, 1, "view", D3)], key=repr)
