@@ -44,6 +44,11 @@ class LoadMetrics:
     def total(self, table: str) -> int:
         return sum(n for t, _, n in self.offered if t == table)
 
+    def rows(self) -> list[tuple[str, str | None, int]]:
+        """``(table, batch, offered)`` per batch, then one total row per table with batch NULL."""
+        tables = list(dict.fromkeys(t for t, _, _ in self.offered))
+        return [*self.offered, *[(t, None, self.total(t)) for t in tables]]
+
 
 @dataclass
 class Batch:

@@ -31,7 +31,7 @@ from clickwell.plans.prepare import clicks_by_visitor_time, derived_users, prepa
 from clickwell.plans.raw_load import batches_by_column, load_event_batches, load_raw_exports, load_user_batches
 from clickwell.plans.runs import run_from_clickstream, run_incremental
 from clickwell.plans.staging_load import checked_write, write_staged_events_with_defaults
-from clickwell.plans.warehouse import Warehouse
+from clickwell.plans.warehouse import Warehouse, rows_frame
 from clickwell.session import new_work_dir
 from clickwell.sources.csv import export_csv, read_events_export, read_users_export
 from clickwell.sources.parquet import read_clickstream_parquet
@@ -203,9 +203,21 @@ def event_type_spellings(spark, tables_dir):
 
 
 def load_metrics(spark, tables_dir):
-    """Rows each export offers to the RAW load, per export and in total."""
-    return quality.offered_counts([("users", table(spark, tables_dir, "user_feed")),
-                                   ("events", table(spark, tables_dir, "event_feed"))])
+    """Rows each export offered to a RAW load of the feeds, per export and in total.
+
+    The counts are the ones the load reports batch by batch while it runs;
+    ``clickwell.operators.quality.offered_counts`` gives the same figures
+    from the feeds without loading them.
+    """
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
+    users, events = _feeds(spark, tables_dir)
+    metrics = raw_load.load_raw(wh, users, events, "load_metrics")
+    rows = [(t, None if b is None else int(b), n) for t, b, n in metrics.rows()]
+    return rows_frame(spark, rows, T.StructType([
+        T.StructField("table_name", T.StringType()),
+        T.StructField("export_no", T.IntegerType()),
+        T.StructField("offered", T.LongType()),
+    ]))
 
 
 # -- write validation ----------------------------------------------------------
@@ -250,13 +262,22 @@ def drop_incomplete_events(spark, tables_dir):
 # -- prepare and numbering -----------------------------------------------------
 
 def prepare_clickstream(spark, tables_dir):
-    """The clickstream numbered 1..N in file order and renamed to events."""
-    return prepared_events(clicks(spark, tables_dir))
+    """The clickstream numbered 1..N in file order and renamed to events.
+
+    Runs the prepare step, which writes the users and events exports to a new
+    folder; the events are returned as prepared, before the CSV hand-off turns
+    missing-value tokens into NULL.
+    """
+    source = clicks(spark, tables_dir)
+    prepare_exports(source, new_work_dir(spark, "exports"))
+    return prepared_events(source)
 
 
 def derive_users(spark, tables_dir):
-    """One user per visitor with first and last event time, ascending user_id."""
-    return derived_users(clicks(spark, tables_dir)).orderBy("user_id")
+    """One user per visitor with first and last event time, as written to the users export."""
+    path = export_csv(derived_users(clicks(spark, tables_dir)).orderBy("user_id"),
+                      f"{new_work_dir(spark, 'exports')}/users")
+    return read_users_export(spark, path).orderBy("user_id")
 
 
 def number_clicks_by_visitor_time(spark, tables_dir):

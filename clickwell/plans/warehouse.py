@@ -58,6 +58,25 @@ COMMIT_LOG = T.StructType([
 ])
 
 
+def rows_frame(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small frame of literal rows, built on the JVM side (no Python workers).
+
+    Meant for metadata-sized results such as commit rows and load counters.
+    """
+    def literal(value, dtype):
+        if isinstance(value, _dt.datetime):
+            return F.lit(value.isoformat(sep=" ")).cast(dtype)
+        return F.lit(value).cast(dtype)
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [
+        F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 @dataclass(frozen=True)
 class PendingWrite:
     """A table folder written but not yet published."""
@@ -113,20 +132,7 @@ class Warehouse:
         self._log_cache = self._log_cache + rows if self._log_cache is not None else None
 
     def _rows_frame(self, rows: list[tuple], schema: T.StructType) -> DataFrame:
-        """A small frame of literal rows, built on the JVM side (no Python workers)."""
-        def literal(value, dtype):
-            if isinstance(value, _dt.datetime):
-                return F.lit(value.isoformat(sep=" ")).cast(dtype)
-            return F.lit(value).cast(dtype)
-
-        if not rows:
-            return self.spark.range(0).select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        structs = [
-            F.struct(*[literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
-            for row in rows
-        ]
-        return self.spark.range(1).select(F.inline(F.array(*structs)))
+        return rows_frame(self.spark, rows, schema)
 
     # -- tables -------------------------------------------------------------
 

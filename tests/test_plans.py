@@ -52,7 +52,7 @@ def test_scans_are_pruned_and_filtered(spark):
     tables = data_dir("sf0.01")
     text = plan(table_jobs.fact_events_in_window(spark, tables))
     assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in text
-    text = plan(table_jobs.load_metrics(spark, tables))
+    text = plan(quality.offered_counts([("events", table_jobs.table(spark, tables, "event_feed"))]))
     assert "ReadSchema: struct<export_no:int>" in text
     text = plan(table_jobs.raw_null_counts(spark, tables))
     assert "event_id" not in text.split("ReadSchema:")[1].split("\n")[0]
