@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickwell.operators import quality
 from clickwell.operators.keyed import first_per_key, ignored_rows, last_per_key
 from clickwell.plans import table_jobs
+from clickwell.plans.prepare import derived_users
 from tests.conftest import data_dir
 
 
@@ -44,7 +45,7 @@ def test_reports_aggregate_partially(spark):
     tables = data_dir("sf0.01")
     text = plan(quality.type_distribution(table_jobs.table(spark, tables, "fact_events")))
     assert "partial_count" in text
-    text = plan(table_jobs.derive_users(spark, tables))
+    text = plan(derived_users(table_jobs.clicks(spark, tables)))
     assert "partial_min" in text and "partial_max" in text
 
 
