@@ -4,27 +4,60 @@ The dimension is overwritten by user_id (whole rows, nothing deleted, no
 history); facts are appended for event_ids not yet stored, and a stored fact
 always wins.  Both new versions are written first and then published in one
 commit, so readers see the previous marts or the new ones, never a mix.
+
+Staging is rebuilt from all of RAW on every run, but RAW rows never change
+and every mart load appends all staged events it has not stored.  So once a
+mart load has merged a staging snapshot built from RAW up to commit W, the
+only staged events that can be new later are those whose RAW rows were
+appended after W.  Each fact publication records that W (the watermark of
+the staging snapshot it merged); the next load checks only staged events
+whose ids occur in RAW folders appended since, instead of anti-joining all
+events against all facts.  Without a recorded watermark (first load, or a
+table adopted or compacted in between) every staged event is checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from clickwell.operators.keyed import unseen, upsert
 from clickwell.plans.raw_load import stored_ids_in_range
 from clickwell.plans.warehouse import Warehouse
 
 
+def candidate_events(wh: Warehouse) -> tuple[DataFrame, int | None]:
+    """Staged events that may be missing from the facts, and the staging watermark."""
+    staged = wh.table("stg.events")
+    staged_upto = wh.watermark("stg.events")
+    merged_upto = wh.watermark("dds.fact_events")
+    if staged_upto is None or merged_upto is None or merged_upto > staged_upto:
+        return staged, staged_upto
+    new_raw = wh.appended_between("raw.events", merged_upto, staged_upto)
+    if new_raw is None:
+        return staged, staged_upto
+    if not new_raw:
+        return staged.where(F.lit(False)), staged_upto
+    new_ids = wh.spark.read.schema(wh.schema_of("raw.events")).parquet(*new_raw).select("event_id")
+    bounds = new_ids.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return staged.where(F.lit(False)), staged_upto
+    in_range = staged.where(F.col("event_id").between(bounds["lo"], bounds["hi"]))
+    return in_range.join(new_ids, "event_id", "left_semi"), staged_upto
+
+
 def load_marts(wh: Warehouse, load_name: str,
                stop: Callable[[str], None] = lambda point: None) -> None:
     """Merge ``stg.users`` into ``dds.dim_users`` and ``stg.events`` into ``dds.fact_events``."""
     if "marts" in wh.committed_batches(load_name):
         return
     stg_users = wh.table("stg.users")
-    stg_events = wh.table("stg.events")
+    candidates, staged_upto = candidate_events(wh)
     dim = upsert(wh.table("dds.dim_users"), stg_users, "user_id")
     w_dim = wh.write("dds.dim_users", dim)
-    stored = stored_ids_in_range(wh.table("dds.fact_events"), stg_events, "event_id")
-    w_facts = wh.write("dds.fact_events", unseen(stg_events, stored, "event_id"))
+    stored = stored_ids_in_range(wh.table("dds.fact_events"), candidates, "event_id")
+    w_facts = wh.write("dds.fact_events", unseen(candidates, stored, "event_id"))
     stop("marts:written")
-    wh.publish([w_dim, w_facts], load_name, "marts")
+    wh.publish([w_dim, w_facts], load_name, "marts", watermark=staged_upto)

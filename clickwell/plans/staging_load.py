@@ -36,13 +36,18 @@ def checked_write(wh: Warehouse, table: str, df: DataFrame, required, key: str)
 
 def load_staging(wh: Warehouse, source: str, load_ts, load_name: str,
                  stop: Callable[[str], None] = lambda point: None) -> None:
-    """Replace ``stg.users`` and ``stg.events`` with this run's staged RAW."""
+    """Replace ``stg.users`` and ``stg.events`` with this run's staged RAW.
+
+    The publication records the last RAW event commit read, which lets the
+    mart load find the staged events that can be new.
+    """
+    raw_upto = wh.last_seq("raw.events")
     users = stage_users(wh.table("raw.users"), source, load_ts)
     events = stage_events(wh.table("raw.events"), source, load_ts)
     w_users = checked_write(wh, "stg.users", users, STG_USERS_REQUIRED, "user_id")
     w_events = checked_write(wh, "stg.events", events, STG_EVENTS_REQUIRED, "event_id")
     stop("staging:written")
-    wh.publish([w_users, w_events], load_name, "staging")
+    wh.publish([w_users, w_events], load_name, "staging", watermark=raw_upto)
 
 
 def write_staged_events_with_defaults(wh: Warehouse, events: DataFrame, load_name: str,

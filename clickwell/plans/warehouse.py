@@ -55,6 +55,7 @@ COMMIT_LOG = T.StructType([
     T.StructField("location", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("replaces", T.BooleanType()),
+    T.StructField("watermark", T.LongType()),
 ])
 
 
@@ -116,18 +117,19 @@ class Warehouse:
         return {r["batch_key"] for r in self.commits() if r["load_name"] == load_name}
 
     def publish(self, writes: list[PendingWrite], load_name: str, batch_key: str,
-                replaces: bool = False) -> None:
+                replaces: bool = False, watermark: int | None = None) -> None:
         """Make ``writes`` visible together, recording ``batch_key`` as done.
 
         With ``replaces`` each write becomes the whole content of its table,
-        also for an append table (used by ``compact``).
+        also for an append table (used by ``compact``).  ``watermark`` records
+        the last RAW event commit the written data was derived from.
         """
         commits = self.commits(refresh=True) if self._log_cache is None else self.commits()
         seq = (commits[-1]["seq"] + 1) if commits else 1
         now = _dt.datetime.now().replace(tzinfo=None)
-        rows = [(seq, load_name, batch_key, w.table, w.location, now, replaces) for w in writes]
+        rows = [(seq, load_name, batch_key, w.table, w.location, now, replaces, watermark) for w in writes]
         if not rows:
-            rows = [(seq, load_name, batch_key, None, None, now, replaces)]
+            rows = [(seq, load_name, batch_key, None, None, now, replaces, watermark)]
         self._rows_frame(rows, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = self._log_cache + rows if self._log_cache is not None else None
 
@@ -152,6 +154,30 @@ class Warehouse:
                 mine.append(r["location"])
         return mine
 
+    def last_seq(self, table: str) -> int:
+        """Commit number of the latest publication of ``table`` (0 when never published)."""
+        return max((r["seq"] for r in self.commits() if r["table_name"] == table), default=0)
+
+    def watermark(self, table: str) -> int | None:
+        """The RAW watermark recorded with the latest publication of ``table``."""
+        rows = [r for r in self.commits() if r["table_name"] == table]
+        return rows[-1]["watermark"] if rows else None
+
+    def appended_between(self, table: str, after: int, upto: int) -> list[str] | None:
+        """Folders appended to ``table`` by commits in ``(after, upto]``.
+
+        ``None`` when a commit in that span replaced the table's content
+        (compaction or adoption), since the span then no longer isolates new rows.
+        """
+        found = []
+        for r in self.commits():
+            if r["table_name"] != table or not after < r["seq"] <= upto:
+                continue
+            if r["replaces"]:
+                return None
+            found.append(r["location"])
+        return found
+
     def table(self, table: str) -> DataFrame:
         """The published content of ``table``."""
         schema = self.schema_of(table)
@@ -187,7 +213,8 @@ class Warehouse:
         content = self.table(table)
         if files:
             content = content.repartition(files)
-        self.publish([self.write(table, content)], load_name, f"compact:{table}", replaces=True)
+        self.publish([self.write(table, content)], load_name, f"compact:{table}", replaces=True,
+                     watermark=self.watermark(table))
 
     def create_layer(self, layer: str) -> None:
         """Publish empty tables for every table of ``layer`` not published yet.

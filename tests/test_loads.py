@@ -245,3 +245,31 @@ def test_compaction_keeps_content_and_later_appends(spark, wh):
     reader = Warehouse(spark, wh.root)
     assert len(reader.locations("raw.events")) == 2
     assert rows(reader.table("raw.events")) == sorted(before + [(30, 1, "view", D3)], key=repr)
+
+
+def test_mart_load_checks_only_events_appended_since_the_last_merge(spark, wh):
+    from clickwell.operators.keyed import insert_missing
+    from clickwell.plans.mart_load import candidate_events
+    load_raw(wh, users_feed(spark), events_feed(spark), "run1")
+    load_staging(wh, "test", "2026-08-01 00:00:00", "run1")
+    load_marts(wh, "run1")
+    first_facts = wh.table("dds.fact_events")
+    # Second delivery: a replayed id with another type, a new id and a new incomplete row.
+    more = spark.createDataFrame([
+        (10, 1, "transaction", D3, 1, 1),
+        (40, 2, " VIEW", D3, 1, 2),
+        (41, 2, None, D3, 1, 3),
+    ], EVENT_FEED)
+    load_raw(wh, users_feed(spark).limit(0), more, "run2")
+    load_staging(wh, "test", "2026-08-02 00:00:00", "run2")
+    candidates, _ = candidate_events(wh)
+    assert sorted(r["event_id"] for r in candidates.collect()) == [40]
+    expected = rows(insert_missing(first_facts, wh.table("stg.events"), "event_id"))
+    load_marts(wh, "run2")
+    assert rows(Warehouse(spark, wh.root).table("dds.fact_events")) == expected
+    assert (40, 2, "view") in [r[:3] for r in expected]
+    load_staging(wh, "test", "2026-08-03 00:00:00", "run3")
+    assert candidate_events(wh)[0].count() == 0
+    wh.compact("dds.fact_events")
+    load_marts(wh, "run3")
+    assert rows(Warehouse(spark, wh.root).table("dds.fact_events")) == expected
