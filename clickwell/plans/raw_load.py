@@ -64,9 +64,6 @@ class Batch:
     hold: bool = False
     bounds: tuple | None = None
 
-    def offered_rows(self) -> int:
-        return self.offered if self.offered is not None else self.rows.count()
-
 
 def batches_by_column(df: DataFrame, column: str, key: str | None = None,
                       required: Sequence[str] = (), what: str = "feed") -> list[Batch]:
@@ -122,7 +119,7 @@ def _held(rows: DataFrame, keep: bool = True):
 
 
 def key_profile(rows: DataFrame, key: str):
-    """One pass over a batch: smallest and largest key, and the most rows sharing a key.
+    """One pass over a batch: key range, the most rows sharing a key, NULL keys and rows.
 
     Keys are counted with a map-side combined aggregate; one row reaches the driver.
     """
@@ -131,6 +128,7 @@ def key_profile(rows: DataFrame, key: str):
         F.min(key).alias("lo"), F.max(key).alias("hi"),
         F.coalesce(F.max("_n"), F.lit(0)).alias("most"),
         F.count_if(F.col(key).isNull()).alias("null_keys"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
     ).first()
 
 
@@ -163,9 +161,10 @@ def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
                 incoming = rows
             merged = upsert(wh.table("raw.users"), incoming.select(*RAW_USERS.names), "user_id")
             pending = wh.write("raw.users", merged)
+            offered = batch.offered if batch.offered is not None else rows.count()
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
-        metrics.add("users", batch.key, batch.offered_rows())
+        metrics.add("users", batch.key, offered)
         stop(f"{key}:committed")
     return metrics
 
@@ -186,21 +185,22 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         if key in done:
             continue
         with _held(batch.rows, keep=batch.hold) as rows:
+            known = order_by and batch.bounds is not None and batch.offered is not None
+            profile = None if known else key_profile(rows, "event_id")
             if order_by:
                 incoming = first_per_key(rows, "event_id", order_by)
-                lo, hi = batch.bounds or key_profile(rows, "event_id")[:2]
             else:
-                profile = key_profile(rows, "event_id")
                 if profile["most"] > 1 or profile["null_keys"]:
                     enforce_primary_key(rows, "event_id", "events export")
                 incoming = rows
-                lo, hi = profile["lo"], profile["hi"]
+            lo, hi = batch.bounds if profile is None else (profile["lo"], profile["hi"])
+            offered = batch.offered if batch.offered is not None else profile["rows"]
             incoming = incoming.select(*RAW_EVENTS.names)
             stored = _stored_ids_between(wh.table("raw.events"), "event_id", lo, hi)
             pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
-        metrics.add("events", batch.key, batch.offered_rows())
+        metrics.add("events", batch.key, offered)
         stop(f"{key}:committed")
     return metrics
 
