@@ -273,3 +273,21 @@ def test_mart_load_checks_only_events_appended_since_the_last_merge(spark, wh):
     wh.compact("dds.fact_events")
     load_marts(wh, "run3")
     assert rows(Warehouse(spark, wh.root).table("dds.fact_events")) == expected
+
+
+def test_raw_compaction_falls_back_to_checking_every_staged_event(spark, wh):
+    from clickwell.operators.keyed import insert_missing
+    from clickwell.plans.mart_load import candidate_events
+    load_raw(wh, users_feed(spark), events_feed(spark), "run1")
+    load_staging(wh, "test", "2026-08-01 00:00:00", "run1")
+    load_marts(wh, "run1")
+    facts = wh.table("dds.fact_events")
+    more = spark.createDataFrame([(50, 3, "view", D3, 1, 1)], EVENT_FEED)
+    load_raw(wh, users_feed(spark).limit(0), more, "run2")
+    wh.compact("raw.events")
+    load_staging(wh, "test", "2026-08-02 00:00:00", "run2")
+    staged = wh.table("stg.events")
+    assert candidate_events(wh)[0].count() == staged.count()
+    expected = rows(insert_missing(facts, staged, "event_id"))
+    load_marts(wh, "run2")
+    assert rows(Warehouse(spark, wh.root).table("dds.fact_events")) == expected
