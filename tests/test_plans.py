@@ -86,3 +86,22 @@ def test_hot_user_with_a_third_of_events(spark):
     assert quality.orphan_count(events, users).first()[0] == 1000 + 1000
     top = quality.orphan_users(events, users).first()
     assert tuple(top) == (99000017, 1000)
+
+
+def test_clustered_layout_spreads_a_hot_user_over_tasks(spark):
+    from clickwell.operators.layout import clustered, with_event_date
+    events = spark.range(6000).select(
+        F.col("id").alias("event_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(99000017)).otherwise(F.col("id") % 97).alias("user_id"),
+        (F.lit("2026-04-06 00:00:00").cast("timestamp_ntz")
+         + F.make_interval(secs=(F.col("id") % 50).cast("int"))).alias("event_ts"))
+    # Tiny test data would otherwise be merged into one partition by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        laid_out = clustered(with_event_date(events)).withColumn("_task", F.spark_partition_id())
+        tasks = laid_out.where(F.col("user_id") == 99000017).select("_task").distinct().count()
+        total = laid_out.count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+    assert total == 6000
