@@ -1,0 +1,42 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickwell.session import new_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, which cuts its lineage."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is linked with over any number of steps.
+
+    ``links`` has two columns of whole numbers.  Nodes without a link to another one are
+    left out.  In each round every node's larger neighbours, then its smaller ones, are
+    linked with its smallest neighbour, until each component is a star.  Neighbourhoods
+    are reduced to their minimum before the shuffle and never gathered in one place.
+    """
+    a, b = links.columns
+    edges = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high > low").distinct(), "links")
+    while True:
+        # All neighbours of a node: the larger ones get its smallest neighbour, or itself.
+        both = edges.union(edges.select("low", "high")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+        large = edges.toDF("other", "node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+        # The smaller neighbours of a node, and the node, get the smallest of them.
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        moved = large.join(least, "high").select("low", "least").where("low > least").union(least)
+        edges = stored(moved.toDF("high", "low").distinct(), "links")
+        # Done when every node has one smaller neighbour, which has none itself.
+        again = edges.groupBy("high").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        if again.isEmpty() and edges.join(edges.select(F.col("high").alias("low")), "low", "left_semi").isEmpty():
+            break
+    roots = edges.select("low").distinct()
+    return edges.toDF("node", "component").union(roots.select("low", "low"))
