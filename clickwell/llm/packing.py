@@ -60,8 +60,8 @@ def pack_documents(
                 ids = np.append(np.frombuffer(tokenizer.encode(text.as_py()), dtype="<u2"), end_id).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), max_length):
-                    data = ids[start : start + length].tobytes()
-                    rows.append((key, start, length, zlib.crc32(data), len(ids), data)[: len(names)])
+                    data = ids[start : start + length]
+                    rows.append((key, start, length, zlib.crc32(data), len(ids), *(data.tobytes(),) * with_ids))
                     start += length
                     if len(rows) == BATCH:
                         yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*rows), types)], names=names)

@@ -176,7 +176,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row per file, so a single task can add up what lies before each.
     earlier = Window.orderBy("first_id", "last_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    return placed.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def look_up(folder: str, file: str, doc_ids: list[int]) -> list[np.ndarray | None]:

@@ -5,31 +5,49 @@ A worker remembers the ids of the words it has met, so the library only sees new
 
 from __future__ import annotations
 
+import sys
+from array import array
 from functools import lru_cache
-
-import numpy as np
+from string import punctuation
+from unicodedata import is_normalized
 
 #: Words whose ids a worker keeps; beyond that it starts afresh.
-REMEMBERED_WORDS = 700_000
-PUNCTUATION = frozenset(",.;:!?")
+REMEMBERED_WORDS = 1_000_000
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others from code point 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 #: White space to Python's split() but not to the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 16-bit integers."""
+    values = array("H", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
 class _WordIds(dict):
-    """Ids of words as little-endian unsigned 16-bit integers, filled when asked for."""
+    """Packed ids of words, filled when asked for."""
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word != (lower := word.lower()):
+        stem = word.rstrip(punctuation)
+        if not stem.lower().isalpha() or not is_normalized("NFC", word):
+            ids = packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isascii() and word != (lower := word.lower()):
             ids = self[lower]
-        elif len(word) > 1 and word[-1] in PUNCTUATION and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        elif word.islower():  # nothing to normalise or to split
+            signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = packed([token.id for token in self.model.tokenize(signs)])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u2").tobytes()
+            ids = packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
@@ -53,7 +71,7 @@ class WordTokenizer:
         if not text:
             return b""
         if any(c in text for c in SEPARATORS):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2").tobytes()
+            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         return b"".join(map(self.words.__getitem__, text.split()))
