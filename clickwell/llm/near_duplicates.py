@@ -207,7 +207,8 @@ def find_near_duplicates(
         .withColumn("task", task)
         .select("id", "copies", "component", "block", "left", "right", "task")
     )
-    links = texts.join(pairs, "id").groupBy("task").applyInArrow(_verify(words, threshold), "id long, linked long, links long")
+    # Candidates grow with the corpus, so the join with their texts never relies on a broadcast.
+    links = texts.join(pairs.hint("merge"), "id").groupBy("task").applyInArrow(_verify(words, threshold), "id long, linked long, links long")
     links = stored(links, "verified")
 
     classes = connected_components(links.select("id", "linked")).withColumnsRenamed({"node": "id", "component": "class_id"})
