@@ -54,6 +54,8 @@ LABELLED_BLOCKS = [
     # menus, legal lines and buttons on such pages
     ((2, 1.0, 1, 1.0, 2, 1.0, 0, 0), False),
     ((9, 0.8, 3, 1.0, 5, 1.0, 0, 0), False),
+    ((1, 1.0, 45, 0.0, 0, 0.0, 0, 0), False),
+    ((3, 1.0, 40, 0.0, 38, 0.0, 0, 0), False),
     ((4, 0.0, 2, 1.0, 3, 1.0, 0, 0), False),
     ((3, 0.0, 4, 0.0, 2, 0.5, 0, 0), False),
     ((5, 0.0, 3, 0.0, 0, 0.0, 0, 0), False),

@@ -16,12 +16,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwell.llm.columns import free_name
+
 #: The longest context, in bytes.
 ORDER = 4
-#: Labelled documents per language that the statistics are learned from, and distinct words of these.
+#: About how many labelled documents per language the statistics are learned from, and how many distinct words of these.
 DOCUMENTS_PER_LANGUAGE = 1_000
 LEARNED_WORDS = 200_000
 #: Words whose costs a worker keeps; beyond that it starts afresh.
@@ -64,6 +66,8 @@ class LanguageModel:
         open_ = np.ones(total.shape, dtype=bool)
         for length in range(ORDER, -1, -1):
             keys, costs = self.bytes[length]
+            if not len(keys):  # all learned words are shorter
+                continue
             at = np.minimum(np.searchsorted(keys, grams[length]), len(keys) - 1)
             cost = np.where((keys[at] == grams[length])[:, None], costs[at], np.inf)
             known = open_ & np.isfinite(cost)
@@ -107,16 +111,15 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """A model of every language in ``docs``, from a sample that is bounded for each.
 
     Rows without text or language teach nothing.  The sample goes by the hash of the
-    ids; of the sample's words, the most frequent ``LEARNED_WORDS`` come to the driver.
+    ids, more sparsely the more rows a language has; of the sample's words, the most frequent ``LEARNED_WORDS`` come to the driver.
     """
-    spark = docs.sparkSession
-    named = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language")).where("language IS NOT NULL AND id IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id"))
-    sample = named.withColumn("place", place).where(F.col("place") <= DOCUMENTS_PER_LANGUAGE).select("id")
-    sample = spark.createDataFrame(sample.toArrow())  # bounded by DOCUMENTS_PER_LANGUAGE
     texts = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
+    named = texts.where("language IS NOT NULL AND id IS NOT NULL")
+    rows = named.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
+    rows = docs.sparkSession.createDataFrame(rows.toArrow())  # one row per language
+    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
     counted = (
-        texts.where("language IS NOT NULL").join(F.broadcast(sample), "id", "left_semi")
+        named.join(F.broadcast(rows), "language").where(draw * F.col("rows") < DOCUMENTS_PER_LANGUAGE)
         .select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word <> ''").groupBy("language", "word").count()
         .orderBy(F.desc("count"), "language", "word").limit(LEARNED_WORDS).toArrow()
@@ -176,5 +179,7 @@ def predict_language(text: Column, model: LanguageModel, spark) -> Column:
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, replacing columns of these names."""
-    found = docs.drop("lang_pred", "score").withColumn("_language", predict_language(F.col(text_column), model, docs.sparkSession))
-    return found.withColumns({c: F.col("_language")[c] for c in ("lang_pred", "score")}).drop("_language")
+    docs = docs.drop("lang_pred", "score")
+    found = free_name(docs, "found")
+    predicted = docs.withColumn(found, predict_language(F.col(text_column), model, docs.sparkSession))
+    return predicted.withColumns({c: F.col(found)[c] for c in ("lang_pred", "score")}).drop(found)
