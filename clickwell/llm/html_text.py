@@ -38,6 +38,8 @@ LABELLED_BLOCKS = [
     ((8, 0.6, 3, 1.0, 4, 1.0, 1, 0), True),
     ((2, 1.0, 30, 0.0, 44, 0.0, 1, 0), True),
     ((4, 1.0, 2, 0.0, 3, 0.0, 1, 0), True),
+    ((3, 1.0, 45, 0.0, 0, 0.0, 1, 0), True),
+    ((6, 1.0, 9, 0.0, 52, 0.0, 1, 0), True),
     # lists of links inside an article
     ((3, 1.0, 2, 1.0, 4, 1.0, 1, 0), False),
     ((5, 1.0, 4, 1.0, 3, 1.0, 1, 0), False),
@@ -56,6 +58,8 @@ LABELLED_BLOCKS = [
     ((9, 0.8, 3, 1.0, 5, 1.0, 0, 0), False),
     ((1, 1.0, 45, 0.0, 0, 0.0, 0, 0), False),
     ((3, 1.0, 40, 0.0, 38, 0.0, 0, 0), False),
+    ((2, 1.0, 3, 0.0, 60, 0.0, 0, 0), False),
+    ((4, 1.0, 0, 0.0, 50, 0.0, 0, 0), False),
     ((4, 0.0, 2, 1.0, 3, 1.0, 0, 0), False),
     ((3, 0.0, 4, 0.0, 2, 0.5, 0, 0), False),
     ((5, 0.0, 3, 0.0, 0, 0.0, 0, 0), False),

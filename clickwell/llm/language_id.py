@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.llm.columns import free_name
+from clickwell.llm.worker import held
 
 #: The longest context, in bytes.
 ORDER = 4
@@ -27,7 +28,9 @@ ORDER = 4
 DOCUMENTS_PER_LANGUAGE = 1_000
 LEARNED_WORDS = 200_000
 #: Words whose costs a worker keeps; beyond that it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
+#: Texts whose new words are looked up together.
+BATCH = 500
 UNDETERMINED = "und"
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
@@ -146,10 +149,6 @@ class _Costs:
         return [self.table[0][np.fromiter(map(place, w), dtype=np.int64, count=len(w))].sum(axis=0, dtype=np.float64) if w else None for w in words]
 
 
-#: The worker's costs under the model it uses at present.
-_costs: dict[str, _Costs] = {}
-
-
 def predict_language(text: Column, model: LanguageModel, spark) -> Column:
     """A struct of ``lang_pred`` and ``score``, the winner's share of the likelihood.
 
@@ -160,13 +159,11 @@ def predict_language(text: Column, model: LanguageModel, spark) -> Column:
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        if name not in _costs:
-            _costs.clear()
-            _costs[name] = _Costs(shared.value)
-        own, names, found = _costs[name], shared.value.languages, []
+        own, names, found = held(("languages", name), lambda: _Costs(shared.value)), shared.value.languages, []
         rows = texts.to_pylist()
-        for i in range(0, len(rows), 2000):
-            for bits in own.totals(rows[i : i + 2000]) if names else [None] * len(rows[i : i + 2000]):
+        for i in range(0, len(rows), BATCH):
+            part = rows[i : i + BATCH]
+            for bits in own.totals(part) if names else [None] * len(part):
                 if bits is None:
                     found.append((UNDETERMINED, 0.0))
                 else:

@@ -9,7 +9,6 @@ word has a pair left.  Texts are then put together from the ids of their words.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickwell.llm.worker import held
+
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 #: Words whose ids a worker keeps; beyond that it starts afresh.
@@ -182,10 +183,9 @@ class PieceEncoder:
         return text.removeprefix(" ")
 
 
-@lru_cache(maxsize=2)
 def encoder(model_file: str) -> PieceEncoder:
     """The worker's encoder for a model; the file must be at this path on every machine."""
-    return PieceEncoder(model_file)
+    return held(("pieces", model_file), lambda: PieceEncoder(model_file))
 
 
 def list_array(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import sys
 from array import array
-from functools import lru_cache
 from string import punctuation
 from unicodedata import is_normalized
 
+from clickwell.llm.worker import held
+
 #: Words whose ids a worker keeps; beyond that it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: How byte-level vocabularies write bytes: printable ones as themselves, the others from code point 256 on.
@@ -77,7 +78,6 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The worker's tokenizer for a file, which must be at this path on every machine."""
-    return WordTokenizer(path)
+    return held(("words", path), lambda: WordTokenizer(path))
