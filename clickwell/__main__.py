@@ -69,8 +69,8 @@ def main(argv=None) -> int:
     if hasattr(args, "load_ts") and load_ts is None:
         load_ts = current_local_time(wh)
     if args.command == "prepare":
-        users, events = prepare_exports(_clicks(spark, args.clickstream, args.format), args.out)
-        print(f"users export: {users}\nevents export: {events}")
+        made = prepare_exports(_clicks(spark, args.clickstream, args.format), args.out)
+        print(f"users export: {made.users} ({made.user_rows} rows)\nevents export: {made.events} ({made.event_rows} rows)")
     elif args.command == "load-raw":
         metrics = load_raw_exports(wh, args.users, args.events, args.run)
         for table, batch, rows in metrics.offered:
@@ -80,8 +80,8 @@ def main(argv=None) -> int:
         load_staging(wh, args.source, load_ts, args.run)
         print("staging rebuilt")
     elif args.command == "marts":
-        load_marts(wh, args.run)
-        print("marts merged and published")
+        merged = load_marts(wh, args.run)
+        print("marts merged and published" if merged else "this run has already merged the present staging tables")
     elif args.command == "checks":
         for name, df in {**run_staging_checks(wh, args.run).frames(),
                          **{f"marts {k}": v for k, v in run_mart_checks(wh, args.run).frames().items()}}.items():

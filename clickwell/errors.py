@@ -29,5 +29,9 @@ class ConstraintViolation(ClickwellError):
         super().__init__(message)
 
 
+class StaleWriteError(ClickwellError):
+    """A table changed between the read that a write was derived from and its publication."""
+
+
 class LoadStopped(ClickwellError):
     """Raised by a stop hook to interrupt a load at a chosen point."""

@@ -39,16 +39,3 @@ def write_clustered(df: DataFrame, path: str, partition_col: str = "event_date",
      .write.mode("errorifexists")
      .partitionBy(partition_col)
      .parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over the cluster's cores when its scan produced fewer partitions.
-
-    A large input already arrives in many splits and is returned unchanged
-    (no shuffle); a small or single-row-group input is redistributed round
-    robin so that formatting and writing it runs on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

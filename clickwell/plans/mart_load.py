@@ -30,7 +30,7 @@ from clickwell.plans.warehouse import Warehouse
 
 def candidate_events(wh: Warehouse) -> tuple[DataFrame, int | None]:
     """Staged events that may be missing from the facts, and the staging watermark."""
-    staged = wh.table("stg.events")
+    staged = wh.table("stg.events", refresh=False)
     staged_upto = wh.watermark("stg.events")
     merged_upto = wh.watermark("dds.fact_events")
     if staged_upto is None or merged_upto is None or merged_upto > staged_upto:
@@ -49,15 +49,21 @@ def candidate_events(wh: Warehouse) -> tuple[DataFrame, int | None]:
 
 
 def load_marts(wh: Warehouse, load_name: str,
-               stop: Callable[[str], None] = lambda point: None) -> None:
-    """Merge ``stg.users`` into ``dds.dim_users`` and ``stg.events`` into ``dds.fact_events``."""
-    if "marts" in wh.committed_batches(load_name):
-        return
-    stg_users = wh.table("stg.users")
+               stop: Callable[[str], None] = lambda point: None) -> bool:
+    """Merge ``stg.users`` into ``dds.dim_users`` and ``stg.events`` into ``dds.fact_events``.
+
+    False if this load has already merged the present staging snapshot, and nothing is done.
+    """
+    done = wh.committed_batches(load_name)
+    key = f"marts:{wh.last_seq('stg.users')}:{wh.last_seq('stg.events')}"
+    if key in done:
+        return False
+    stg_users = wh.table("stg.users", refresh=False)
     candidates, staged_upto = candidate_events(wh)
-    dim = upsert(wh.table("dds.dim_users"), stg_users, "user_id")
+    dim = upsert(wh.table("dds.dim_users", refresh=False), stg_users, "user_id")
     w_dim = wh.write("dds.dim_users", dim)
-    stored = stored_ids_in_range(wh.table("dds.fact_events"), candidates, "event_id")
+    stored = stored_ids_in_range(wh.table("dds.fact_events", refresh=False), candidates, "event_id")
     w_facts = wh.write("dds.fact_events", unseen(candidates, stored, "event_id"))
     stop("marts:written")
-    wh.publish([w_dim, w_facts], load_name, "marts", watermark=staged_upto)
+    wh.publish([w_dim, w_facts], load_name, key, watermark=staged_upto)
+    return True

@@ -8,11 +8,15 @@ event time.  The numbering needs no global sort: see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.functions.columns import from_epoch_millis
-from clickwell.operators.layout import spread
 from clickwell.operators.numbering import number_by, number_in_file_order
 from clickwell.sources.csv import export_csv
 
@@ -69,11 +73,47 @@ def clicks_by_visitor_time(clicks: DataFrame) -> DataFrame:
     return numbered.select("event_id", "visitorid", "timestamp")
 
 
-def prepare_exports(clicks: DataFrame, out_dir: str, start=1) -> tuple[str, str]:
+@dataclass(frozen=True)
+class Exports:
+    """Where the prepare step put its exports, and the rows written to each."""
+
+    users: str
+    events: str
+    user_rows: int
+    event_rows: int
+
+
+EXPORTS_SCHEMA = "users string, events string, user_rows long, event_rows long, run_name string, made_at timestamp"
+
+
+def prepare_exports(clicks: DataFrame, out_dir: str, start=1, run_name: str | None = None) -> Exports:
     """Write the users export (ascending user_id) and the events export.
 
-    Both go to new folders under ``out_dir``; returns their paths.
+    ``out_dir`` may hold earlier exports.  Each call writes to new folders below it, and
+    once both are complete they become the current exports, in place of the earlier ones
+    (see :func:`current_exports`).  Nothing is deleted.
     """
-    users_path = export_csv(derived_users(clicks).orderBy("user_id"), f"{out_dir}/users")
-    events_path = export_csv(spread(prepared_events(clicks, start)), f"{out_dir}/events")
-    return users_path, events_path
+    spark, folder = clicks.sparkSession, f"{out_dir}/export-{uuid.uuid4().hex}"
+    seen = {name: Observation() for name in ("users", "events")}
+    count = F.count(F.lit(1)).alias("rows")
+    users = export_csv(derived_users(clicks).orderBy("user_id").observe(seen["users"], count), f"{folder}/users")
+    events = export_csv(prepared_events(clicks, start).observe(seen["events"], count), f"{folder}/events")
+    made = Exports(users, events, seen["users"].get["rows"], seen["events"].get["rows"])
+    values = [*asdict(made).values(), run_name, datetime.now(timezone.utc)]
+    row = spark.createDataFrame([tuple(values)], EXPORTS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{out_dir}/_exports")
+    return made
+
+
+def current_exports(spark: SparkSession, out_dir: str, run_name: str | None = None) -> Exports | None:
+    """The latest complete exports in ``out_dir``, or the latest that ``run_name`` made; None without any."""
+    try:
+        made = spark.read.schema(EXPORTS_SCHEMA).parquet(f"{out_dir}/_exports")
+        if run_name is not None:
+            made = made.where(F.col("run_name") == run_name)
+        latest = made.orderBy(F.desc("made_at")).drop("run_name", "made_at").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return Exports(*latest) if latest else None

@@ -23,7 +23,7 @@ from clickwell.operators.constraints import enforce_primary_key
 from clickwell.operators.keyed import first_per_key, last_per_key, unseen, upsert
 from clickwell.plans.warehouse import Warehouse
 from clickwell.schemas import RAW_EVENTS, RAW_USERS
-from clickwell.sources.csv import check_inputs_exist, read_events_export, read_users_export
+from clickwell.sources.csv import POSITION, check_inputs_exist, read_events_export, read_users_export
 
 Hook = Callable[[str], None]
 
@@ -46,7 +46,7 @@ class LoadMetrics:
 
     def rows(self) -> list[tuple[str, str | None, int]]:
         """``(table, batch, offered)`` per batch, then one total row per table with batch NULL."""
-        tables = list(dict.fromkeys(t for t, _, _ in self.offered))
+        tables = list(dict.fromkeys(["users", "events", *(t for t, _, _ in self.offered)]))
         return [*self.offered, *[(t, None, self.total(t)) for t in tables]]
 
 
@@ -153,13 +153,13 @@ def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         key = f"users:{batch.key}"
         if key in done:
             continue
-        with _held(batch.rows, keep=batch.hold and not order_by) as rows:
+        with _held(batch.rows, keep=batch.hold) as rows:
             if order_by:
                 incoming = last_per_key(rows, "user_id", order_by)
             else:
                 enforce_primary_key(rows, "user_id", "users export")
                 incoming = rows
-            merged = upsert(wh.table("raw.users"), incoming.select(*RAW_USERS.names), "user_id")
+            merged = upsert(wh.table("raw.users", refresh=False), incoming.select(*RAW_USERS.names), "user_id")
             pending = wh.write("raw.users", merged)
             offered = batch.offered if batch.offered is not None else rows.count()
         stop(f"{key}:written")
@@ -196,7 +196,7 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
             lo, hi = batch.bounds if profile is None else (profile["lo"], profile["hi"])
             offered = batch.offered if batch.offered is not None else profile["rows"]
             incoming = incoming.select(*RAW_EVENTS.names)
-            stored = _stored_ids_between(wh.table("raw.events"), "event_id", lo, hi)
+            stored = _stored_ids_between(wh.table("raw.events", refresh=False), "event_id", lo, hi)
             pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
@@ -223,12 +223,13 @@ def load_raw_exports(wh: Warehouse, users_exports: Sequence[str], events_exports
                      load_name: str, stop: Hook = _no_hook) -> LoadMetrics:
     """Load headed CSV exports into RAW; each export path is one batch, in the order given.
 
-    Both sets of exports must exist before anything is written.  Ids inside
-    one export must be unique.
+    Both sets of exports must exist before anything is written.  If ids repeat inside
+    an export, the last row of a user and the first row of an event win, by their
+    place in the export.
     """
     spark = wh.spark
     check_inputs_exist(spark, [*users_exports, *events_exports])
-    user_batches = [Batch(str(i), read_users_export(spark, p), hold=True) for i, p in enumerate(users_exports, 1)]
-    event_batches = [Batch(str(i), read_events_export(spark, p), hold=True) for i, p in enumerate(events_exports, 1)]
-    metrics = load_user_batches(wh, user_batches, load_name, None, stop)
-    return load_event_batches(wh, event_batches, load_name, None, stop, metrics)
+    user_batches = [Batch(str(i), read_users_export(spark, p, extra=POSITION), hold=True) for i, p in enumerate(users_exports, 1)]
+    event_batches = [Batch(str(i), read_events_export(spark, p, extra=POSITION), hold=True) for i, p in enumerate(events_exports, 1)]
+    metrics = load_user_batches(wh, user_batches, load_name, POSITION, stop)
+    return load_event_batches(wh, event_batches, load_name, POSITION, stop, metrics)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from clickwell.plans.checks import run_mart_checks, run_staging_checks
 from clickwell.plans.mart_load import load_marts
-from clickwell.plans.prepare import prepare_exports
+from clickwell.plans.prepare import current_exports, prepare_exports
 from clickwell.plans.raw_load import LoadMetrics, load_raw, load_raw_exports
 from clickwell.plans.staging_load import load_staging
 from clickwell.plans.warehouse import Warehouse
@@ -38,10 +38,12 @@ def run_from_clickstream(wh: Warehouse, clicks: DataFrame, exports_dir: str, sou
                          checks: bool = False) -> LoadMetrics:
     """Clickstream (with file positions) to facts and dimension, through every layer.
 
+    Called again with the same ``exports_dir`` and ``run_name``, it goes on where a stopped
+    run ended, from the exports that the run had made.
     With ``checks`` the staging and mart reports are stored in the ``dq`` layer.
     """
-    users_path, events_path = prepare_exports(clicks, exports_dir)
-    metrics = load_raw_exports(wh, [users_path], [events_path], run_name, stop)
+    made = current_exports(wh.spark, exports_dir, run_name) or prepare_exports(clicks, exports_dir, run_name=run_name)
+    metrics = load_raw_exports(wh, [made.users], [made.events], run_name, stop)
     _stage_and_merge(wh, source, load_ts, run_name, stop, checks)
     return metrics
 

@@ -41,9 +41,10 @@ def load_staging(wh: Warehouse, source: str, load_ts, load_name: str,
     The publication records the last RAW event commit read, which lets the
     mart load find the staged events that can be new.
     """
+    wh.commits(refresh=True)
     raw_upto = wh.last_seq("raw.events")
-    users = stage_users(wh.table("raw.users"), source, load_ts)
-    events = stage_events(wh.table("raw.events"), source, load_ts)
+    users = stage_users(wh.table("raw.users", refresh=False), source, load_ts)
+    events = stage_events(wh.table("raw.events", refresh=False), source, load_ts)
     w_users = checked_write(wh, "stg.users", users, STG_USERS_REQUIRED, "user_id")
     w_events = checked_write(wh, "stg.events", events, STG_EVENTS_REQUIRED, "event_id")
     stop("staging:written")

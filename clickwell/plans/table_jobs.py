@@ -143,25 +143,6 @@ def staging_checks(spark, tables_dir):
     return quality.in_report_order(wh.table("dq.stg_distribution"))
 
 
-def staging_report(spark, tables_dir) -> quality.StagingReport:
-    """The staging reports over staging built from the folder's RAW tables, not stored."""
-    su, se = _staged(spark, tables_dir)
-    return quality.StagingReport(su, se)
-
-
-def merged_marts(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
-    """The dimension and facts a mart load would produce from the folder's tables."""
-    su, se = _staged(spark, tables_dir)
-    dim = upsert(table(spark, tables_dir, "dim_users"), su, "user_id")
-    facts = insert_missing(table(spark, tables_dir, "fact_events"), se, "event_id")
-    return dim, facts
-
-
-def mart_report(spark, tables_dir) -> quality.MartReport:
-    """The mart reports over the marts a load would produce, not stored."""
-    return quality.MartReport(*merged_marts(spark, tables_dir))
-
-
 def mart_checks(spark, tables_dir):
     """Merge staging into the stored marts, store the three mart reports, return the distribution.
 
@@ -222,36 +203,49 @@ def load_metrics(spark, tables_dir):
 
 # -- write validation ----------------------------------------------------------
 
-def _attempt_refused_write(spark, table_name, df, required, key) -> bool:
-    """Offer ``df`` to a scratch warehouse table; True when the write was refused."""
-    wh = Warehouse(spark, new_work_dir(spark, "validate"))
+def _refused_write(spark, tables_dir, table_name, df, required, key, faults: DataFrame) -> DataFrame:
+    """Offer ``df`` as the new content of a filled table; returns ``faults``.
+
+    The write must be refused if there is any fault, and then leaves the table as it was.
+    """
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
+    if table_name.startswith("stg."):
+        staging_load.load_staging(wh, SOURCE, LOAD_TS, "filled")
+    before = wh.locations(table_name)
     try:
-        pending = checked_write(wh, table_name, df, required, key)
+        wh.publish([checked_write(wh, table_name, df, required, key)], "validate", table_name)
     except ConstraintViolation:
-        return True
-    wh.publish([pending], "validate", table_name)
-    return False
+        if wh.locations(table_name) != before:
+            raise RuntimeError(f"a refused write changed {table_name}") from None
+        return faults
+    if not faults.isEmpty():
+        raise RuntimeError(f"a faulty write to {table_name} was accepted")
+    return faults
 
 
 def reject_null_required(spark, tables_dir):
-    """NULLs per required staged-event column in the event feed offered as a staged write.
-
-    The write itself is refused when any count is above 0.
-    """
+    """NULLs per required staged-event column in the event feed, offered to filled staging and refused."""
     offered = add_lineage(table(spark, tables_dir, "event_feed").select(*schemas.RAW_EVENTS.names),
                           SOURCE, LOAD_TS)
-    _attempt_refused_write(spark, "stg.events", offered, schemas.STG_EVENTS_REQUIRED, "event_id")
-    return null_report(offered, schemas.STG_EVENTS_REQUIRED)
+    report = null_report(offered, schemas.STG_EVENTS_REQUIRED)
+    repeated = duplicate_keys(offered, "event_id").select("event_id")
+    faults = offered.where(" OR ".join(f"{c} IS NULL" for c in schemas.STG_EVENTS_REQUIRED)).select("event_id").union(repeated)
+    _refused_write(spark, tables_dir, "stg.events", offered, schemas.STG_EVENTS_REQUIRED, "event_id", faults)
+    return report
 
 
 def duplicate_event_ids(spark, tables_dir):
-    """event_ids offered more than once by the event feed, with their row counts."""
-    return duplicate_keys(table(spark, tables_dir, "event_feed"), "event_id")
+    """event_ids offered more than once by the event feed, with their row counts; the write to
+    filled RAW events is refused."""
+    feed = table(spark, tables_dir, "event_feed")
+    return _refused_write(spark, tables_dir, "raw.events", feed, ["event_id"], "event_id", duplicate_keys(feed, "event_id"))
 
 
 def duplicate_user_ids(spark, tables_dir):
-    """user_ids offered more than once by the user feed, with their row counts."""
-    return duplicate_keys(table(spark, tables_dir, "user_feed"), "user_id")
+    """user_ids offered more than once by the user feed, with their row counts; the write to
+    filled RAW users is refused."""
+    feed = table(spark, tables_dir, "user_feed")
+    return _refused_write(spark, tables_dir, "raw.users", feed, ["user_id"], "user_id", duplicate_keys(feed, "user_id"))
 
 
 def drop_incomplete_events(spark, tables_dir):
@@ -451,8 +445,8 @@ def clickstream_to_dimension(spark, tables_dir):
 def clickstream_into_stored_raw(spark, tables_dir):
     """RAW events after loading the prepared clickstream (ids from 1) into stored RAW."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
-    users_path, events_path = prepare_exports(clicks(spark, tables_dir), new_work_dir(spark, "exports"))
-    load_raw_exports(wh, [users_path], [events_path], "clickstream")
+    made = prepare_exports(clicks(spark, tables_dir), new_work_dir(spark, "exports"))
+    load_raw_exports(wh, [made.users], [made.events], "clickstream")
     return wh.table("raw.events")
 
 

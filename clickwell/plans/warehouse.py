@@ -15,7 +15,11 @@ Several tables published in one log file change together, which gives the
 mart load its all-or-nothing publication.  A stopped or failed load leaves
 only unpublished folders behind; readers never see them and a retry writes
 new ones.  The log also records which batches of a named load are done, so a
-restarted load skips them.  One writer at a time is assumed.
+restarted load skips them.
+
+The log is read again before each load and each publication.  A write whose table
+has changed since the load read it is refused, so that no other load's rows are
+lost.  Two publications at the very same moment are not told apart.
 
 Existing Parquet tables can be adopted without copying: the log then names
 their folder directly.
@@ -33,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwell import schemas
+from clickwell.errors import StaleWriteError
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
@@ -84,6 +89,8 @@ class PendingWrite:
 
     table: str
     location: str
+    #: The table's last publication that the written rows may build on.
+    based_on: int | None = None
 
 
 class Warehouse:
@@ -100,21 +107,23 @@ class Warehouse:
     def commits(self, refresh: bool = False) -> list:
         """All published log rows, oldest first (a small, metadata-sized list).
 
-        The log is read once and then kept up to date by ``publish``, which is
-        exact as long as this object is the only writer; ``refresh`` re-reads it.
+        Between reads of the log, all tables are seen as of one moment; ``refresh``
+        reads it again.
         """
         if self._log_cache is None or refresh:
             try:
                 log = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
                 rows = [tuple(r) for r in log.collect()]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._log_cache = sorted(rows, key=lambda r: r[0])
         return [dict(zip(COMMIT_LOG.names, r)) for r in self._log_cache]
 
     def committed_batches(self, load_name: str) -> set[str]:
-        """Batch keys already published by the named load."""
-        return {r["batch_key"] for r in self.commits() if r["load_name"] == load_name}
+        """Batch keys already published by the named load; reads the log again."""
+        return {r["batch_key"] for r in self.commits(refresh=True) if r["load_name"] == load_name}
 
     def publish(self, writes: list[PendingWrite], load_name: str, batch_key: str,
                 replaces: bool = False, watermark: int | None = None) -> None:
@@ -124,14 +133,17 @@ class Warehouse:
         also for an append table (used by ``compact``).  ``watermark`` records
         the last RAW event commit the written data was derived from.
         """
-        commits = self.commits(refresh=True) if self._log_cache is None else self.commits()
+        commits = self.commits(refresh=True)
+        for write in writes:
+            if write.based_on is not None and self.last_seq(write.table) != write.based_on:
+                raise StaleWriteError(f"{write.table} was changed by another load; run {load_name} again")
         seq = (commits[-1]["seq"] + 1) if commits else 1
         now = _dt.datetime.now().replace(tzinfo=None)
         rows = [(seq, load_name, batch_key, w.table, w.location, now, replaces, watermark) for w in writes]
         if not rows:
             rows = [(seq, load_name, batch_key, None, None, now, replaces, watermark)]
         self._rows_frame(rows, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_cache = self._log_cache + rows if self._log_cache is not None else None
+        self._log_cache = self._log_cache + rows
 
     def _rows_frame(self, rows: list[tuple], schema: T.StructType) -> DataFrame:
         return rows_frame(self.spark, rows, schema)
@@ -178,8 +190,12 @@ class Warehouse:
             found.append(r["location"])
         return found
 
-    def table(self, table: str) -> DataFrame:
-        """The published content of ``table``."""
+    def table(self, table: str, refresh: bool = True) -> DataFrame:
+        """The published content of ``table``, by default the latest.
+
+        Loads read with ``refresh=False``, as of their start or last publication.
+        """
+        self.commits(refresh)
         schema = self.schema_of(table)
         locations = self.locations(table)
         if not locations:
@@ -194,10 +210,10 @@ class Warehouse:
     def write(self, table: str, df: DataFrame) -> PendingWrite:
         """Write ``df`` to a new, unpublished folder of ``table``."""
         schema = self.schema_of(table)
-        location = self.new_location(table)
+        location, based_on = self.new_location(table), self.last_seq(table)
         df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) \
             .write.mode("errorifexists").parquet(location)
-        return PendingWrite(table, location)
+        return PendingWrite(table, location, based_on)
 
     def read_pending(self, write: PendingWrite) -> DataFrame:
         """Read back an unpublished write, for checks before publishing."""
@@ -211,17 +227,18 @@ class Warehouse:
         ``files`` sets the number of output files (default: as Spark plans it).
         """
         content = self.table(table)
+        watermark = self.watermark(table)
         if files:
             content = content.repartition(files)
         self.publish([self.write(table, content)], load_name, f"compact:{table}", replaces=True,
-                     watermark=self.watermark(table))
+                     watermark=watermark)
 
     def create_layer(self, layer: str) -> None:
         """Publish empty tables for every table of ``layer`` not published yet.
 
         Tables that already hold data are left as they are.
         """
-        present = {r["table_name"] for r in self.commits()}
+        present = {r["table_name"] for r in self.commits(refresh=True)}
         missing = [t for t in TABLES if t.split(".")[0] == layer and t not in present]
         if missing:
             writes = [self.write(t, self._rows_frame([], self.schema_of(t))) for t in missing]

@@ -100,12 +100,13 @@ def missing_columns_per_file(spark: SparkSession, files: Sequence[str],
 
 
 def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
-                     with_position: bool = False) -> DataFrame:
+                     with_position: bool = False, fixed: bool = True) -> DataFrame:
     """Every field as text, bound by header name, with the required columns checked.
 
     With ``with_position`` each row carries (file, split start, sequence in
     split); the sequence comes from the scan task, so the frame is
-    checkpointed to keep positions fixed for later passes.
+    checkpointed to keep positions fixed for later passes.  Without ``fixed`` it
+    isn't: that is enough to order the rows within a single pass.
     """
     paths = _paths(paths)
     check_inputs_exist(spark, paths)
@@ -121,6 +122,8 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
         F.col("_metadata.file_block_start").alias(SRC_SPLIT),
         F.monotonically_increasing_id().alias(SRC_SEQ),
     )
+    if not fixed:
+        return positioned
     checkpoint_root(spark)
     return positioned.checkpoint(eager=True)
 
@@ -156,6 +159,8 @@ def _required_id(c: Column, what: str) -> Column:
     return F.when(parsed.isNull(), F.raise_error(F.lit(f"missing {what}"))).otherwise(parsed)
 
 
+#: Orders the rows of an export when named as extra columns.
+POSITION = (SRC_FILE, SRC_SPLIT, SRC_SEQ)
 USER_EXPORT_COLUMNS = ("user_id", "email", "country", "created_at", "updated_at")
 EVENT_EXPORT_COLUMNS = ("event_id", "user_id", "event_type", "event_ts")
 
@@ -166,7 +171,7 @@ def read_users_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
 
     A missing user_id fails the job.  ``extra`` names more text columns to keep.
     """
-    df = read_text_fields(spark, paths, USER_EXPORT_COLUMNS)
+    df = read_text_fields(spark, paths, USER_EXPORT_COLUMNS, with_position=set(POSITION) <= set(extra), fixed=False)
     return df.select(
         _required_id(_text("user_id", tokens), "user_id").alias("user_id"),
         _text("email", tokens).alias("email"),
@@ -180,7 +185,7 @@ def read_users_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
 def read_events_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
                        extra: Sequence[str] = ()) -> DataFrame:
     """Events as the RAW loader reads them; a missing event_id or user_id fails the job."""
-    df = read_text_fields(spark, paths, EVENT_EXPORT_COLUMNS)
+    df = read_text_fields(spark, paths, EVENT_EXPORT_COLUMNS, with_position=set(POSITION) <= set(extra), fixed=False)
     return df.select(
         _required_id(_text("event_id", tokens), "event_id").alias("event_id"),
         _required_id(_text("user_id", tokens), "user_id").alias("user_id"),

@@ -39,9 +39,11 @@ EVENT_FEED = T.StructType([
 ORDER = ("export_no", "line_no")
 
 
-def _merge_batch(wh: Warehouse, kind: str, load_name: str):
+def _merge_batch(wh: Warehouse, kind: str, load_name: str, checkpoint_dir: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batches = [Batch(f"stream-{epoch_id}", batch)]
+        # Micro-batches are numbered from 0 under each checkpoint, which has an id of its own.
+        stream = wh.spark.read.schema("id string").json(f"{checkpoint_dir}/metadata").first()["id"]
+        batches = [Batch(f"stream-{stream}-{epoch_id}", batch)]
         if kind == "users":
             load_user_batches(wh, batches, load_name, ORDER)
         else:
@@ -55,7 +57,8 @@ def ingest_exports(spark: SparkSession, source_dir: str, kind: str, wh: Warehous
 
     ``kind`` is ``"users"`` or ``"events"``; the files are Parquet with the
     feed columns including ``export_no`` and ``line_no``.  Running it again
-    with the same ``checkpoint_dir`` resumes after the last consumed file.
+    with the same ``checkpoint_dir`` resumes after the last consumed file; a new
+    one offers every file again.
     """
     schema = USER_FEED if kind == "users" else EVENT_FEED
     stream = (
@@ -64,7 +67,7 @@ def ingest_exports(spark: SparkSession, source_dir: str, kind: str, wh: Warehous
         .parquet(source_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(_merge_batch(wh, kind, load_name))
+        stream.writeStream.foreachBatch(_merge_batch(wh, kind, load_name, checkpoint_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
