@@ -22,6 +22,7 @@ from clickwell.errors import ConstraintViolation, LoadStopped
 from clickwell.operators import lookups, quality
 from clickwell.operators import staging as staging_rules
 from clickwell.operators.constraints import duplicate_keys, null_report
+from clickwell.operators import activity
 from clickwell.operators.keyed import first_per_key, ignored_rows, insert_missing, last_per_key, unseen, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
 from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
@@ -506,3 +507,30 @@ def publish_marts_atomically(spark, tables_dir):
     except LoadStopped:
         pass
     return wh.table("dds.fact_events")
+
+
+# -- activity ------------------------------------------------------------------------
+
+def daily_activity(spark, tables_dir):
+    """Events, active users and new users per day, from the stored facts."""
+    return activity.daily_activity(table(spark, tables_dir, "fact_events"))
+
+
+def user_sessions(spark, tables_dir):
+    """The visits of every user, from the stored facts."""
+    return activity.user_sessions(table(spark, tables_dir, "fact_events"))
+
+
+def weekly_retention(spark, tables_dir):
+    """How many users come back in the weeks after their first, from the stored facts."""
+    return activity.weekly_retention(table(spark, tables_dir, "fact_events"))
+
+
+def purchase_funnel_by_country(spark, tables_dir):
+    """Users who view, add to the cart and buy, by the country of the stored dimension."""
+    return activity.purchase_funnel(table(spark, tables_dir, "fact_events"), table(spark, tables_dir, "dim_users"))
+
+
+def reconcile_facts(spark, tables_dir):
+    """Events on which staging, built from the stored RAW events, and the stored facts disagree."""
+    return activity.reconcile(staged_events(table(spark, tables_dir, "raw_events")), table(spark, tables_dir, "fact_events"))
