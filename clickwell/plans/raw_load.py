@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickwell.errors import ConstraintViolation
 from clickwell.operators.constraints import enforce_primary_key
-from clickwell.operators.keyed import first_per_key, last_per_key, unseen, upsert
+from clickwell.operators.keyed import first_per_key, last_per_key, unseen
 from clickwell.plans.warehouse import Warehouse
 from clickwell.schemas import RAW_EVENTS, RAW_USERS
 from clickwell.sources.csv import POSITION, check_inputs_exist, read_events_export, read_users_export
@@ -141,11 +141,12 @@ def _stored_ids_between(stored: DataFrame, key: str, lo, hi) -> DataFrame:
 
 def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
                       order_by: Sequence[str] | None = None, stop: Hook = _no_hook,
-                      metrics: LoadMetrics | None = None) -> LoadMetrics:
+                      metrics: LoadMetrics | None = None, fold: bool = True) -> LoadMetrics:
     """Upsert each batch of users into ``raw.users`` and publish it on its own.
 
     With ``order_by`` the last row per user_id (by those columns) wins;
-    without it a user_id repeated inside a batch is refused.
+    without it a user_id repeated inside a batch is refused.  A batch writes only its
+    own rows; with ``fold`` the whole table is written once, after the last batch.
     """
     metrics = metrics or LoadMetrics()
     done = wh.committed_batches(load_name)
@@ -159,13 +160,14 @@ def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
             else:
                 enforce_primary_key(rows, "user_id", "users export")
                 incoming = rows
-            merged = upsert(wh.table("raw.users", refresh=False), incoming.select(*RAW_USERS.names), "user_id")
-            pending = wh.write("raw.users", merged)
+            pending = wh.write("raw.users", incoming.select(*RAW_USERS.names))
             offered = batch.offered if batch.offered is not None else rows.count()
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
         metrics.add("users", batch.key, offered)
         stop(f"{key}:committed")
+    if fold and len(wh.locations("raw.users")) > 1:
+        wh.compact("raw.users")
     return metrics
 
 

@@ -7,9 +7,12 @@ job reads destroys it.  So no table is ever rewritten in place:
 * a write becomes visible only when a row naming its folder is appended to
   the commit log, a Parquet folder where each publication adds exactly one
   file (a single rename, so readers see all of it or none of it);
-* a snapshot table (users, staging, dimension) is its latest published
+* a snapshot table (staging, dimension) is its latest published
   folder; an append table (RAW events, facts) is the union of its folders
-  since its last compaction (``compact`` rewrites them into one).
+  since its last compaction (``compact`` rewrites them into one);
+* a keyed table (RAW users) is its last compaction with the changed rows published
+  since, where the latest row of a key counts, so that a batch writes only its own rows;
+* staged events and facts are stored by event date, for lookups.
 
 Several tables published in one log file change together, which gives the
 mart load its all-or-nothing publication.  A stopped or failed load leaves
@@ -30,6 +33,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +42,15 @@ from pyspark.sql import types as T
 
 from clickwell import schemas
 from clickwell.errors import StaleWriteError
+from clickwell.operators.keyed import last_per_key, upsert
+from clickwell.operators.layout import with_event_date, write_clustered
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
+KEYED = "keyed"
 
 TABLES = {
-    "raw.users": (schemas.RAW_USERS, SNAPSHOT),
+    "raw.users": (schemas.RAW_USERS, KEYED),
     "raw.events": (schemas.RAW_EVENTS, APPEND),
     "stg.users": (schemas.STG_USERS, SNAPSHOT),
     "stg.events": (schemas.STG_EVENTS, SNAPSHOT),
@@ -52,6 +59,9 @@ TABLES = {
     **{name: (schema, SNAPSHOT) for name, schema in schemas.REPORTS.items()},
 }
 
+#: Stored by event date, sorted by user and time.
+BY_DATE = {"stg.events", "dds.fact_events"}
+
 COMMIT_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("load_name", T.StringType()),
@@ -190,37 +200,70 @@ class Warehouse:
             found.append(r["location"])
         return found
 
-    def table(self, table: str, refresh: bool = True) -> DataFrame:
+    def table(self, table: str, refresh: bool = True, with_date: bool = False) -> DataFrame:
         """The published content of ``table``, by default the latest.
 
         Loads read with ``refresh=False``, as of their start or last publication.
+        ``with_date`` adds ``event_date`` to a table stored by date; a filter on it skips
+        the folders of other dates.
         """
         self.commits(refresh)
         schema = self.schema_of(table)
         locations = self.locations(table)
-        if not locations:
-            return self._rows_frame([], schema)
-        df = self.spark.read.schema(schema).parquet(*locations)
-        return df.select(*schema.names)
+        if TABLES[table][1] == KEYED and len(locations) > 1:
+            return self._latest_rows(table, locations)
+        df = self._read(table, locations) if locations else self._rows_frame([], schema)
+        if with_date and not locations:
+            df = with_event_date(df)
+        return df.select(*schema.names, *(["event_date"] if with_date else []))
+
+    def _latest_rows(self, table: str, locations: list[str]) -> DataFrame:
+        """The first folder's rows with those of the later ones over them."""
+        key = self.schema_of(table).names[0]
+        stored, *changes = [self._read(table, [x]).withColumn("_nth", F.lit(i)) for i, x in enumerate(locations)]
+        changed = reduce(DataFrame.unionByName, changes)
+        if len(changes) > 1:
+            changed = last_per_key(changed, key, ["_nth"])
+        return upsert(stored, changed, key).drop("_nth")
+
+    def _read(self, table: str, locations: list[str]) -> DataFrame:
+        """Rows of ``locations``, with ``event_date`` if the table is stored by date."""
+        schema = self.schema_of(table)
+        if table not in BY_DATE:
+            return self.spark.read.schema(schema).parquet(*locations)
+        dated = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
+        # Folders of one table are read as its partitions; adopted ones have no dates.
+        below: dict[str, list[str]] = {}
+        for location in locations:
+            below.setdefault(location.rpartition("/load=")[0], []).append(location)
+        parts = [
+            self.spark.read.schema(dated).option("basePath", base).parquet(*paths).select(*dated.names)
+            if base else with_event_date(self.spark.read.schema(schema).parquet(*paths))
+            for base, paths in below.items()
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
     def new_location(self, table: str) -> str:
         layer, name = table.split(".")
-        return f"{self.root}/{layer}/{name}/w-{uuid.uuid4().hex}"
+        return f"{self.root}/{layer}/{name}/load=w-{uuid.uuid4().hex}"
 
     def write(self, table: str, df: DataFrame) -> PendingWrite:
         """Write ``df`` to a new, unpublished folder of ``table``."""
         schema = self.schema_of(table)
         location, based_on = self.new_location(table), self.last_seq(table)
-        df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]) \
-            .write.mode("errorifexists").parquet(location)
+        typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if table in BY_DATE:
+            write_clustered(with_event_date(typed), location)
+        else:
+            typed.write.mode("errorifexists").parquet(location)
         return PendingWrite(table, location, based_on)
 
     def read_pending(self, write: PendingWrite) -> DataFrame:
         """Read back an unpublished write, for checks before publishing."""
-        return self.spark.read.schema(self.schema_of(write.table)).parquet(write.location)
+        return self._read(write.table, [write.location]).select(*self.schema_of(write.table).names)
 
     def compact(self, table: str, files: int | None = None, load_name: str = "compact") -> None:
-        """Rewrite an append table's published folders into one folder and switch to it.
+        """Rewrite the published folders of an append or keyed table into one and switch to it.
 
         Readers move from the many small folders of past loads to the new one
         in a single commit; the old folders are left in place, unread.

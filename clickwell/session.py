@@ -31,15 +31,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 # Settings for large runs, applied by the command line where the cluster has
 # not set them: adaptive execution re-plans joins from measured sizes, merges
-# small shuffle partitions, splits skewed ones; the CSV parser checks every
-# line's field count.
+# small shuffle partitions, splits skewed ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.csv.parser.columnPruning.enabled": "false",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

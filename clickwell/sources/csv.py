@@ -38,6 +38,8 @@ from clickwell.session import checkpoint_root
 
 READ_OPTIONS = {
     "header": "true",
+    # With pruning, a line that lacks fields or has too many would go unnoticed.
+    "columnPruning": "false",
     "mode": "FAILFAST",
     "quote": '"',
     "escape": '"',
@@ -63,16 +65,6 @@ def _paths(paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def strict_field_counts(spark: SparkSession) -> None:
-    """Make the CSV parser check the field count of every line.
-
-    With column pruning on, Spark only tokenizes the selected columns and a
-    line with a missing or extra field goes unnoticed even in FAILFAST mode.
-    This session setting applies to the jobs that run afterwards.
-    """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-
-
 def check_inputs_exist(spark: SparkSession, paths: Sequence[str]) -> None:
     """Fail before any write when an input path does not exist.
 
@@ -110,7 +102,6 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
     """
     paths = _paths(paths)
     check_inputs_exist(spark, paths)
-    strict_field_counts(spark)
     for p in paths:
         require_columns(header_of(spark, p), required, p)
     df = spark.read.options(**READ_OPTIONS).csv(paths)

@@ -45,7 +45,7 @@ def _merge_batch(wh: Warehouse, kind: str, load_name: str, checkpoint_dir: str):
         stream = wh.spark.read.schema("id string").json(f"{checkpoint_dir}/metadata").first()["id"]
         batches = [Batch(f"stream-{stream}-{epoch_id}", batch)]
         if kind == "users":
-            load_user_batches(wh, batches, load_name, ORDER)
+            load_user_batches(wh, batches, load_name, ORDER, fold=False)
         else:
             load_event_batches(wh, batches, load_name, ORDER)
     return merge
@@ -73,3 +73,5 @@ def ingest_exports(spark: SparkSession, source_dir: str, kind: str, wh: Warehous
         .start()
     )
     query.awaitTermination()
+    if kind == "users" and len(wh.locations("raw.users")) > 1:
+        wh.compact("raw.users")
