@@ -38,7 +38,7 @@ def events_in_window(events: DataFrame, start, end) -> DataFrame:
     cond = (F.col("event_ts") >= ntz_literal(start)) & (F.col("event_ts") < ntz_literal(end))
     if "event_date" in events.columns:
         first_day = _as_datetime(start).date()
-        last_day = _as_datetime(end).date()
+        last_day = (_as_datetime(end) - _dt.timedelta(microseconds=1)).date()
         cond = cond & F.col("event_date").between(F.lit(first_day), F.lit(last_day))
     return _in_time_order(events.where(cond))
 

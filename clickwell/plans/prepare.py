@@ -93,12 +93,16 @@ def prepare_exports(clicks: DataFrame, out_dir: str, start=1, run_name: str | No
     once both are complete they become the current exports, in place of the earlier ones
     (see :func:`current_exports`).  Nothing is deleted.
     """
-    spark, folder = clicks.sparkSession, f"{out_dir}/export-{uuid.uuid4().hex}"
+    return write_exports(derived_users(clicks).orderBy("user_id"), prepared_events(clicks, start), out_dir, run_name)
+
+
+def write_exports(users: DataFrame, events: DataFrame, out_dir: str, run_name: str | None = None) -> Exports:
+    """Write both exports and make them the current ones of ``out_dir``."""
+    spark, folder = users.sparkSession, f"{out_dir}/export-{uuid.uuid4().hex}"
     seen = {name: Observation() for name in ("users", "events")}
     count = F.count(F.lit(1)).alias("rows")
-    users = export_csv(derived_users(clicks).orderBy("user_id").observe(seen["users"], count), f"{folder}/users")
-    events = export_csv(prepared_events(clicks, start).observe(seen["events"], count), f"{folder}/events")
-    made = Exports(users, events, seen["users"].get["rows"], seen["events"].get["rows"])
+    paths = [export_csv(df.observe(seen[name], count), f"{folder}/{name}") for name, df in (("users", users), ("events", events))]
+    made = Exports(*paths, seen["users"].get["rows"], seen["events"].get["rows"])
     values = [*asdict(made).values(), run_name, datetime.now(timezone.utc)]
     row = spark.createDataFrame([tuple(values)], EXPORTS_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(f"{out_dir}/_exports")

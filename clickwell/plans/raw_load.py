@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.errors import ConstraintViolation
+from clickwell.functions.columns import DEFAULT_MISSING_TOKENS
 from clickwell.operators.constraints import enforce_primary_key
 from clickwell.operators.keyed import first_per_key, last_per_key, unseen
 from clickwell.plans.warehouse import Warehouse
@@ -222,16 +223,16 @@ def load_raw(wh: Warehouse, users: DataFrame, events: DataFrame, load_name: str,
 
 
 def load_raw_exports(wh: Warehouse, users_exports: Sequence[str], events_exports: Sequence[str],
-                     load_name: str, stop: Hook = _no_hook) -> LoadMetrics:
+                     load_name: str, stop: Hook = _no_hook, tokens=DEFAULT_MISSING_TOKENS) -> LoadMetrics:
     """Load headed CSV exports into RAW; each export path is one batch, in the order given.
 
     Both sets of exports must exist before anything is written.  If ids repeat inside
     an export, the last row of a user and the first row of an event win, by their
-    place in the export.
+    place in the export.  ``tokens`` are read as NULL; None keeps every text as it is.
     """
     spark = wh.spark
     check_inputs_exist(spark, [*users_exports, *events_exports])
-    user_batches = [Batch(str(i), read_users_export(spark, p, extra=POSITION), hold=True) for i, p in enumerate(users_exports, 1)]
-    event_batches = [Batch(str(i), read_events_export(spark, p, extra=POSITION), hold=True) for i, p in enumerate(events_exports, 1)]
+    user_batches = [Batch(str(i), read_users_export(spark, p, tokens, POSITION), hold=True) for i, p in enumerate(users_exports, 1)]
+    event_batches = [Batch(str(i), read_events_export(spark, p, tokens, POSITION), hold=True) for i, p in enumerate(events_exports, 1)]
     metrics = load_user_batches(wh, user_batches, load_name, POSITION, stop)
     return load_event_batches(wh, event_batches, load_name, POSITION, stop, metrics)

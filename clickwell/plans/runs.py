@@ -35,14 +35,14 @@ def _stage_and_merge(wh: Warehouse, source: str, load_ts, run_name: str, stop, c
 def run_from_clickstream(wh: Warehouse, clicks: DataFrame, exports_dir: str, source: str,
                          load_ts, run_name: str,
                          stop: Callable[[str], None] = lambda point: None,
-                         checks: bool = False) -> LoadMetrics:
+                         checks: bool = False, start=1) -> LoadMetrics:
     """Clickstream (with file positions) to facts and dimension, through every layer.
 
     Called again with the same ``exports_dir`` and ``run_name``, it goes on where a stopped
     run ended, from the exports that the run had made.
-    With ``checks`` the staging and mart reports are stored in the ``dq`` layer.
+    Events are numbered from ``start``.  With ``checks`` the staging and mart reports are stored in the ``dq`` layer.
     """
-    made = current_exports(wh.spark, exports_dir, run_name) or prepare_exports(clicks, exports_dir, run_name=run_name)
+    made = current_exports(wh.spark, exports_dir, run_name) or prepare_exports(clicks, exports_dir, start, run_name)
     metrics = load_raw_exports(wh, [made.users], [made.events], run_name, stop)
     _stage_and_merge(wh, source, load_ts, run_name, stop, checks)
     return metrics

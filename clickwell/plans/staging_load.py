@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.columns import ntz_literal
 from clickwell.operators.constraints import apply_defaults, enforce_not_null, enforce_primary_key
+from clickwell.operators.keyed import unseen
 from clickwell.operators.staging import stage_events, stage_users
 from clickwell.plans.warehouse import PendingWrite, Warehouse
 from clickwell.schemas import STG_EVENTS_REQUIRED, STG_USERS_REQUIRED
@@ -48,12 +49,32 @@ def load_staging(wh: Warehouse, source: str, load_ts, load_name: str,
     w_users = checked_write(wh, "stg.users", users, STG_USERS_REQUIRED, "user_id")
     w_events = checked_write(wh, "stg.events", events, STG_EVENTS_REQUIRED, "event_id")
     stop("staging:written")
+    wh.publish([w_users, w_events], load_name, "staging", replaces=True, watermark=raw_upto)
+
+
+def stage_added_events(wh: Warehouse, source: str, load_ts, load_name: str) -> None:
+    """Stage the RAW events added since the last staging load, and all users again.
+
+    Events staged before aren't touched.  The RAW folders published since then hold
+    the new events; if they can't be told (staging never loaded, RAW compacted), those are
+    the events whose id isn't staged.
+    """
+    wh.commits(refresh=True)
+    raw_upto, staged_upto = wh.last_seq("raw.events"), wh.watermark("stg.events")
+    folders = None if staged_upto is None else wh.appended_between("raw.events", staged_upto, raw_upto)
+    if folders is None:
+        added = unseen(wh.table("raw.events", refresh=False), wh.table("stg.events", refresh=False), "event_id")
+    else:
+        added = wh.read("raw.events", folders)
+    users = stage_users(wh.table("raw.users", refresh=False), source, load_ts)
+    w_users = checked_write(wh, "stg.users", users, STG_USERS_REQUIRED, "user_id")
+    w_events = checked_write(wh, "stg.events", stage_events(added, source, load_ts), STG_EVENTS_REQUIRED, "event_id")
     wh.publish([w_users, w_events], load_name, "staging", watermark=raw_upto)
 
 
-def write_staged_events_with_defaults(wh: Warehouse, events: DataFrame, load_name: str,
-                                      load_ts=None, source: str = DEFAULT_SOURCE) -> None:
-    """Write staged events that may omit ``source`` and ``load_ts``.
+def write_staged_with_defaults(wh: Warehouse, table: str, rows: DataFrame, load_name: str,
+                               load_ts=None, source: str = DEFAULT_SOURCE) -> None:
+    """Replace ``stg.users`` or ``stg.events`` by rows that may omit ``source`` and ``load_ts``.
 
     Omitted columns get the default label and one load time for the whole
     write (the session's current local time unless given); a column the
@@ -61,9 +82,9 @@ def write_staged_events_with_defaults(wh: Warehouse, events: DataFrame, load_nam
     """
     if load_ts is None:
         load_ts = current_local_time(wh)
-    filled = apply_defaults(events, {"source": F.lit(source), "load_ts": ntz_literal(load_ts)})
-    pending = checked_write(wh, "stg.events", filled, STG_EVENTS_REQUIRED, "event_id")
-    wh.publish([pending], load_name, "stg.events")
+    filled = apply_defaults(rows, {"source": F.lit(source), "load_ts": ntz_literal(load_ts)})
+    required, key = {"stg.users": (STG_USERS_REQUIRED, "user_id"), "stg.events": (STG_EVENTS_REQUIRED, "event_id")}[table]
+    wh.publish([checked_write(wh, table, filled, required, key)], load_name, table, replaces=True)
 
 
 def current_local_time(wh: Warehouse) -> _dt.datetime:

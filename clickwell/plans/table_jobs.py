@@ -13,6 +13,9 @@ table.  Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +34,7 @@ from clickwell.plans.checks import run_mart_checks, run_staging_checks
 from clickwell.plans.prepare import clicks_by_visitor_time, derived_users, prepare_exports, prepared_events
 from clickwell.plans.raw_load import batches_by_column, load_event_batches, load_raw_exports, load_user_batches
 from clickwell.plans.runs import run_from_clickstream, run_incremental
-from clickwell.plans.staging_load import checked_write, write_staged_events_with_defaults
+from clickwell.plans.staging_load import checked_write, write_staged_with_defaults
 from clickwell.plans.warehouse import Warehouse, rows_frame
 from clickwell.session import new_work_dir
 from clickwell.sources.csv import export_csv, read_events_export, read_users_export
@@ -155,6 +158,33 @@ def mart_checks(spark, tables_dir):
     return quality.in_report_order(wh.table("dq.dds_distribution"))
 
 
+def staging_checks_all_reports(spark, tables_dir):
+    """All stored staging reports in one row, to be read next to the type distribution."""
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "checks")
+    run_staging_checks(wh, "checks")
+    counts, nulls = wh.table("dq.stg_row_counts"), wh.table("dq.stg_null_counts")
+    return spark.range(1).select(
+        counts.where("table_name = 'stg.users'").select("cnt").scalar().alias("stg_users"),
+        counts.where("table_name = 'stg.events'").select("cnt").scalar().alias("stg_events"),
+        *[nulls.select(c).scalar().alias(c) for c in ("null_user_id", "null_event_type", "null_event_ts")],
+        wh.table("dq.stg_orphans").scalar().alias("orphan_events"),
+        wh.table("dq.stg_distribution").agg(F.count(F.lit(1))).scalar().alias("type_rows"),
+    )
+
+
+def mart_checks_all_reports(spark, tables_dir):
+    """All stored mart reports in one row, to be read next to the type distribution."""
+    wh = _marts_loaded(spark, tables_dir)
+    run_mart_checks(wh, "checks")
+    counts = wh.table("dq.dds_row_counts")
+    return spark.range(1).select(
+        *[counts.select(c).scalar().alias(c) for c in ("dds_users", "dds_events")],
+        wh.table("dq.dds_orphans").scalar().alias("orphan_events_dds"),
+        wh.table("dq.dds_distribution").agg(F.count(F.lit(1))).scalar().alias("type_rows"),
+    )
+
+
 def checks_on_empty_layers(spark, tables_dir):
     """Every staging and mart report over empty tables, combined in one row."""
     dim = table(spark, tables_dir, "dim_users").where(F.lit(False))
@@ -350,6 +380,20 @@ def stg_events_in_window(spark, tables_dir, start=WEEK_START, end=WEEK_END):
     return lookups.events_in_window(_staged(spark, tables_dir)[1], start, end)
 
 
+def fact_events_clustered_lookups(spark, tables_dir):
+    """The user, week and type lookups on facts stored by date; the week reads only its seven dates."""
+    wh = seeded_warehouse(spark, tables_dir, ("dds.fact_events",))
+    wh.compact("dds.fact_events")
+    facts = wh.table("dds.fact_events", with_date=True)
+    found = {
+        "user": lookups.events_for_user(facts, HEAVY_USER),
+        "week": lookups.events_in_window(facts, WEEK_START, WEEK_END),
+        "type": lookups.events_of_type(facts, LOOKUP_TYPE),
+    }
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("lookup"), *schemas.FACT_EVENTS.names) for name, df in found.items()])
+
+
 # -- jobs that write ---------------------------------------------------------------
 
 def cluster_fact_events(spark, tables_dir):
@@ -422,7 +466,23 @@ def apply_staging_defaults(spark, tables_dir):
     """Staged RAW events written without source and load time, filled by defaults."""
     wh = seeded_warehouse(spark, tables_dir, ("raw.events",))
     events = staged_events(wh.table("raw.events"))
-    write_staged_events_with_defaults(wh, events, "defaults")
+    write_staged_with_defaults(wh, "stg.events", events, "defaults")
+    return wh.table("stg.events")
+
+
+def apply_user_staging_defaults(spark, tables_dir):
+    """Staged RAW users written without source and load time, filled by defaults."""
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users",))
+    write_staged_with_defaults(wh, "stg.users", staging_rules.staged_users(wh.table("raw.users")), "defaults")
+    return wh.table("stg.users")
+
+
+def incremental_staging(spark, tables_dir):
+    """Staged events after the feeds reach RAW, with only the added events staged anew."""
+    wh = seeded_warehouse(spark, tables_dir, ("raw.users", "raw.events"))
+    staging_load.load_staging(wh, SOURCE, LOAD_TS, "stored")
+    raw_load.load_raw(wh, *_feeds(spark, tables_dir), "feeds")
+    staging_load.stage_added_events(wh, SOURCE, REPLAY_LOAD_TS, "added")
     return wh.table("stg.events")
 
 
@@ -468,6 +528,29 @@ def incremental_dimension_load(spark, tables_dir):
     return _incremental(spark, tables_dir).table("dds.dim_users")
 
 
+def nightly_loads(spark, tables_dir):
+    """Facts after one warehouse run per export, a day apart, by two writers in turn."""
+    wh = seeded_warehouse(spark, tables_dir)
+    writers = [wh, Warehouse(spark, wh.root)]
+    users, events = _feeds(spark, tables_dir)
+    exports = users.select("export_no").union(events.select("export_no")).distinct().orderBy("export_no").collect()
+    for night, (export,) in enumerate(exports):
+        offered = [df.where(F.col("export_no") == export) for df in (users, events)]
+        load_ts = datetime.fromisoformat(LOAD_TS) + timedelta(days=night)
+        run_incremental(writers[night % 2], *offered, SOURCE, load_ts, f"export-{export}")
+    return wh.table("dds.fact_events")
+
+
+def add_clickstream_to_warehouse(spark, tables_dir):
+    """Facts after a new clickstream, numbered above every stored event, went through all layers."""
+    wh = seeded_warehouse(spark, tables_dir)
+    stored = wh.table("raw.events").select("event_id").union(wh.table("dds.fact_events").select("event_id"))
+    start = (stored.agg(F.max("event_id")).first()[0] or 0) + 1
+    run_from_clickstream(wh, clicks(spark, tables_dir), new_work_dir(spark, "exports"), SOURCE, LOAD_TS,
+                         "new-clickstream", start=start)
+    return wh.table("dds.fact_events")
+
+
 def rerun_full_load(spark, tables_dir):
     """Facts after running the incremental load twice with the same feeds."""
     wh = _incremental(spark, tables_dir)

@@ -7,9 +7,9 @@ job reads destroys it.  So no table is ever rewritten in place:
 * a write becomes visible only when a row naming its folder is appended to
   the commit log, a Parquet folder where each publication adds exactly one
   file (a single rename, so readers see all of it or none of it);
-* a snapshot table (staging, dimension) is its latest published
-  folder; an append table (RAW events, facts) is the union of its folders
-  since its last compaction (``compact`` rewrites them into one);
+* a snapshot table (staged users, dimension) is its latest published
+  folder; an append table (RAW and staged events, facts) is the union of its
+  folders since the last publication that replaced them (``compact`` rewrites them into one);
 * a keyed table (RAW users) is its last compaction with the changed rows published
   since, where the latest row of a key counts, so that a batch writes only its own rows;
 * staged events and facts are stored by event date, for lookups.
@@ -53,7 +53,7 @@ TABLES = {
     "raw.users": (schemas.RAW_USERS, KEYED),
     "raw.events": (schemas.RAW_EVENTS, APPEND),
     "stg.users": (schemas.STG_USERS, SNAPSHOT),
-    "stg.events": (schemas.STG_EVENTS, SNAPSHOT),
+    "stg.events": (schemas.STG_EVENTS, APPEND),
     "dds.dim_users": (schemas.DIM_USERS, SNAPSHOT),
     "dds.fact_events": (schemas.FACT_EVENTS, APPEND),
     **{name: (schema, SNAPSHOT) for name, schema in schemas.REPORTS.items()},
@@ -212,23 +212,23 @@ class Warehouse:
         locations = self.locations(table)
         if TABLES[table][1] == KEYED and len(locations) > 1:
             return self._latest_rows(table, locations)
-        df = self._read(table, locations) if locations else self._rows_frame([], schema)
-        if with_date and not locations:
-            df = with_event_date(df)
-        return df.select(*schema.names, *(["event_date"] if with_date else []))
+        return self.read(table, locations).select(*schema.names, *(["event_date"] if with_date else []))
 
     def _latest_rows(self, table: str, locations: list[str]) -> DataFrame:
         """The first folder's rows with those of the later ones over them."""
         key = self.schema_of(table).names[0]
-        stored, *changes = [self._read(table, [x]).withColumn("_nth", F.lit(i)) for i, x in enumerate(locations)]
+        stored, *changes = [self.read(table, [x]).withColumn("_nth", F.lit(i)) for i, x in enumerate(locations)]
         changed = reduce(DataFrame.unionByName, changes)
         if len(changes) > 1:
             changed = last_per_key(changed, key, ["_nth"])
         return upsert(stored, changed, key).drop("_nth")
 
-    def _read(self, table: str, locations: list[str]) -> DataFrame:
-        """Rows of ``locations``, with ``event_date`` if the table is stored by date."""
+    def read(self, table: str, locations: list[str]) -> DataFrame:
+        """Rows of some of the table's folders, with ``event_date`` if it is stored by date."""
         schema = self.schema_of(table)
+        if not locations:
+            empty = self._rows_frame([], schema)
+            return with_event_date(empty) if table in BY_DATE else empty
         if table not in BY_DATE:
             return self.spark.read.schema(schema).parquet(*locations)
         dated = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
@@ -260,14 +260,15 @@ class Warehouse:
 
     def read_pending(self, write: PendingWrite) -> DataFrame:
         """Read back an unpublished write, for checks before publishing."""
-        return self._read(write.table, [write.location]).select(*self.schema_of(write.table).names)
+        return self.read(write.table, [write.location]).select(*self.schema_of(write.table).names)
 
     def compact(self, table: str, files: int | None = None, load_name: str = "compact") -> None:
         """Rewrite the published folders of an append or keyed table into one and switch to it.
 
         Readers move from the many small folders of past loads to the new one
         in a single commit; the old folders are left in place, unread.
-        ``files`` sets the number of output files (default: as Spark plans it).
+        ``files`` sets the number of output files (default: as Spark plans it), except
+        for tables stored by date.
         """
         content = self.table(table)
         watermark = self.watermark(table)

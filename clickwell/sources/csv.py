@@ -92,19 +92,20 @@ def missing_columns_per_file(spark: SparkSession, files: Sequence[str],
 
 
 def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
-                     with_position: bool = False, fixed: bool = True) -> DataFrame:
+                     with_position: bool = False, fixed: bool = True, multiline: bool = False) -> DataFrame:
     """Every field as text, bound by header name, with the required columns checked.
 
     With ``with_position`` each row carries (file, split start, sequence in
     split); the sequence comes from the scan task, so the frame is
     checkpointed to keep positions fixed for later passes.  Without ``fixed`` it
-    isn't: that is enough to order the rows within a single pass.
+    isn't: that is enough to order the rows within a single pass.  With ``multiline``
+    quoted text may hold line breaks; each file is then read by one task.
     """
     paths = _paths(paths)
     check_inputs_exist(spark, paths)
     for p in paths:
         require_columns(header_of(spark, p), required, p)
-    df = spark.read.options(**READ_OPTIONS).csv(paths)
+    df = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(paths)
     if not with_position:
         return df
     positioned = df.select(
@@ -120,13 +121,18 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
 
 
 def _text(c: str, tokens) -> Column:
-    return missing_to_null(F.col(f"`{c}`"), tokens)
+    field = F.col(f"`{c}`")
+    return field if tokens is None else missing_to_null(field, tokens)
 
 
 def read_clickstream_csv(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
-                         with_position: bool = True) -> DataFrame:
-    """The clickstream from headed CSV files, typed strictly, in file order."""
-    df = read_text_fields(spark, paths, CLICKSTREAM_REQUIRED, with_position)
+                         with_position: bool = True, multiline: bool = False) -> DataFrame:
+    """The clickstream from headed CSV files, typed strictly, in file order.
+
+    ``tokens`` are read as NULL, as is an empty field; None keeps every text as it is.
+    ``multiline`` allows line breaks in quoted text, at the price of one task per file.
+    """
+    df = read_text_fields(spark, paths, CLICKSTREAM_REQUIRED, with_position, multiline=multiline)
     cols = [
         strict_long(_text("timestamp", tokens), "timestamp").alias("timestamp"),
         strict_long(_text("visitorid", tokens), "visitorid").alias("visitorid"),
@@ -162,7 +168,12 @@ def read_users_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
 
     A missing user_id fails the job.  ``extra`` names more text columns to keep.
     """
-    df = read_text_fields(spark, paths, USER_EXPORT_COLUMNS, with_position=set(POSITION) <= set(extra), fixed=False)
+    positioned = set(POSITION) <= set(extra)
+    return users_from_text(read_text_fields(spark, paths, USER_EXPORT_COLUMNS, positioned, fixed=False, multiline=True), tokens, extra)
+
+
+def users_from_text(df: DataFrame, tokens=DEFAULT_MISSING_TOKENS, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed users from the text fields of an export."""
     return df.select(
         _required_id(_text("user_id", tokens), "user_id").alias("user_id"),
         _text("email", tokens).alias("email"),
@@ -176,7 +187,12 @@ def read_users_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
 def read_events_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
                        extra: Sequence[str] = ()) -> DataFrame:
     """Events as the RAW loader reads them; a missing event_id or user_id fails the job."""
-    df = read_text_fields(spark, paths, EVENT_EXPORT_COLUMNS, with_position=set(POSITION) <= set(extra), fixed=False)
+    positioned = set(POSITION) <= set(extra)
+    return events_from_text(read_text_fields(spark, paths, EVENT_EXPORT_COLUMNS, positioned, fixed=False, multiline=True), tokens, extra)
+
+
+def events_from_text(df: DataFrame, tokens=DEFAULT_MISSING_TOKENS, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed events from the text fields of an export."""
     return df.select(
         _required_id(_text("event_id", tokens), "event_id").alias("event_id"),
         _required_id(_text("user_id", tokens), "user_id").alias("user_id"),

@@ -12,7 +12,7 @@ from clickwell.operators.constraints import enforce_primary_key
 from clickwell.plans import drills
 from clickwell.plans.mart_load import load_marts
 from clickwell.plans.raw_load import Batch, batches_by_column, load_event_batches, load_raw, load_user_batches
-from clickwell.plans.staging_load import checked_write, load_staging, write_staged_events_with_defaults
+from clickwell.plans.staging_load import checked_write, load_staging, write_staged_with_defaults
 from clickwell.plans.warehouse import Warehouse
 from clickwell.streaming.ingest import ingest_exports
 
@@ -134,13 +134,13 @@ def test_refused_write_leaves_target_unchanged(spark, wh):
     with pytest.raises(ConstraintViolation):
         checked_write(wh, "stg.events", bad, ["event_id", "load_ts"], "event_id")
     with pytest.raises(ConstraintViolation):
-        write_staged_events_with_defaults(wh, bad, "explicit-null")
+        write_staged_with_defaults(wh, "stg.events", bad, "explicit-null")
     assert rows(wh.table("stg.events")) == before
 
 
 def test_defaults_fill_omitted_lineage_once(spark, wh):
     events = wh.table("raw.events").where("user_id IS NOT NULL AND event_ts IS NOT NULL AND event_type IS NOT NULL")
-    write_staged_events_with_defaults(wh, events, "defaults")
+    write_staged_with_defaults(wh, "stg.events", events, "defaults")
     staged = wh.table("stg.events").collect()
     assert {r["source"] for r in staged} == {"kaggle_retailrocket"}
     assert len({r["load_ts"] for r in staged}) == 1
