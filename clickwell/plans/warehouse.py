@@ -12,7 +12,7 @@ job reads destroys it.  So no table is ever rewritten in place:
   folders since the last publication that replaced them (``compact`` rewrites them into one);
 * a keyed table (RAW users) is its last compaction with the changed rows published
   since, where the latest row of a key counts, so that a batch writes only its own rows;
-* staged events and facts are stored by event date, for lookups.
+* facts are stored by event date, for lookups; staging, rewritten by each load, isn't.
 
 Several tables published in one log file change together, which gives the
 mart load its all-or-nothing publication.  A stopped or failed load leaves
@@ -60,7 +60,7 @@ TABLES = {
 }
 
 #: Stored by event date, sorted by user and time.
-BY_DATE = {"stg.events", "dds.fact_events"}
+BY_DATE = {"dds.fact_events"}
 
 COMMIT_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
