@@ -4,8 +4,8 @@ A global ``row_number()`` without a partition key would pull every row into
 one task.  Instead each row carries its position as (group, sequence) where
 groups are files, file splits or range partitions.  One small aggregate gives
 each group's size and first sequence number; a running sum over those few
-rows gives each group's offset, which is joined back (broadcast when the
-number of groups is known to be small).  The id is then
+rows gives each group's offset, which is joined back (broadcast when there
+are few enough groups).  The id is then
 ``start + offset(group) + (sequence - first sequence in group)``.
 """
 
@@ -48,12 +48,16 @@ def number_rows(df: DataFrame, id_col: str = "event_id", start=1,
 
     ``df`` must be stable: computing it twice must give the same positions
     (true for Parquet row indexes and for checkpointed frames).  ``max_groups``
-    is an upper bound on the number of groups; when it is known and small the
-    offsets are broadcast.
+    is an upper bound on the number of groups.  Without one, the offsets are
+    computed first and counted.  They are broadcast when there are few enough.
     """
     group_cols = list(group_cols)
     offsets = _offsets(df, group_cols, seq_col).select(*group_cols, "_offset", "_first")
-    if max_groups is not None and max_groups <= BROADCAST_GROUP_LIMIT:
+    if max_groups is None:
+        checkpoint_root(df.sparkSession)
+        offsets = offsets.checkpoint(eager=True)
+        max_groups = offsets.count()
+    if max_groups <= BROADCAST_GROUP_LIMIT:
         offsets = F.broadcast(offsets)
     numbered = df.join(offsets, group_cols)
     new_id = _start(start) + F.col("_offset") + (F.col(seq_col) - F.col("_first"))

@@ -36,6 +36,9 @@ from clickwell.operators.numbering import SRC_FILE, SRC_SEQ, SRC_SPLIT
 from clickwell.schemas import CLICKSTREAM_REQUIRED
 from clickwell.session import checkpoint_root
 
+#: Orders the rows of an export when named as extra columns.
+POSITION = (SRC_FILE, SRC_SPLIT, SRC_SEQ)
+
 READ_OPTIONS = {
     "header": "true",
     # With pruning, a line that lacks fields or has too many would go unnoticed.
@@ -96,7 +99,7 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
     """Every field as text, bound by header name, with the required columns checked.
 
     With ``with_position`` each row carries (file, split start, sequence in
-    split); the sequence comes from the scan task, so the frame is
+    split); the sequence comes from the scan task, so the required columns are
     checkpointed to keep positions fixed for later passes.  Without ``fixed`` it
     isn't: that is enough to order the rows within a single pass.  With ``multiline``
     quoted text may hold line breaks; each file is then read by one task.
@@ -117,7 +120,7 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
     if not fixed:
         return positioned
     checkpoint_root(spark)
-    return positioned.checkpoint(eager=True)
+    return positioned.select(*required, *POSITION).checkpoint(eager=True)
 
 
 def _text(c: str, tokens) -> Column:
@@ -156,8 +159,6 @@ def _required_id(c: Column, what: str) -> Column:
     return F.when(parsed.isNull(), F.raise_error(F.lit(f"missing {what}"))).otherwise(parsed)
 
 
-#: Orders the rows of an export when named as extra columns.
-POSITION = (SRC_FILE, SRC_SPLIT, SRC_SEQ)
 USER_EXPORT_COLUMNS = ("user_id", "email", "country", "created_at", "updated_at")
 EVENT_EXPORT_COLUMNS = ("event_id", "user_id", "event_type", "event_ts")
 

@@ -82,6 +82,18 @@ def test_csv_file_order_across_splits(spark, scratch, max_bytes):
     assert list(got["visitorid"]) == list(expected["visitorid"])
 
 
+def test_csv_offsets_are_broadcast_without_automatic_broadcasts(spark, scratch, capsys):
+    _write_csv_files(scratch)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        number_in_file_order(read_clickstream_csv(spark, scratch)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_start_above_stored_max(spark, scratch):
     expected = _write_parquet_files(scratch)
     got = prepared_events(read_clickstream_parquet(spark, scratch), F.lit(1000) + 1).agg(
