@@ -26,7 +26,7 @@ WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 #: Hash functions at most; more rows to a band mean fewer false candidates.
-HASHES = 210
+HASHES = 100
 #: A block's documents and n-grams, on average.
 BLOCK_DOCUMENTS, BLOCK_GRAMS = 1_000, 2_000_000
 #: Cells of a block's incidence matrix held at once.
