@@ -1,77 +1,70 @@
 """Document fingerprints from closed syncmers, with DataFrame functions alone.
 
-A text is read as a row of units, words or, for short texts, characters too.  A run
-of units is an anchor when the smallest hash of the pairs inside it stands at its
-start or its end.  That depends on the run alone, not on what surrounds it, so texts
-that share a passage share its anchors wherever it stands.  A fingerprint holds the
-smallest anchors by hash, a fair sample of all of them.
+A run of characters is an anchor when the smallest hash of the pairs inside it stands
+at its start or its end.  That depends on the run alone, not on what surrounds it, so
+texts that share a passage share its anchors wherever it stands.  A fingerprint holds
+every anchor of a text with its place, whatever the text's length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.llm.columns import let, long_array
 
-#: Words in an anchor.
-WORDS = 6
-#: Texts of up to so many characters also have anchors of so many characters.
-SHORT_TEXTS = ((600, 10), (40, 4))
-#: Anchors in a fingerprint.
-SIZE = 128
+#: Characters in an anchor.
+LENGTH = 10
 #: Documents between two boundaries of the id order, and boundaries at most.
 ROWS_PER_RANGE = 500
 RANGES = 65_536
 
 
-def _anchors(units: Column, length: int) -> Column:
-    """Hashes of the closed syncmers of ``length`` units, whose inner substrings are pairs."""
-    last = length - 2  # the pairs of a run start at 0..last
+def _anchors(text: Column) -> Column:
+    """The closed syncmers of ``LENGTH`` characters, whose inner substrings are pairs, as structs of place and hash."""
+    last = LENGTH - 2  # the pairs of a run start at 0..last
 
     def choose(pairs: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             final = F.get(pairs, i + last)
-            inside = F.least(F.get(pairs, i + 1), *(F.get(pairs, i + j) for j in range(min(2, last - 1), last)))
+            # Most runs fail one of the first comparisons, and the others are skipped.
+            starts = reduce(and_, [first <= F.get(pairs, i + j) for j in range(1, last)])
+            ends = reduce(and_, [final <= F.get(pairs, i + j) for j in range(last - 1, 0, -1)])
             covering = [first, *(F.get(pairs, i + j) for j in range(2, last, 2)), final]
-            return F.when(final.isNotNull() & (F.least(first, final) <= inside), F.hash(*covering))
+            return F.when(starts & final.isNotNull() | ends, F.struct(i.alias("place"), F.hash(*covering).alias("mark")))
 
         return F.array_compact(F.transform(pairs, anchor))
 
-    def pair_up(hashes: Column) -> Column:
-        pairs = F.transform(hashes, lambda x, i: F.hash(x, F.get(hashes, i + 1)))
+    def pair_up(characters: Column) -> Column:
+        pairs = F.transform(characters, lambda x, i: F.hash(x, F.get(characters, i + 1)))
         return let(F.slice(pairs, F.lit(1), F.greatest(F.size(pairs) - 1, F.lit(0))), choose)
 
-    return let(F.transform(units, lambda unit: F.hash(unit)), pair_up)
+    return let(F.split(text, ""), pair_up)
 
 
 def fingerprint(text: Column) -> Column:
-    """Up to ``SIZE`` anchors in ascending order; empty for an empty or NULL text.
+    """All anchors in text order: their ``places``, counted in characters from 0, and their hashes, ``marks``.
 
-    A text too short for an anchor is one itself.
+    Both are empty for an empty or NULL text.  A text too short for an anchor is one itself.
     """
 
     def of(value: Column) -> Column:
-        none = F.array().cast("array<int>")
-        kinds = [_anchors(F.split(value, " "), WORDS)]
-        kinds += [F.when(F.char_length(value) <= size, _anchors(F.split(value, ""), n)).otherwise(none) for size, n in SHORT_TEXTS]
-        found = let(F.concat(*kinds), lambda a: F.when(F.size(a) > 0, a).otherwise(F.array(F.hash(value))))
-        sample = F.slice(F.array_sort(F.array_distinct(found)), 1, SIZE)
-        return F.when(value != "", sample).otherwise(F.array().cast("array<int>"))
+        whole = F.array(F.struct(F.lit(0).alias("place"), F.hash(value).alias("mark")))
+        found = let(_anchors(value), lambda a: F.when((F.size(a) > 0) | (value == ""), a).otherwise(whole))
+        return let(found, lambda a: F.struct(a["place"].alias("places"), a["mark"].alias("marks")))
 
     return let(F.coalesce(text, F.lit("")), of)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of anchors that two texts have in common, 0 to 1; two empty texts are alike."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SIZE)
-    both = F.array_intersect(a, b)
-
-    def share(all_: Column) -> Column:
-        common = F.size(F.array_intersect(all_, both))
-        return F.when(F.size(all_) == 0, F.lit(1.0)).otherwise(2 * common / (F.size(all_) + common))
-
-    return let(union, share)
+    """The share of different anchors that two fingerprints have in common, 0 to 1; two empty texts are alike."""
+    a, b = a["marks"], b["marks"]
+    common = F.size(F.array_intersect(a, b))
+    both = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
+    return F.when(both == 0, F.lit(1.0)).otherwise(2 * common / both)
 
 
 def _range_starts(ids: DataFrame) -> list[int]:
@@ -110,9 +103,11 @@ def with_next_text(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     places = F.when(first, F.array(F.struct(own.alias("part"), F.lit(False).alias("guest")), F.struct(before.alias("part"), F.lit(True).alias("guest")))).otherwise(
         F.array(F.struct(own.alias("part"), F.lit(False).alias("guest")))
     )
-    placed = rows.withColumn("marks", fingerprint(F.col("text"))).withColumn("place", F.explode(places)).select("id", "text", "marks", "place.*")
+    placed = rows.withColumn("place", F.explode(places)).select("id", "text", "place.*")
     order = Window.partitionBy("part").orderBy("guest", "id", "text")
+    # Fingerprints are larger than texts, so they are made where the rows already lie in order.
+    sorted_ = placed.repartition("part").sortWithinPartitions("part", "guest", "id", "text")
     return (
-        placed.withColumns({"next_text": F.lead("text").over(order), "next_marks": F.lead("marks").over(order)})
+        sorted_.withColumn("marks", fingerprint(F.col("text"))).withColumns({"next_text": F.lead("text").over(order), "next_marks": F.lead("marks").over(order)})
         .where("NOT guest").drop("part", "guest")
     )

@@ -112,13 +112,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarter = F.floor(length / 4).cast("int")
     edited = docs.withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), length - quarter), F.substring(F.col("next_text"), F.lit(1), quarter)))
     marked = edited.withColumn("edited_marks", fingerprint(F.col("edited")))
-    as_text = lambda marks: F.array_join(F.col(marks).cast("array<string>"), " ")
     return marked.select(
         F.col("id").alias("doc_id"),
         length.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        as_text("marks").alias("fingerprint"),
-        as_text("edited_marks").alias("edited_fingerprint"),
+        F.col("marks").alias("fingerprint"),
+        F.col("edited_marks").alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )

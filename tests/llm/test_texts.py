@@ -20,6 +20,24 @@ def test_fingerprints_follow_shared_text(spark):
     assert near[4:8] == [1, 0, 1, 1] and near[8] > 0.7
 
 
+def test_likeness_is_steady_over_lengths(spark):
+    draw = random.Random(5)
+    text = " ".join("".join(draw.choices("abcdefghijklmnop", k=draw.randrange(2, 9))) for _ in range(200))
+    rows = [(text[: size + 2], text[: size - 2]) for size in (38, 40, 42, 590, 600, 610)]
+    near = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    assert min(near[:3]) > 0.7 and min(near[3:]) > 0.95
+
+
+def test_long_texts_keep_every_anchor(spark):
+    draw = random.Random(6)
+    a, b, passage = ([f"{kind}{draw.randrange(10**6)}" for _ in range(size)] for kind, size in (("a", 20_000), ("b", 20_000), ("c", 60)))
+    texts = [" ".join(a[:9000] + passage + a[9000:]), " ".join(b[:200] + passage + b[200:])]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprint(F.col("text"))).collect()]
+    places = [dict(zip(f.marks, f.places)) for f in found]
+    shift = texts[0].index(passage[0]) - texts[1].index(passage[0])
+    assert sum(places[0][m] - places[1][m] == shift for m in places[0].keys() & places[1].keys()) > 50
+
+
 def test_next_text_across_ranges(spark, monkeypatch, odd_docs, no_docs):
     monkeypatch.setattr("clickwell.llm.fingerprints.ROWS_PER_RANGE", 7)
     draw = random.Random(8)
