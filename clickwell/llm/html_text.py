@@ -9,8 +9,10 @@ small labelled table below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -81,7 +83,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math meter nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-ASIDE = frozenset("nav footer aside form dialog menu".split())
+ASIDE = frozenset("nav footer aside dialog menu".split())
 #: Words in class, id and role attributes that mark boilerplate.
 ASIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary
@@ -89,6 +91,13 @@ ASIDE_WORDS = frozenset(
     pagination popup promo promoted promotion related reply replies respond search share sharing sidebar sidenav signup social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those of them that never name a wrapper of the main text.
+NEVER_MAIN = frozenset(
+    """ad ads advert adverts advertisement advertising comment comments commentlist consent cookie cookies disqus gdpr modal
+    newsletter notice overlay popup promo promoted promotion related replies respond sponsor sponsored""".split()
+)
+#: The mark of boilerplate that holds no main text; marks of wrappers that may hold it are above.
+FIXED = 0
 #: Comments, declarations, elements whose content is no markup, and tags; attribute values may hold ">".
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template|svg)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
@@ -100,22 +109,61 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|dis
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+def _marked(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is marked as boilerplate, and whether that holds for all in it."""
     if name in ASIDE or name == "header" and not in_article or attributes and HIDDEN.search(attributes):
-        return True
-    if name in ("body", "html", "article", "main") or "=" not in attributes:
-        return False
-    values = (next(filter(None, m), "") for m in NAMED.findall(attributes))
-    return any(part.lower() in ASIDE_WORDS for value in values for part in NAME_PARTS.findall(value))
+        return True, True
+    if name in ("body", "html", "article", "main"):
+        return False, False
+    values = (next(filter(None, m), "") for m in NAMED.findall(attributes)) if "=" in attributes else ()
+    words = {part.lower() for value in values for part in NAME_PARTS.findall(value)} & ASIDE_WORDS
+    return bool(words) or name == "form", bool(words & NEVER_MAIN)
+
+
+def _wrappers(blocks: list[tuple], around: list[tuple[int, ...]]) -> set[int]:
+    """The marked elements that hold the main text, so that their marks don't count.
+
+    They are looked for only where no article is free of marks: those around the longest
+    article, if it is longer than all unmarked text, or else those with most of the text.
+    """
+    if not any(marks for *_, marks in blocks) or any(article and not marks for *_, article, marks in blocks):
+        return set()
+    articles, held, free, total = Counter(), Counter(), 0, 0
+    for _, words, _, article, marks in blocks:
+        if FIXED in marks:
+            continue
+        total += words
+        free += 0 if marks else words
+        held.update(dict.fromkeys(marks, words))
+        if article and marks == around[article]:
+            articles[article] += words
+    longest = max(articles, key=articles.get, default=None)
+    if longest and articles[longest] > free:
+        return set(around[longest])
+    return {mark for mark, words in held.items() if 2 * words > total}
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     """Text, words, link density, in an article, in boilerplate; for each block in page order."""
     blocks, parts = [], []
-    stack: list[tuple[str, bool, bool, bool]] = []  # name, article, aside, silent
-    article = aside = silent = False
+    stack: list[tuple[str, int, tuple[int, ...], bool]] = []  # name, number of the article, marks of boilerplate, silent
+    around: list[tuple[int, ...]] = [()]  # the marks outside each article
+    numbers = count(FIXED + 1)
+    article, aside, silent = outside = 0, (), False
     links = linked = 0
 
+    def state(stack: list, name: str, attributes: str) -> tuple[int, tuple[int, ...], bool]:
+        article, aside, silent = stack[-1][1:] if stack else outside
+        marked, fixed = _marked(name, attributes, article > 0)
+        if name == "main" and FIXED not in aside:
+            aside = ()
+        if marked:
+            aside += (FIXED if fixed else next(numbers),)
+        if name in ("article", "main") and not article:
+            article = len(around)
+            around.append(aside)
+        return article, aside, silent or name in SILENT
+
     def close_block() -> None:
         nonlocal linked
         if parts:
@@ -154,23 +202,19 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             if depth is not None:
                 del stack[depth:]
         elif name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
-            stack[-1] = (name, *_state(stack[:-1], name, tag[4]))
+            stack[-1] = (name, *state(stack[:-1], name, tag[4]))
         else:
-            stack.append((name, *_state(stack, name, tag[4])))
+            stack.append((name, *state(stack, name, tag[4])))
         was = (article, aside, silent)
-        article, aside, silent = stack[-1][1:] if stack else (False, False, False)
+        article, aside, silent = stack[-1][1:] if stack else outside
         if name in INLINE and was != (article, aside, silent):
             article, aside, silent, now = *was, (article, aside, silent)
             close_block()
             article, aside, silent = now
     add(html[end:])
     close_block()
-    return blocks
-
-
-def _state(stack: list[tuple[str, bool, bool, bool]], name: str, attributes: str) -> tuple[bool, bool, bool]:
-    article, aside, silent = stack[-1][1:] if stack else (False, False, False)
-    return article or name in ("article", "main"), aside or _is_aside(name, attributes, article), silent or name in SILENT
+    wrappers = _wrappers(blocks, around)
+    return [(*block, article > 0, not wrappers.issuperset(aside)) for *block, article, aside in blocks]
 
 
 def grow_tree(rows: list[tuple[tuple, bool]]):

@@ -69,6 +69,16 @@ def test_page_without_article_marks():
     assert main_text(page) == "\n".join([long.strip(), (long * 2).strip(), long.strip()])
 
 
+def test_wrappers_named_like_boilerplate():
+    text = "Here is the only paragraph of an article that has some words in it."
+    side = "<div class='sidebar'><p>" + "Other things that one could read here as well. " * 5 + "</p></div>"
+    comments = "<div class='comments'><article><p>" + "I think that this is not so at all. " * 20 + "</p></article></div>"
+    for start, end in (("<div class='content-sidebar-wrap'><main>", "</main>"), ("<div class='page has-sidebar'><article>", "</article>"), ("<form id=f><article>", "</article>")):
+        assert main_text(f"<body>{start}<p>{text}</p>{end}{side}{comments}") == text
+    assert main_text(f"<body><form id=f><div class='page has-sidebar'><p>{text * 9}</p>{side}</div></form>{comments}") == text * 9
+    assert main_text(f"<body><div><p>{text * 2}</p></div>{comments}") == text * 2
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p", "<article>x", "<article>" + "<div>" * 3000 + "deep", "<script>never closed", "<article><p>" + "a b " * 200_000]
     rows = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(extract_text(F.col("html"))).collect()]
