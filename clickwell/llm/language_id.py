@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -24,9 +25,8 @@ from clickwell.llm.worker import held
 
 #: The longest context, in bytes.
 ORDER = 4
-#: About how many labelled documents per language the statistics are learned from, and how many distinct words of these.
+#: About how many labelled documents per language the statistics are learned from.
 DOCUMENTS_PER_LANGUAGE = 1_000
-LEARNED_WORDS = 200_000
 #: Words whose costs a worker keeps; beyond that it starts afresh.
 REMEMBERED_WORDS = 500_000
 #: Texts whose new words are looked up together.
@@ -85,18 +85,39 @@ class LanguageModel:
         return np.add.reduceat(total, starts, axis=0)
 
 
+def _context_counts(words: list[str], languages: list[str], counts: list[int]) -> pa.Table:
+    """How often each language has each context with its next byte, by context length."""
+    names, number = np.unique(np.array(languages, dtype=object), return_inverse=True)
+    word, grams, _ = _grams([w.encode() for w in words], ORDER)
+    language, weight, parts = number[word], np.array(counts, dtype=np.int64)[word], []
+    for length, gram in enumerate(grams):
+        use = gram >= 0
+        order = np.lexsort((gram[use], language[use]))
+        who, what, times = language[use][order], gram[use][order], weight[use][order]
+        if len(what):
+            first = np.flatnonzero(np.append(True, (who[1:] != who[:-1]) | (what[1:] != what[:-1])))
+            parts.append((who[first], np.full(len(first), length), what[first], np.add.reduceat(times, first)))
+    who, length, what, times = map(np.concatenate, zip(*parts))
+    return pa.table({"language": pa.array(names[who], pa.string()), "length": pa.array(length, pa.int32()), "gram": what, "count": times})
+
+
 def fit_model(words: list[str], languages: list[str], counts: list[int]) -> LanguageModel:
     """Freeze the statistics of words counted by language; the three lists run in parallel."""
-    model = LanguageModel(sorted(set(languages)))
-    if not words:
+    return _freeze(_context_counts(words, languages, counts)) if words else LanguageModel([])
+
+
+def _freeze(counted: pa.Table) -> LanguageModel:
+    coded = counted.column("language").combine_chunks().dictionary_encode()
+    names = coded.dictionary.to_pylist()
+    model = LanguageModel(sorted(names))
+    if not names:
         return model
     number = {name: i for i, name in enumerate(model.languages)}
-    word, grams, _ = _grams([w.encode() for w in words], ORDER)
-    language = np.array([number[x] for x in languages])[word]
-    weight = np.array(counts, dtype=np.float64)[word]
-    for gram in grams:
-        use = gram >= 0
-        keys, at = np.unique(gram[use], return_inverse=True)
+    language = np.array([number[x] for x in names])[coded.indices.to_numpy()]
+    lengths, grams, weight = (counted.column(c).to_numpy() for c in ("length", "gram", "count"))
+    for length in range(ORDER + 1):
+        use = lengths == length
+        keys, at = np.unique(grams[use], return_inverse=True)
         seen = np.zeros((len(keys), len(number)))
         np.add.at(seen, (at, language[use]), weight[use])
         contexts, of = np.unique(keys >> 8, return_inverse=True)
@@ -114,20 +135,32 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """A model of every language in ``docs``, from a sample that is bounded for each.
 
     Rows without text or language teach nothing.  The sample goes by the hash of the
-    ids, more sparsely the more rows a language has; of the sample's words, the most frequent ``LEARNED_WORDS`` come to the driver.
+    ids, more sparsely the more rows a language has.  Byte contexts are counted over all of it,
+    and only their counts come to the driver.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from _context_counts(*(batch.column(i).to_pylist() for i in range(3))).to_batches()
+
+    sample = _sample(docs, id_column, text_column, language_column)
+    words = (
+        sample.select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+        .where("word <> ''").groupBy("language", "word").count().select("word", "language", "count")
+    )
+    contexts = words.mapInArrow(count, "language string, length int, gram long, count long")
+    return _freeze(contexts.groupBy("language", "length", "gram").agg(F.sum("count").alias("count")).toArrow())
+
+
+def _sample(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
+    """``language`` and ``text`` of about ``DOCUMENTS_PER_LANGUAGE`` documents of each language."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
     named = texts.where("language IS NOT NULL AND id IS NOT NULL")
     rows = named.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
     rows = docs.sparkSession.createDataFrame(rows.toArrow())  # one row per language
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    counted = (
-        named.join(F.broadcast(rows), "language").where(draw * F.col("rows") < DOCUMENTS_PER_LANGUAGE)
-        .select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-        .where("word <> ''").groupBy("language", "word").count()
-        .orderBy(F.desc("count"), "language", "word").limit(LEARNED_WORDS).toArrow()
-    )
-    return fit_model(*(counted.column(c).to_pylist() for c in ("word", "language", "count")))
+    return named.join(F.broadcast(rows), "language").where(draw * F.col("rows") < DOCUMENTS_PER_LANGUAGE).select("language", "text")
 
 
 class _Costs:
