@@ -75,10 +75,10 @@ class PerfectHash:
 class TokenIndex:
     """Where a file has the ids of each of its documents."""
 
-    def __init__(self, perfect_hash: PerfectHash, fingerprints: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, keys: np.ndarray):
+    def __init__(self, perfect_hash: PerfectHash, fingerprints: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, keys: np.ndarray, sizes: np.ndarray):
         self.hash, self.fingerprints, self.offsets, self.lengths = perfect_hash, fingerprints, offsets, lengths
-        #: The document ids in file order, for reading the file from end to end.
-        self.keys = keys
+        #: The document ids and their numbers of token ids in file order, for reading the file from end to end.
+        self.keys, self.sizes = keys, sizes
 
     @classmethod
     def build(cls, keys: np.ndarray, lengths: np.ndarray) -> TokenIndex:
@@ -90,7 +90,7 @@ class TokenIndex:
         columns = [np.empty(len(distinct), dtype=t) for t in (np.uint32, np.int64, np.int64)]
         for column, values in zip(columns, (_mix(distinct, -2 & 0xFF) >> np.uint64(32), starts[first], lengths[first])):
             column[slots] = values
-        return cls(hashed, *columns, keys)
+        return cls(hashed, *columns, keys, lengths)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Offset and length, in ids, of each key's document; -1 for keys not in the file."""
@@ -103,14 +103,14 @@ class TokenIndex:
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
         levels = {f"level{i:03}": np.packbits(x) for i, x in enumerate(self.hash.levels)}
-        np.savez(out, sizes=[len(x) for x in self.hash.levels], fingerprints=self.fingerprints, offsets=self.offsets, lengths=self.lengths, keys=self.keys, **levels)
+        np.savez(out, level_sizes=[len(x) for x in self.hash.levels], fingerprints=self.fingerprints, offsets=self.offsets, lengths=self.lengths, keys=self.keys, sizes=self.sizes, **levels)
         return out.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> TokenIndex:
         with np.load(io.BytesIO(data)) as x:
-            levels = [np.unpackbits(x[f"level{i:03}"], count=n).astype(bool) for i, n in enumerate(x["sizes"].astype(int).tolist())]
-            return cls(PerfectHash(levels), x["fingerprints"], x["offsets"], x["lengths"], x["keys"])
+            levels = [np.unpackbits(x[f"level{i:03}"], count=n).astype(bool) for i, n in enumerate(x["level_sizes"].astype(int).tolist())]
+            return cls(PerfectHash(levels), x["fingerprints"], x["offsets"], x["lengths"], x["keys"], x["sizes"])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -152,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of all files: ``doc_id``, its first id's place ``start`` in the whole
-    corpus, and ``ids`` as little-endian unsigned 16-bit integers.  Ids are read through the index.
+    corpus, and ``ids`` as little-endian unsigned 16-bit integers.  Rows that repeat an id come back once each.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for name, before in ((r["file"], r["before"]) for b in batches for r in b.to_pylist()):
             with store.open_input_stream(f"{root}/{name}.index") as file:
                 index = TokenIndex.from_bytes(file.read())
-            offsets, lengths = index.find(index.keys)
+            lengths = index.sizes
+            offsets = np.cumsum(lengths) - lengths
             with store.open_input_file(f"{root}/{name}.ids") as file:
                 rows, size = [], 0
                 for key, offset, length in zip(index.keys.tolist(), offsets.tolist(), lengths.tolist()):

@@ -92,3 +92,11 @@ def test_token_files_round_trip(spark, scratch, odd_docs, no_docs):
     assert known.tobytes() == rows[0].ids and missing is None
     write_token_files(no_docs, f"{scratch}/none", WORDS, end_id=2)
     assert read_token_files(spark, f"{scratch}/none").collect() == []
+
+
+def test_files_return_every_row_of_a_repeated_id(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one"), (1, "one and two and three"), (2, "four")], "doc_id long, text string").coalesce(1)
+    write_token_files(docs, f"{tmp_path}/tokens", tokenizer("word_bpe_49k.json"), end_id=2)
+    rows = sorted(read_token_files(spark, f"{tmp_path}/tokens").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [1, 1, 2] and rows[0].ids != rows[1].ids
+    assert [r.start for r in rows] == [0, len(rows[0].ids) // 2, (len(rows[0].ids) + len(rows[1].ids)) // 2]
