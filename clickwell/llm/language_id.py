@@ -32,6 +32,8 @@ REMEMBERED_WORDS = 500_000
 #: Texts whose new words are looked up together.
 BATCH = 500
 UNDETERMINED = "und"
+#: A text is foreign to its language if a byte costs so many times what it does in the costliest hundredth of labelled texts.
+FOREIGN = 2.5
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -169,8 +171,8 @@ class _Costs:
     def __init__(self, model: LanguageModel):
         self.model, self.rows, self.table = model, {}, []
 
-    def totals(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """The code lengths of each text; None if it has no letter."""
+    def totals(self, texts: list[str | None]) -> list[tuple[np.ndarray, int] | None]:
+        """The code lengths of each text and the bytes that they are for; None if it has no letter."""
         if len(self.rows) > REMEMBERED_WORDS:
             self.rows, self.table = {}, []
         words = [WORD.findall(t.lower()) if t else [] for t in texts]
@@ -179,37 +181,47 @@ class _Costs:
             self.table.append(self.model.costs(new))
             self.table = [np.concatenate(self.table)]
         place = self.rows.__getitem__
-        return [self.table[0][np.fromiter(map(place, w), dtype=np.int64, count=len(w))].sum(axis=0, dtype=np.float64) if w else None for w in words]
+        bits = lambda w: self.table[0][np.fromiter(map(place, w), dtype=np.int64, count=len(w))].sum(axis=0, dtype=np.float64)
+        return [(bits(w), len(" ".join(w).encode()) + 1) if w else None for w in words]
 
 
 def predict_language(text: Column, model: LanguageModel, spark) -> Column:
-    """A struct of ``lang_pred`` and ``score``, the winner's share of the likelihood.
+    """A struct of ``lang_pred``, ``score``, the winner's share of the likelihood, and ``byte_bits``, its code length per byte.
 
-    NULL texts and those without a letter are ``und`` with score 0, as is every text if
+    NULL texts and those without a letter are ``und`` with score 0 and no code length, as is every text if
     no language was learned.  Equal codes go to the first language by name.
     """
     shared, name = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,byte_bits:double>")
     def predict(texts: pa.Array) -> pa.Array:
         own, names, found = held(("languages", name), lambda: _Costs(shared.value)), shared.value.languages, []
         rows = texts.to_pylist()
         for i in range(0, len(rows), BATCH):
             part = rows[i : i + BATCH]
-            for bits in own.totals(part) if names else [None] * len(part):
-                if bits is None:
-                    found.append((UNDETERMINED, 0.0))
+            for coded in own.totals(part) if names else [None] * len(part):
+                if coded is None:
+                    found.append((UNDETERMINED, 0.0, None))
                 else:
+                    bits, size = coded
                     best = int(bits.argmin())
-                    found.append((names[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())))
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["lang_pred", "score"])
+                    found.append((names[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()), float(bits[best] / size)))
+        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "byte_bits": pa.float64()}
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
 
     return predict(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, replacing columns of these names."""
-    docs = docs.drop("lang_pred", "score")
+    """``docs`` with ``lang_pred``, ``score`` and ``byte_bits``, replacing columns of these names."""
+    docs = docs.drop("lang_pred", "score", "byte_bits")
     found = free_name(docs, "found")
     predicted = docs.withColumn(found, predict_language(F.col(text_column), model, docs.sparkSession))
-    return predicted.withColumns({c: F.col(found)[c] for c in ("lang_pred", "score")}).drop(found)
+    return predicted.withColumns({c: F.col(found)[c] for c in ("lang_pred", "score", "byte_bits")}).drop(found)
+
+
+def byte_limits(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """Each ``language`` with the highest ``byte_bits`` of its texts, ``limit``, from the documents that ``learn_languages`` takes."""
+    coded = identify_languages(_sample(docs, id_column, text_column, language_column), model)
+    usual = coded.where("language = lang_pred").groupBy("language").agg(F.percentile_approx("byte_bits", 0.99).alias("usual"))
+    return usual.select("language", (FOREIGN * F.col("usual")).alias("limit"))
