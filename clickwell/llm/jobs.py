@@ -1,4 +1,4 @@
-"""The corpus operators over a folder of Parquet tables: ``documents``, ``labels`` and ``pages``.
+"""The corpus operators over a folder of Parquet tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each function takes the session and the folder and returns one row per document, piece
 or page.  Tokenizer files are looked for in the folder that the environment variable
@@ -20,9 +20,11 @@ from clickwell.llm.exact_duplicates import find_exact_duplicates
 from clickwell.llm.fingerprints import fingerprint, likeness, with_next_text
 from clickwell.llm.html_text import extract_text
 from clickwell.llm.language_id import identify_languages, learn_languages
+from clickwell.llm.language_model import learn_language_model, score_texts
 from clickwell.llm.near_duplicates import find_near_duplicates
 from clickwell.llm.packing import pack_documents
 from clickwell.llm.quality import learn_quality, score_quality
+from clickwell.llm.resampling import resample
 from clickwell.llm.sentencepiece_bpe import decode_ids, encode_text
 from clickwell.llm.sharding import assign_shards
 from clickwell.llm.token_files import read_token_files, write_token_files
@@ -132,3 +134,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those whose words are like the benchmark's."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a language model learned from four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_back = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = learn_language_model(docs.where(~held_back))
+    return score_texts(docs, model).select(
+        "doc_id", held_back.alias("held_out"), "n_tokens", "n_known", F.lit(int(model.words.total)).cast("long").alias("train_tokens"), "base_score", "score"
+    )
