@@ -8,6 +8,7 @@ Each filter is a plain predicate, so Spark pushes it into the Parquet scan
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,32 @@ from pyspark.sql import functions as F
 from clickwell.functions.columns import ntz_literal
 
 
+@dataclass(frozen=True)
+class ScanFigures:
+    """What a query read from its Parquet files: folders of dates or other partition values, files, and rows."""
+
+    partitions: int
+    files: int
+    rows: int
+
+
+def scan_figures(df: DataFrame) -> ScanFigures:
+    """Run a filter on stored rows, without a shuffle, and report what it had to read.
+
+    Rows of skipped row groups don't count.
+    """
+    run = df._jdf.queryExecution()
+    run.toRdd().count()
+    leaves = run.executedPlan().collectLeaves()
+    read = {name: 0 for name in ("numPartitions", "numFiles", "numOutputRows")}
+    for i in range(leaves.size()):
+        metrics = leaves.apply(i).metrics()
+        for name in read:
+            if metrics.contains(name):
+                read[name] += metrics.apply(name).value()
+    return ScanFigures(*read.values())
+
+
 def _in_time_order(df: DataFrame) -> DataFrame:
     return df.orderBy("event_ts", "event_id")
 
@@ -30,7 +57,12 @@ def events_of_type(events: DataFrame, event_type: str) -> DataFrame:
 
 
 def events_in_window(events: DataFrame, start, end) -> DataFrame:
-    """Rows with ``start <= event_ts < end`` (zoneless), by time then id.
+    """Rows with ``start <= event_ts < end`` (zoneless), by time then id."""
+    return _in_time_order(within(events, start, end))
+
+
+def within(events: DataFrame, start, end) -> DataFrame:
+    """Rows with ``start <= event_ts < end`` (zoneless), in no order.
 
     When the frame carries an ``event_date`` column, the matching date range
     is added so that a date-partitioned table is pruned.
@@ -40,7 +72,7 @@ def events_in_window(events: DataFrame, start, end) -> DataFrame:
         first_day = _as_datetime(start).date()
         last_day = (_as_datetime(end) - _dt.timedelta(microseconds=1)).date()
         cond = cond & F.col("event_date").between(F.lit(first_day), F.lit(last_day))
-    return _in_time_order(events.where(cond))
+    return events.where(cond)
 
 
 def _as_datetime(value) -> _dt.datetime:

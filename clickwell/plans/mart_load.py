@@ -24,28 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.operators.keyed import unseen, upsert
-from clickwell.plans.raw_load import stored_ids_in_range
+from clickwell.plans.raw_load import stored_ids_between
 from clickwell.plans.warehouse import Warehouse
 
 
-def candidate_events(wh: Warehouse) -> tuple[DataFrame, int | None]:
-    """Staged events that may be missing from the facts, and the staging watermark."""
+def _id_range(events: DataFrame) -> tuple:
+    """The smallest and largest event_id; only that column is read."""
+    return tuple(events.agg(F.min("event_id"), F.max("event_id")).first())
+
+
+def candidate_events(wh: Warehouse) -> tuple[DataFrame, tuple, int | None]:
+    """Staged events that may be missing from the facts, the range of their ids, and the staging watermark."""
     staged = wh.table("stg.events", refresh=False)
     staged_upto = wh.watermark("stg.events")
     merged_upto = wh.watermark("dds.fact_events")
     if staged_upto is None or merged_upto is None or merged_upto > staged_upto:
-        return staged, staged_upto
+        return staged, _id_range(staged), staged_upto
     new_raw = wh.appended_between("raw.events", merged_upto, staged_upto)
     if new_raw is None:
-        return staged, staged_upto
+        return staged, _id_range(staged), staged_upto
     if not new_raw:
-        return staged.where(F.lit(False)), staged_upto
+        return staged.where(F.lit(False)), (None, None), staged_upto
     new_ids = wh.spark.read.schema(wh.schema_of("raw.events")).parquet(*new_raw).select("event_id")
-    bounds = new_ids.agg(F.min("event_id").alias("lo"), F.max("event_id").alias("hi")).first()
-    if bounds["lo"] is None:
-        return staged.where(F.lit(False)), staged_upto
-    in_range = staged.where(F.col("event_id").between(bounds["lo"], bounds["hi"]))
-    return in_range.join(new_ids, "event_id", "left_semi"), staged_upto
+    bounds = _id_range(new_ids)
+    if bounds[0] is None:
+        return staged.where(F.lit(False)), bounds, staged_upto
+    return staged.where(F.col("event_id").between(*bounds)).join(new_ids, "event_id", "left_semi"), bounds, staged_upto
 
 
 def load_marts(wh: Warehouse, load_name: str,
@@ -59,10 +63,10 @@ def load_marts(wh: Warehouse, load_name: str,
     if key in done:
         return False
     stg_users = wh.table("stg.users", refresh=False)
-    candidates, staged_upto = candidate_events(wh)
+    candidates, bounds, staged_upto = candidate_events(wh)
     dim = upsert(wh.table("dds.dim_users", refresh=False), stg_users, "user_id")
     w_dim = wh.write("dds.dim_users", dim)
-    stored = stored_ids_in_range(wh.table("dds.fact_events", refresh=False), candidates, "event_id")
+    stored = stored_ids_between(wh.table("dds.fact_events", refresh=False), "event_id", *bounds)
     w_facts = wh.write("dds.fact_events", unseen(candidates, stored, "event_id"))
     stop("marts:written")
     wh.publish([w_dim, w_facts], load_name, key, watermark=staged_upto)

@@ -91,16 +91,6 @@ def batches_by_column(df: DataFrame, column: str, key: str | None = None,
     ]
 
 
-def stored_ids_in_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Stored keys restricted to the incoming key range, pushed into the scan.
-
-    The bounds come from one min/max pass over ``incoming`` (a single row
-    reaches the driver); Parquet statistics then skip row groups outside them.
-    """
-    bounds = incoming.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    return _stored_ids_between(stored, key, bounds["lo"], bounds["hi"])
-
-
 @contextmanager
 def _held(rows: DataFrame, keep: bool = True):
     """Keep a batch's parsed rows on the executors (memory, then disk) for its two passes.
@@ -133,7 +123,8 @@ def key_profile(rows: DataFrame, key: str):
     ).first()
 
 
-def _stored_ids_between(stored: DataFrame, key: str, lo, hi) -> DataFrame:
+def stored_ids_between(stored: DataFrame, key: str, lo, hi) -> DataFrame:
+    """Stored keys from ``lo`` to ``hi``; Parquet statistics skip row groups outside."""
     ids = stored.select(key)
     if lo is None:
         return ids.where(F.lit(False))
@@ -199,7 +190,7 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
             lo, hi = batch.bounds if profile is None else (profile["lo"], profile["hi"])
             offered = batch.offered if batch.offered is not None else profile["rows"]
             incoming = incoming.select(*RAW_EVENTS.names)
-            stored = _stored_ids_between(wh.table("raw.events", refresh=False), "event_id", lo, hi)
+            stored = stored_ids_between(wh.table("raw.events", refresh=False), "event_id", lo, hi)
             pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)

@@ -25,7 +25,7 @@ from clickwell.errors import ConstraintViolation, LoadStopped
 from clickwell.operators import lookups, quality
 from clickwell.operators import staging as staging_rules
 from clickwell.operators.constraints import duplicate_keys, null_report
-from clickwell.operators import activity
+from clickwell.operators import activity, audience, history, journeys
 from clickwell.operators.keyed import first_per_key, ignored_rows, insert_missing, last_per_key, unseen, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
 from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
@@ -381,10 +381,13 @@ def stg_events_in_window(spark, tables_dir, start=WEEK_START, end=WEEK_END):
 
 
 def fact_events_clustered_lookups(spark, tables_dir):
-    """The user, week and type lookups on facts stored by date; the week reads only its seven dates."""
+    """The user, week and type lookups on facts stored by date; an error if the week reads more than its seven dates."""
     wh = seeded_warehouse(spark, tables_dir, ("dds.fact_events",))
     wh.compact("dds.fact_events")
     facts = wh.table("dds.fact_events", with_date=True)
+    read = lookups.scan_figures(lookups.within(facts, WEEK_START, WEEK_END))
+    if read.partitions > 7:
+        raise RuntimeError(f"the lookup of a week read {read.partitions} dates")
     found = {
         "user": lookups.events_for_user(facts, HEAVY_USER),
         "week": lookups.events_in_window(facts, WEEK_START, WEEK_END),
@@ -617,3 +620,26 @@ def purchase_funnel_by_country(spark, tables_dir):
 def reconcile_facts(spark, tables_dir):
     """Events on which staging, built from the stored RAW events, and the stored facts disagree."""
     return activity.reconcile(staged_events(table(spark, tables_dir, "raw_events")), table(spark, tables_dir, "fact_events"))
+
+
+def user_history(spark, tables_dir):
+    """Which email and country each user had from when to when, from the user exports."""
+    return history.profile_versions(table(spark, tables_dir, "user_feed"))
+
+
+def facts_with_profile(spark, tables_dir):
+    """Stored facts with the profile that their user had at that time."""
+    facts = table(spark, tables_dir, "fact_events").select("event_id", "user_id", "event_type", "event_ts")
+    return history.with_profile(facts, user_history(spark, tables_dir))
+
+
+def find_crawlers(spark, tables_dir):
+    """Each visitor's busiest 24 hours in the clickstream, and who is too busy for a person."""
+    return journeys.busiest_days(journeys.journey_clicks(table(spark, tables_dir, "clickstream")))
+
+
+def active_users_in_spans(spark, tables_dir):
+    """Estimated active users of the last 7 and 30 days for each date, from stored daily summaries of the facts."""
+    path = new_work_dir(spark, "daily-users")
+    audience.daily_users(table(spark, tables_dir, "fact_events")).write.parquet(path)
+    return audience.active_users(spark.read.parquet(path))

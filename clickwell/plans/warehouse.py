@@ -12,7 +12,7 @@ job reads destroys it.  So no table is ever rewritten in place:
   folders since the last publication that replaced them (``compact`` rewrites them into one);
 * a keyed table (RAW users) is its last compaction with the changed rows published
   since, where the latest row of a key counts, so that a batch writes only its own rows;
-* facts are stored by event date, for lookups; staging, rewritten by each load, isn't.
+* a load appends its new facts as they come, and ``compact`` stores all facts by event date, for lookups.
 
 Several tables published in one log file change together, which gives the
 mart load its all-or-nothing publication.  A stopped or failed load leaves
@@ -35,7 +35,6 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +43,7 @@ from clickwell import schemas
 from clickwell.errors import StaleWriteError
 from clickwell.operators.keyed import last_per_key, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
+from clickwell.session import path_exists
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
@@ -59,7 +59,7 @@ TABLES = {
     **{name: (schema, SNAPSHOT) for name, schema in schemas.REPORTS.items()},
 }
 
-#: Stored by event date, sorted by user and time.
+#: Stored by event date once they are compacted.
 BY_DATE = {"dds.fact_events"}
 
 COMMIT_LOG = T.StructType([
@@ -121,13 +121,9 @@ class Warehouse:
         reads it again.
         """
         if self._log_cache is None or refresh:
-            try:
-                log = self.spark.read.schema(COMMIT_LOG).parquet(self.log_path)
-                rows = [tuple(r) for r in log.collect()]
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                rows = []
+            rows = []
+            if path_exists(self.spark, self.log_path):
+                rows = [tuple(r) for r in self.spark.read.schema(COMMIT_LOG).parquet(self.log_path).collect()]
             self._log_cache = sorted(rows, key=lambda r: r[0])
         return [dict(zip(COMMIT_LOG.names, r)) for r in self._log_cache]
 
@@ -232,7 +228,7 @@ class Warehouse:
         if table not in BY_DATE:
             return self.spark.read.schema(schema).parquet(*locations)
         dated = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
-        # Folders of one table are read as its partitions; adopted ones have no dates.
+        # Compacted folders are read as partitions of their table; appended and adopted ones have no dates.
         below: dict[str, list[str]] = {}
         for location in locations:
             below.setdefault(location.rpartition("/load=")[0], []).append(location)
@@ -243,16 +239,16 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, parts)
 
-    def new_location(self, table: str) -> str:
+    def new_location(self, table: str, by_date: bool = False) -> str:
         layer, name = table.split(".")
-        return f"{self.root}/{layer}/{name}/load=w-{uuid.uuid4().hex}"
+        return f"{self.root}/{layer}/{name}/{'load=' if by_date else ''}w-{uuid.uuid4().hex}"
 
-    def write(self, table: str, df: DataFrame) -> PendingWrite:
-        """Write ``df`` to a new, unpublished folder of ``table``."""
+    def write(self, table: str, df: DataFrame, by_date: bool = False) -> PendingWrite:
+        """Write ``df`` to a new, unpublished folder of ``table``, with a folder for each event date if ``by_date``."""
         schema = self.schema_of(table)
-        location, based_on = self.new_location(table), self.last_seq(table)
+        location, based_on = self.new_location(table, by_date), self.last_seq(table)
         typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        if table in BY_DATE:
+        if by_date:
             write_clustered(with_event_date(typed), location)
         else:
             typed.write.mode("errorifexists").parquet(location)
@@ -266,7 +262,7 @@ class Warehouse:
         """Rewrite the published folders of an append or keyed table into one and switch to it.
 
         Readers move from the many small folders of past loads to the new one
-        in a single commit; the old folders are left in place, unread.
+        in a single commit; the old folders are left in place, unread.  Facts are stored by date.
         ``files`` sets the number of output files (default: as Spark plans it), except
         for tables stored by date.
         """
@@ -274,7 +270,7 @@ class Warehouse:
         watermark = self.watermark(table)
         if files:
             content = content.repartition(files)
-        self.publish([self.write(table, content)], load_name, f"compact:{table}", replaces=True,
+        self.publish([self.write(table, content, by_date=table in BY_DATE)], load_name, f"compact:{table}", replaces=True,
                      watermark=watermark)
 
     def create_layer(self, layer: str) -> None:

@@ -24,6 +24,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/clickwell/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -123,6 +123,23 @@ def read_text_fields(spark: SparkSession, paths, required: Sequence[str],
     return positioned.select(*required, *POSITION).checkpoint(eager=True)
 
 
+def holds_line_breaks(spark: SparkSession, paths) -> bool:
+    """Whether quoted text in CSV files holds line breaks.
+
+    Then, and only then, a line has an odd number of quotes.  The lines are read in parallel, whatever
+    the number of files.
+    """
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"')))
+    return not spark.read.text(_paths(paths)).where(quotes % 2 == 1).isEmpty()
+
+
+def _read_export(spark: SparkSession, paths, required: Sequence[str], extra: Sequence[str]) -> DataFrame:
+    """The text fields of an export.  Its files are split over many tasks unless their text holds line breaks."""
+    check_inputs_exist(spark, _paths(paths))
+    positioned = set(POSITION) <= set(extra)
+    return read_text_fields(spark, paths, required, positioned, fixed=False, multiline=holds_line_breaks(spark, paths))
+
+
 def _text(c: str, tokens) -> Column:
     field = F.col(f"`{c}`")
     return field if tokens is None else missing_to_null(field, tokens)
@@ -169,8 +186,7 @@ def read_users_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
 
     A missing user_id fails the job.  ``extra`` names more text columns to keep.
     """
-    positioned = set(POSITION) <= set(extra)
-    return users_from_text(read_text_fields(spark, paths, USER_EXPORT_COLUMNS, positioned, fixed=False, multiline=True), tokens, extra)
+    return users_from_text(_read_export(spark, paths, USER_EXPORT_COLUMNS, extra), tokens, extra)
 
 
 def users_from_text(df: DataFrame, tokens=DEFAULT_MISSING_TOKENS, extra: Sequence[str] = ()) -> DataFrame:
@@ -188,8 +204,7 @@ def users_from_text(df: DataFrame, tokens=DEFAULT_MISSING_TOKENS, extra: Sequenc
 def read_events_export(spark: SparkSession, paths, tokens=DEFAULT_MISSING_TOKENS,
                        extra: Sequence[str] = ()) -> DataFrame:
     """Events as the RAW loader reads them; a missing event_id or user_id fails the job."""
-    positioned = set(POSITION) <= set(extra)
-    return events_from_text(read_text_fields(spark, paths, EVENT_EXPORT_COLUMNS, positioned, fixed=False, multiline=True), tokens, extra)
+    return events_from_text(_read_export(spark, paths, EVENT_EXPORT_COLUMNS, extra), tokens, extra)
 
 
 def events_from_text(df: DataFrame, tokens=DEFAULT_MISSING_TOKENS, extra: Sequence[str] = ()) -> DataFrame:

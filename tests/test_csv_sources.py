@@ -112,3 +112,16 @@ def test_files_with_different_headers_are_refused(spark, scratch):
     b = _write(scratch, "b.csv", "visitorid,timestamp,event,itemid,transactionid\n1,5,view,2,\n")
     with pytest.raises(Exception):
         read_clickstream_csv(spark, [a, b]).collect()
+
+
+def test_exports_without_line_breaks_are_split(spark, scratch):
+    rows = spark.range(3000).select(F.col("id").alias("user_id"), F.lit('say "hi", all').alias("email"), F.lit("DE").alias("country"), *[F.lit(None).cast("timestamp_ntz").alias(c) for c in ("created_at", "updated_at")])
+    broken = rows.withColumn("email", F.when(F.col("user_id") == 2999, "two\nlines").otherwise(F.col("email")))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        for name, df, split in (("plain", rows, True), ("broken", broken, False)):
+            back = read_users_export(spark, export_csv(df.coalesce(1), f"{scratch}/{name}"))
+            assert (back.rdd.getNumPartitions() > 3) == split
+            assert sorted(back.collect(), key=lambda r: r.user_id) == df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

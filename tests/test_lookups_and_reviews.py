@@ -3,7 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickwell.operators.layout import with_event_date, write_clustered
+from clickwell.operators.lookups import scan_figures
 from clickwell.plans import table_jobs
 
 EVENT = "event_id long, user_id long, event_type string, event_ts timestamp_ntz"
@@ -91,3 +94,22 @@ def test_ignored_event_rows(spark, save):
         (3, 3, 1, "repeat", True),
         (4, 3, 2, "repeat", True),
     ]
+
+
+def test_lookups_by_user_and_type_skip_row_groups(spark, scratch):
+    rows = spark.range(200_000).select(
+        F.col("id").alias("event_id"),
+        (F.xxhash64("id") % 50_000).alias("user_id"),
+        F.element_at(F.array(F.lit("view"), F.lit("addtocart"), F.lit("transaction")), (F.col("id") % 50 % 3 + 1).cast("int")).alias("event_type"),
+        (F.lit("2026-04-06 00:00:00").cast("timestamp_ntz") + F.make_interval(hours=(F.col("id") % 48).cast("int"))).alias("event_ts"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_clustered(with_event_date(rows), f"{scratch}/facts")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    facts = spark.read.parquet(f"{scratch}/facts")
+    all_rows = scan_figures(facts).rows
+    for condition, most in (("event_type = 'transaction'", 0.7), ("user_id = 1234", 0.5)):
+        assert facts.where(condition).count() == rows.where(condition).count() > 0
+        assert scan_figures(facts.where(condition)).rows < most * all_rows

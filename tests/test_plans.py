@@ -93,6 +93,7 @@ def test_clustered_layout_spreads_a_hot_user_over_tasks(spark):
     events = spark.range(6000).select(
         F.col("id").alias("event_id"),
         F.when(F.col("id") % 3 == 0, F.lit(99000017)).otherwise(F.col("id") % 97).alias("user_id"),
+        F.lit("view").alias("event_type"),
         (F.lit("2026-04-06 00:00:00").cast("timestamp_ntz")
          + F.make_interval(secs=(F.col("id") % 50).cast("int"))).alias("event_ts"))
     # Tiny test data would otherwise be merged into one partition by adaptive execution.
