@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwell.llm.worker import release
+
 #: Bytes of distinct texts that one table holds.
 TABLE_BYTES = 64 << 20
 FAN_OUT = 16
@@ -114,6 +116,7 @@ def _fold_own_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             _, text, first, rows = zip(*table.entries[i : i + 2000])
             yield pa.record_batch([pa.array(text, pa.binary()), pa.array(first, pa.int64()), pa.array(rows, pa.int64())], names=["text", "keep_id", "group_size"])
 
+    release()
     table = TextTable()
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):

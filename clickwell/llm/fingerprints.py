@@ -45,18 +45,45 @@ def _anchors(text: Column) -> Column:
     return let(F.split(text, ""), pair_up)
 
 
-def fingerprint(text: Column) -> Column:
+def anchors(text: Column) -> Column:
+    """The anchors of a text in its order, as structs of ``place``, counted in characters from 0, and hash, ``mark``; none for NULL."""
+    return let(F.coalesce(text, F.lit("")), _anchors)
+
+
+def fingerprint(text: Column, found: Column | None = None) -> Column:
     """All anchors in text order: their ``places``, counted in characters from 0, and their hashes, ``marks``.
 
-    Both are empty for an empty or NULL text.  A text too short for an anchor is one itself.
+    Both are empty for an empty or NULL text.  A text too short for an anchor is one itself.  ``found`` are the
+    text's anchors, if they are known.
     """
 
-    def of(value: Column) -> Column:
+    def of(value: Column, known: Column) -> Column:
         whole = F.array(F.struct(F.lit(0).alias("place"), F.hash(value).alias("mark")))
-        found = let(_anchors(value), lambda a: F.when((F.size(a) > 0) | (value == ""), a).otherwise(whole))
-        return let(found, lambda a: F.struct(a["place"].alias("places"), a["mark"].alias("marks")))
+        complete = F.when((F.size(known) > 0) | (value == ""), known).otherwise(whole)
+        return let(complete, lambda a: F.struct(a["place"].alias("places"), a["mark"].alias("marks")))
+
+    value = F.coalesce(text, F.lit(""))
+    return let(_anchors(value) if found is None else found, lambda a: of(value, a))
+
+
+def spliced_anchors(text: Column, start: Column, start_anchors: Column, end_anchors: Column) -> Column:
+    """The anchors of ``text``, which begins with the first ``start`` characters of one text and goes on with the beginning of another.
+
+    An anchor depends on its own characters alone, so those of both parts are taken over, and only the seam is read.
+    """
+    seam = F.greatest(start - (LENGTH - 1), F.lit(0))
+    size = F.char_length(text) - start
+    across = F.transform(anchors(F.substring(text, seam + 1, start - seam + LENGTH - 1)), lambda a: F.struct((a["place"] + seam).alias("place"), a["mark"].alias("mark")))
+    after = F.transform(
+        F.filter(end_anchors, lambda a: a["place"] + LENGTH <= size), lambda a: F.struct((a["place"] + start).alias("place"), a["mark"].alias("mark"))
+    )
+    return F.concat(F.filter(start_anchors, lambda a: a["place"] + LENGTH <= start), across, after)
+
 
-    return let(F.coalesce(text, F.lit("")), of)
+def as_text(found: Column) -> Column:
+    """A fingerprint as text: one whole number for each anchor, its place in the high 32 bits and its hash in the low ones."""
+    packed = F.zip_with(found["places"], found["marks"], lambda place, mark: F.shiftleft(place.cast("long"), 32).bitwiseOR(mark.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))
+    return packed.cast("string")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -88,14 +115,15 @@ def _range_of(key: Column, starts: list[int]) -> Column:
 
 
 def with_next_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``docs`` as ``id`` and ``text`` (NULL: empty) with their fingerprint, and both of the next
-    document by ascending id; the last is followed by the first.
+    """``docs`` as ``id`` and ``text`` (NULL: empty) with their ``anchors``, and both of the next
+    document by ascending id; the last is followed by the first.  Ids are whole numbers.
 
     The id order is cut into ranges, each sorted by one task; the first document of a
     range also goes to the range before it.  A NULL id comes first.  Rows that repeat an
     id follow each other in the order of their texts.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    given = F.col(id_column).cast("long")
+    rows = docs.select(F.coalesce(given, F.lit(-1 << 63)).alias("id"), given.alias("given"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     starts = _range_starts(rows.select("id"))
     own = F.coalesce(_range_of(F.col("id"), starts), F.lit(0))
     before = F.pmod(own - 1, F.lit(max(1, len(starts))))
@@ -103,11 +131,11 @@ def with_next_text(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     places = F.when(first, F.array(F.struct(own.alias("part"), F.lit(False).alias("guest")), F.struct(before.alias("part"), F.lit(True).alias("guest")))).otherwise(
         F.array(F.struct(own.alias("part"), F.lit(False).alias("guest")))
     )
-    placed = rows.withColumn("place", F.explode(places)).select("id", "text", "place.*")
-    order = Window.partitionBy("part").orderBy("guest", "id", "text")
-    # Fingerprints are larger than texts, so they are made where the rows already lie in order.
-    sorted_ = placed.repartition("part").sortWithinPartitions("part", "guest", "id", "text")
+    placed = rows.withColumn("place", F.explode(places)).select("id", "given", "text", "place.*")
+    order = Window.partitionBy("part").orderBy("guest", "id", "given", "text")
+    # Anchors are larger than texts, so they are made where the rows already lie in order.
+    sorted_ = placed.repartition("part").sortWithinPartitions("part", "guest", "id", "given", "text")
     return (
-        sorted_.withColumn("marks", fingerprint(F.col("text"))).withColumns({"next_text": F.lead("text").over(order), "next_marks": F.lead("marks").over(order)})
-        .where("NOT guest").drop("part", "guest")
+        sorted_.withColumn("anchors", anchors(F.col("text"))).withColumns({"next_text": F.lead("text").over(order), "next_anchors": F.lead("anchors").over(order)})
+        .where("NOT guest").drop("part", "guest", "id").withColumnRenamed("given", "id")
     )

@@ -43,10 +43,10 @@ LABELLED_BLOCKS = [
     ((3, 1.0, 45, 0.0, 0, 0.0, 1, 0), True),
     ((6, 1.0, 9, 0.0, 52, 0.0, 1, 0), True),
     # lists of links inside an article
-    ((3, 1.0, 2, 1.0, 4, 1.0, 1, 0), False),
-    ((5, 1.0, 4, 1.0, 3, 1.0, 1, 0), False),
-    ((4, 1.0, 30, 0.0, 3, 1.0, 1, 0), False),
-    ((3, 1.0, 4, 1.0, 25, 0.0, 1, 0), False),
+    ((3, 1.0, 2, 1.0, 4, 1.0, 1, 0), True),
+    ((5, 1.0, 4, 1.0, 3, 1.0, 1, 0), True),
+    ((4, 1.0, 30, 0.0, 3, 1.0, 1, 0), True),
+    ((3, 1.0, 4, 1.0, 25, 0.0, 1, 0), True),
     # text on pages that mark no article
     ((55, 0.0, 30, 0.0, 48, 0.0, 0, 0), True),
     ((24, 0.1, 6, 0.0, 33, 0.0, 0, 0), True),
@@ -91,19 +91,30 @@ ASIDE_WORDS = frozenset(
     pagination popup promo promoted promotion related reply replies respond search share sharing sidebar sidenav signup social
     sponsor sponsored subscribe toolbar widget""".split()
 )
-#: Those of them that never name a wrapper of the main text.
+#: Words that say where or how something stands, not what it is.  A name made of these and of words above marks
+#: boilerplate; one with any other word, such as related-work, doesn't.
+PLAIN_WORDS = frozenset(
+    """a after area bar before block body bottom box btn button buttons col column container content desktop element fixed form global group header
+    icons id inner item items js left links list main mobile module no outer page panel post primary right row rows secondary section
+    site slot small sticky tag text the top unit wrap wrapper""".split()
+)
+#: Those of the words for boilerplate that never name a wrapper of the main text.
 NEVER_MAIN = frozenset(
     """ad ads advert adverts advertisement advertising comment comments commentlist consent cookie cookies disqus gdpr modal
     newsletter notice overlay popup promo promoted promotion related replies respond sponsor sponsored""".split()
 )
 #: The mark of boilerplate that holds no main text; marks of wrappers that may hold it are above.
 FIXED = 0
-#: Comments, declarations, elements whose content is no markup, and tags; attribute values may hold ">".
+#: The attributes of a tag.  Quotes count only around a whole value, which may then hold ">".  Nothing is read twice.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+#: Comments, declarations, elements whose content is no markup, and tags; what is never closed goes on to the end.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template|svg)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template|svg)\b{ATTRIBUTES}(?:>.*?(?:</\1\s*+>|\Z)|\Z)"""
+    rf"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""",
     re.S | re.I,
 )
+#: Marks of nested wrappers that are told apart.
+NESTED_MARKS = 32
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -115,9 +126,11 @@ def _marked(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
         return True, True
     if name in ("body", "html", "article", "main"):
         return False, False
-    values = (next(filter(None, m), "") for m in NAMED.findall(attributes)) if "=" in attributes else ()
-    words = {part.lower() for value in values for part in NAME_PARTS.findall(value)} & ASIDE_WORDS
-    return bool(words) or name == "form", bool(words & NEVER_MAIN)
+    names = [n for m in NAMED.findall(attributes) for n in next(filter(None, m), "").split()] if "=" in attributes else []
+    parts = [{part.lower() for part in NAME_PARTS.findall(n)} for n in names]
+    words = set().union(*(p & ASIDE_WORDS for p in parts if p <= ASIDE_WORDS | PLAIN_WORDS))
+    # Another name that tells of something else leaves it open.
+    return bool(words) or name == "form", bool(words & NEVER_MAIN) and all(p <= ASIDE_WORDS | PLAIN_WORDS for p in parts)
 
 
 def _wrappers(blocks: list[tuple], around: list[tuple[int, ...]]) -> set[int]:
@@ -147,6 +160,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     """Text, words, link density, in an article, in boilerplate; for each block in page order."""
     blocks, parts = [], []
     stack: list[tuple[str, int, tuple[int, ...], bool]] = []  # name, number of the article, marks of boilerplate, silent
+    open_names = Counter()
     around: list[tuple[int, ...]] = [()]  # the marks outside each article
     numbers = count(FIXED + 1)
     article, aside, silent = outside = 0, (), False
@@ -157,7 +171,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         marked, fixed = _marked(name, attributes, article > 0)
         if name == "main" and FIXED not in aside:
             aside = ()
-        if marked:
+        if marked and FIXED not in aside and len(aside) < NESTED_MARKS:
             aside += (FIXED if fixed else next(numbers),)
         if name in ("article", "main") and not article:
             article = len(around)
@@ -198,13 +212,16 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         if name in VOID or tag[4].endswith("/") and name in SILENT:
             continue
         if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while open_names[name]:
+                closed = stack.pop()[0]
+                open_names[closed] -= 1
+                if closed == name:
+                    break
         elif name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
             stack[-1] = (name, *state(stack[:-1], name, tag[4]))
         else:
             stack.append((name, *state(stack, name, tag[4])))
+            open_names[name] += 1
         was = (article, aside, silent)
         article, aside, silent = stack[-1][1:] if stack else outside
         if name in INLINE and was != (article, aside, silent):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.llm.exact_duplicates import find_exact_duplicates
-from clickwell.llm.fingerprints import fingerprint, likeness, with_next_text
+from clickwell.llm.fingerprints import as_text, fingerprint, likeness, spliced_anchors, with_next_text
 from clickwell.llm.html_text import extract_text
 from clickwell.llm.language_id import identify_languages, learn_languages
 from clickwell.llm.language_model import learn_language_model, score_texts
@@ -113,13 +113,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     length = F.char_length("text")
     quarter = F.floor(length / 4).cast("int")
     edited = docs.withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), length - quarter), F.substring(F.col("next_text"), F.lit(1), quarter)))
-    marked = edited.withColumn("edited_marks", fingerprint(F.col("edited")))
+    marked = edited.withColumns({
+        "marks": fingerprint(F.col("text"), F.col("anchors")),
+        "next_marks": fingerprint(F.col("next_text"), F.col("next_anchors")),
+        "edited_marks": fingerprint(F.col("edited"), spliced_anchors(F.col("edited"), length - quarter, F.col("anchors"), F.col("next_anchors"))),
+    })
     return marked.select(
         F.col("id").alias("doc_id"),
         length.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.col("marks").alias("fingerprint"),
-        F.col("edited_marks").alias("edited_fingerprint"),
+        as_text(F.col("marks")).alias("fingerprint"),
+        as_text(F.col("edited_marks")).alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )

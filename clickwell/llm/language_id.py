@@ -9,7 +9,6 @@ shortest code wins.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -17,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ UNDETERMINED = "und"
 #: A text is foreign to its language if a byte costs so many times what it does in the costliest hundredth of labelled texts.
 FOREIGN = 2.5
 #: Runs of letters.
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 
 
 def _grams(words: list[bytes], order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:

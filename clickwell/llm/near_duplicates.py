@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.llm.components import connected_components, stored
+from clickwell.llm.worker import release
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -77,6 +78,7 @@ def sketch(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """``id``, the number of n-grams, a hash of the n-gram set and one for each band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         draw = np.random.default_rng(7)
         factors = draw.integers(1 << 63, size=bands * rows, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
         offsets = draw.integers(1 << 63, size=bands * rows, dtype=np.uint64)
@@ -134,6 +136,7 @@ def _verify(words: int, threshold: float):
     """Links within each candidate group, or between two blocks of one."""
 
     def run(table: pa.Table) -> pa.Table:
+        release()
         table = table.sort_by([("component", "ascending"), ("left", "ascending"), ("right", "ascending"), ("block", "ascending"), ("id", "ascending"), ("text", "ascending")])
         keys = list(zip(*(table.column(c).to_pylist() for c in ("component", "left", "right"))))
         blocks, ids, weights, texts = (table.column(c) for c in ("block", "id", "copies", "text"))

@@ -3,7 +3,7 @@
 A document's ids are cut into pieces whose lengths are powers of two: as many
 full sequences as fit, then the binary digits of what is left, longest first.
 Each piece is a sequence by itself, so no sequence crosses documents and none is
-padded.  Training batches are drawn from one ``length`` at a time.
+padded.  Sequences of one length lie together in buckets, from which training batches are drawn.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from clickwell.llm.word_tokens import word_tokenizer
 
 MAX_LENGTH = 2048
+#: Buckets for each length, so that a common length is spread over many tasks.
+BUCKETS = 256
 #: Pieces in one Arrow batch.
 BATCH = 20_000
 FIELDS = [("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
@@ -45,7 +47,7 @@ def pack_documents(
     (left out if ``with_ids`` is false) and ``ids_crc32`` their checksum.  Every
     document ends with ``end_id``, so a NULL or empty text is a piece of one id.
     Repeated rows are packed once each.  Other columns are not carried along.
-    There is no shuffle; a sequence's id follows from its place in the input.
+    The rows come in buckets of equal lengths, and the ids of a bucket's sequences follow each other.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -73,7 +75,10 @@ def pack_documents(
     source = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     schema = f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
-    return source.mapInArrow(pack, schema).select(
+    pieces = source.mapInArrow(pack, schema)
+    bucket = F.pmod(F.xxhash64("key", "start"), F.lit(BUCKETS))
+    bucketed = pieces.repartition(F.col("length"), bucket).sortWithinPartitions("length", bucket, "key", "start")
+    return bucketed.select(
         F.col("key").alias(id_column),
         "start", "length", "ids_crc32", "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"),

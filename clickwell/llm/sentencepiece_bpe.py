@@ -211,6 +211,6 @@ def decode_ids(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
         own = encoder(model_file)
-        return pa.array([None if not a.is_valid else own.decode(a.values.to_pylist()) for a in arrays], type=pa.string())
+        return pa.array([None if not a.is_valid else own.decode(a.values.to_numpy().tolist()) for a in arrays], type=pa.string())
 
     return text(ids)

@@ -8,6 +8,11 @@ from typing import Any
 _held: dict[Hashable, Any] = {}
 
 
+def release() -> None:
+    """Forget it, for operators that need the worker's memory themselves."""
+    _held.clear()
+
+
 def held(key: Hashable, make: Callable[[], Any]) -> Any:
     """The worker's object for ``key``.
 

@@ -1,10 +1,12 @@
 """Fingerprints and main texts."""
 
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from clickwell.llm.fingerprints import fingerprint, likeness, with_next_text
+from clickwell.llm.fingerprints import anchors, fingerprint, likeness, spliced_anchors, with_next_text
 from clickwell.llm.html_text import extract_text, main_text
 
 
@@ -83,3 +85,53 @@ def test_odd_pages(spark):
     pages = [None, "", "<p", "<article>x", "<article>" + "<div>" * 3000 + "deep", "<script>never closed", "<article><p>" + "a b " * 200_000]
     rows = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(extract_text(F.col("html"))).collect()]
     assert rows[:2] == ["", ""] and rows[3:6] == ["x", "deep", ""] and len(rows[6]) == 799_999
+
+
+def plain_anchors(spark, text):
+    """Closed syncmers found one by one: of each run's pairs of characters, the least hash is first or last."""
+    pairs = [r[0] for r in spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(zip(text, text[1:]))], "i long, a string, b string").orderBy("i").select(F.hash("a", "b")).collect()] if len(text) > 1 else []
+    runs = [(i, pairs[i : i + 9]) for i in range(len(text) - 9)]
+    return [i for i, run in runs if min(run) in (run[0], run[-1])]
+
+
+def test_anchors_against_plain_syncmers(spark):
+    draw = random.Random(11)
+    texts = ["", "short", "exactly 10", "".join(draw.choices("ab c", k=400)), "".join(draw.choices("abcdé😀 ,日", k=300))]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string").orderBy("i").select(anchors(F.col("t"))["place"]).collect()
+    assert [r[0] for r in found] == [plain_anchors(spark, t) for t in texts]
+
+
+def test_spliced_anchors_equal_those_of_the_whole_text(spark):
+    draw = random.Random(12)
+    make = lambda size: "".join(draw.choices("abcdefé😀 ", k=size))
+    rows = [(make(a), make(b), c, d) for a, b, c, d in [(0, 5, 0, 3), (5, 5, 4, 1), (12, 40, 9, 3), (40, 3, 30, 10), (40, 60, 30, 10), (40, 60, 31, 9), (400, 500, 300, 100), (9, 60, 9, 50), (30, 30, 0, 30)]]
+    text = F.concat(F.substring(F.col("a"), F.lit(1), F.col("start")), F.substring(F.col("b"), F.lit(1), F.col("more")))
+    df = spark.createDataFrame(rows, "a string, b string, start int, more int").withColumn("text", text)
+    whole, spliced = anchors(F.col("text")), spliced_anchors(F.col("text"), F.col("start"), anchors(F.col("a")), anchors(F.col("b")))
+    for row in df.select(whole.alias("whole"), spliced.alias("spliced")).collect():
+        assert row.whole == row.spliced
+
+
+def test_next_text_with_missing_ids(spark):
+    docs = spark.createDataFrame([(None, "b"), (None, "a"), (3, "d"), (1, "c")], "doc_id long, text string")
+    assert {r.text: r.next_text for r in with_next_text(docs, "doc_id", "text").collect()} == {"a": "b", "b": "c", "c": "d", "d": "a"}
+    found = with_next_text(docs.where("doc_id IS NULL"), "doc_id", "text").collect()
+    assert {r.text: r.next_text for r in found} == {"a": "b", "b": "a"} and {r.id for r in found} == {None}
+
+
+PARAGRAPH = "Here is one of the paragraphs, with some words that matter."
+
+
+def test_names_do_not_outweigh_the_text():
+    inside = f"<article><p>{PARAGRAPH}</p><section id='related-work'><p>{PARAGRAPH}</p></section><div class='share-of-search'><p>{PARAGRAPH}</p></div></article>"
+    assert main_text(inside) == "\n".join([PARAGRAPH] * 3)
+    assert main_text(f"<nav><a href=x>Home</a></nav><div class='recipe cookies'><h1>Cookies</h1><p>{PARAGRAPH * 3}</p></div>") == f"Cookies\n{PARAGRAPH * 3}"
+    assert main_text(f"<article><p title=it's>{PARAGRAPH}</p><ul><li><a href=1>One</a><li><a href=2>Two</a></ul></article>") == f"{PARAGRAPH}\nOne\nTwo"
+    assert main_text(f"<article><p>{PARAGRAPH}</p></article><div id='cookie-notice'>{PARAGRAPH * 4}</div><div class='comments-area'>{PARAGRAPH * 9}</div>") == PARAGRAPH
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div class=sidebar>", "</b>", "<!", '<a b="', "<div></p>"])
+def test_time_is_in_proportion_to_broken_pages(part):
+    start = time.perf_counter()
+    main_text(part * 100_000)
+    assert time.perf_counter() - start < 30  # at a square growth, hours

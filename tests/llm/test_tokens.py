@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickwell.llm.packing import pack_documents, piece_lengths
 from clickwell.llm.sentencepiece_bpe import decode_ids, encode_text, encoder
-from clickwell.llm.token_files import MANIFEST, PerfectHash, TokenIndex, look_up, read_token_files, write_token_files
+from clickwell.llm.token_files import PerfectHash, TokenIndex, look_up, read_token_files, write_token_files
 from clickwell.llm.word_tokens import word_tokenizer
 from tests.llm.conftest import tokenizer
 
@@ -73,8 +73,9 @@ def test_perfect_hash_gives_each_key_its_own_slot():
     assert sorted(PerfectHash.build(keys).slots(keys).tolist()) == list(range(5000))
     lengths = np.arange(5000)
     index = TokenIndex.from_bytes(TokenIndex.build(keys, lengths).to_bytes())
-    offsets, found = index.find(keys)
-    assert found.tolist() == lengths.tolist() and offsets.tolist() == (np.cumsum(lengths) - lengths).tolist()
+    firsts, rows = index.find(keys)
+    assert firsts.tolist() == list(range(5000)) and set(rows.tolist()) == {1}
+    assert np.diff(index.offsets).tolist() == lengths.tolist()
     assert (index.find(keys + 1)[0] >= 0).sum() == 0
     assert TokenIndex.build(keys[:0], lengths[:0]).find(keys)[0].max() == -1
 
@@ -87,9 +88,8 @@ def test_token_files_round_trip(spark, scratch, odd_docs, no_docs):
     for r in rows:
         assert r.ids == word_tokenizer(WORDS).encode(texts[r.doc_id]) + b"\2\0" and r.start == start
         start += len(r.ids) // 2
-    file = spark.read.parquet(f"{scratch}/tokens/{MANIFEST}").orderBy("first_id").first()
-    known, missing = look_up(f"{scratch}/tokens", file.file, [file.first_id, 777])
-    assert known.tobytes() == rows[0].ids and missing is None
+    assert [x.tobytes() for x in look_up(spark, f"{scratch}/tokens", rows[4].doc_id)] == [rows[4].ids]
+    assert look_up(spark, f"{scratch}/tokens", 777) == []
     write_token_files(no_docs, f"{scratch}/none", WORDS, end_id=2)
     assert read_token_files(spark, f"{scratch}/none").collect() == []
 
@@ -100,3 +100,15 @@ def test_files_return_every_row_of_a_repeated_id(spark, tmp_path):
     rows = sorted(read_token_files(spark, f"{tmp_path}/tokens").collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [1, 1, 2] and rows[0].ids != rows[1].ids
     assert [r.start for r in rows] == [0, len(rows[0].ids) // 2, (len(rows[0].ids) + len(rows[1].ids)) // 2]
+    assert [x.tobytes() for x in look_up(spark, f"{tmp_path}/tokens", 1)] == [r.ids for r in rows[:2]]
+
+
+def test_sequences_of_one_length_lie_together(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("one two "), (F.col("id") % 7).cast("int")).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = pack_documents(docs, WORDS).withColumn("task", F.spark_partition_id()).orderBy("sequence_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    changes = sum((a.task, a.length) != (b.task, b.length) for a, b in zip(rows, rows[1:])) + 1
+    assert changes == len({(r.task, r.length) for r in rows}) and len({r.task for r in rows if r.length == 1}) > 3
