@@ -196,9 +196,8 @@ def predict_language(text: Column, model: LanguageModel, spark) -> Column:
     @F.arrow_udf("struct<lang_pred:string,score:double,byte_bits:double>")
     def predict(texts: pa.Array) -> pa.Array:
         own, names, found = held(("languages", name), lambda: _Costs(shared.value)), shared.value.languages, []
-        rows = texts.to_pylist()
-        for i in range(0, len(rows), BATCH):
-            part = rows[i : i + BATCH]
+        for i in range(0, len(texts), BATCH):
+            part = texts.slice(i, BATCH).to_pylist()
             for coded in own.totals(part) if names else [None] * len(part):
                 if coded is None:
                     found.append((UNDETERMINED, 0.0, None))

@@ -199,8 +199,8 @@ def encode_text(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        rows, own = texts.to_pylist(), encoder(model_file)
-        return pa.concat_arrays([list_array([], pa.int32()), *(list_array(own.encode(rows[i : i + 2000]), pa.int32()) for i in range(0, len(rows), 2000))])
+        own = encoder(model_file)
+        return pa.concat_arrays([list_array([], pa.int32()), *(list_array(own.encode(texts.slice(i, 2000).to_pylist()), pa.int32()) for i in range(0, len(texts), 2000))])
 
     return ids(text)
 

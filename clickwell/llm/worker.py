@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _held: dict[Hashable, Any] = {}
 
 
 def release() -> None:
-    """Forget it, for operators that need the worker's memory themselves."""
+    """Forget it, for operators that need the worker's memory themselves, and give back what Arrow no longer uses."""
     _held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def held(key: Hashable, make: Callable[[], Any]) -> Any:
@@ -20,6 +23,7 @@ def held(key: Hashable, make: Callable[[], Any]) -> Any:
     other in the same worker don't add up.
     """
     if key not in _held:
-        _held.clear()
+        release()
         _held[key] = make()
+    pa.default_memory_pool().release_unused()  # large texts leave gaps behind
     return _held[key]
