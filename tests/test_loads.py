@@ -262,7 +262,7 @@ def test_mart_load_checks_only_events_appended_since_the_last_merge(spark, wh):
     ], EVENT_FEED)
     load_raw(wh, users_feed(spark).limit(0), more, "run2")
     load_staging(wh, "test", "2026-08-02 00:00:00", "run2")
-    candidates, _ = candidate_events(wh)
+    candidates, *_ = candidate_events(wh)
     assert sorted(r["event_id"] for r in candidates.collect()) == [40]
     expected = rows(insert_missing(first_facts, wh.table("stg.events"), "event_id"))
     load_marts(wh, "run2")
