@@ -72,12 +72,17 @@ def spliced_anchors(text: Column, start: Column, start_anchors: Column, end_anch
     An anchor depends on its own characters alone, so those of both parts are taken over, and only the seam is read.
     """
     seam = F.greatest(start - (LENGTH - 1), F.lit(0))
-    size = F.char_length(text) - start
-    across = F.transform(anchors(F.substring(text, seam + 1, start - seam + LENGTH - 1)), lambda a: F.struct((a["place"] + seam).alias("place"), a["mark"].alias("mark")))
-    after = F.transform(
-        F.filter(end_anchors, lambda a: a["place"] + LENGTH <= size), lambda a: F.struct((a["place"] + start).alias("place"), a["mark"].alias("mark"))
-    )
-    return F.concat(F.filter(start_anchors, lambda a: a["place"] + LENGTH <= start), across, after)
+    # Worked out once, not for each anchor.
+    sizes = F.struct(start.alias("start"), (F.char_length(text) - start).alias("rest"), seam.alias("seam"))
+
+    def join(at: Column) -> Column:
+        moved = lambda found, by: F.transform(found, lambda a: F.struct((a["place"] + by).alias("place"), a["mark"].alias("mark")))
+        before = F.filter(start_anchors, lambda a: a["place"] + LENGTH <= at["start"])
+        across = anchors(F.substring(text, at["seam"] + 1, at["start"] - at["seam"] + LENGTH - 1))
+        after = F.filter(end_anchors, lambda a: a["place"] + LENGTH <= at["rest"])
+        return F.concat(before, moved(across, at["seam"]), moved(after, at["start"]))
+
+    return let(sizes, join)
 
 
 def as_text(found: Column) -> Column:
