@@ -23,24 +23,32 @@ ROWS_PER_RANGE = 500
 RANGES = 65_536
 
 
+def _smaller(values: Column, distance: int) -> Column:
+    """For each value that has another one ``distance`` places on, the smaller of the two."""
+    kept = F.greatest(F.size(values) - distance, F.lit(0))
+    return F.zip_with(F.slice(values, F.lit(1), kept), F.slice(values, F.lit(distance + 1), kept), lambda a, b: F.least(a, b))
+
+
 def _anchors(text: Column) -> Column:
     """The closed syncmers of ``LENGTH`` characters, whose inner substrings are pairs, as structs of place and hash."""
     last = LENGTH - 2  # the pairs of a run start at 0..last
 
     def choose(pairs: Column) -> Column:
-        def anchor(first: Column, i: Column) -> Column:
-            final = F.get(pairs, i + last)
-            # Most runs fail one of the first comparisons, and the others are skipped.
-            starts = reduce(and_, [first <= F.get(pairs, i + j) for j in range(1, last)])
-            ends = reduce(and_, [final <= F.get(pairs, i + j) for j in range(last - 1, 0, -1)])
-            covering = [first, *(F.get(pairs, i + j) for j in range(2, last, 2)), final]
-            return F.when(starts & final.isNotNull() | ends, F.struct(i.alias("place"), F.hash(*covering).alias("mark")))
+        def among(neighbours: Column) -> Column:
+            def anchor(edge: Column, i: Column) -> Column:
+                # The smaller edge must not exceed any inner pair; these are compared two at a time.
+                least = reduce(and_, [edge <= F.get(neighbours, i + min(j, last - 2)) for j in range(1, last, 2)])
+                covering = [F.get(pairs, i + j) for j in range(0, last + 1, 2)]
+                return F.when(least, F.struct(i.alias("place"), F.hash(*covering).alias("mark")))
+
+            return F.array_compact(F.transform(_smaller(pairs, last), anchor))
 
-        return F.array_compact(F.transform(pairs, anchor))
+        return let(_smaller(pairs, 1), among)
 
     def pair_up(characters: Column) -> Column:
-        pairs = F.transform(characters, lambda x, i: F.hash(x, F.get(characters, i + 1)))
-        return let(F.slice(pairs, F.lit(1), F.greatest(F.size(pairs) - 1, F.lit(0))), choose)
+        kept = F.greatest(F.size(characters) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(characters, F.lit(1), kept), F.slice(characters, F.lit(2), kept), lambda a, b: F.hash(a, b))
+        return let(pairs, choose)
 
     return let(F.split(text, ""), pair_up)
 
