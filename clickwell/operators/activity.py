@@ -21,13 +21,17 @@ def daily_activity(events: DataFrame) -> DataFrame:
     return days.join(new, "event_date", "left").fillna(0, ["new_users"])
 
 
-def _sessions(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Join rows of ``start``, ``end`` and counts that follow each other without a break."""
+def number_sessions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``start`` and ``end`` with ``session``, one number for those that follow each other without a break."""
     order = Window.partitionBy(*keys).orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = before.isNull() | (F.col("start") > before + F.expr(SESSION_BREAK))
-    numbered = rows.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(order))
-    return numbered.groupBy(*keys, "session").agg(
+    return rows.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(order)).drop("begins")
+
+
+def _sessions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows of ``start``, ``end`` and counts that follow each other without a break."""
+    return number_sessions(rows, keys).groupBy(*keys, "session").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"), F.sum("transactions").alias("transactions")
     ).drop("session")
 

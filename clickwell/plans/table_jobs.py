@@ -25,7 +25,7 @@ from clickwell.errors import ConstraintViolation, LoadStopped
 from clickwell.operators import lookups, quality
 from clickwell.operators import staging as staging_rules
 from clickwell.operators.constraints import duplicate_keys, null_report
-from clickwell.operators import activity, audience, history, journeys
+from clickwell.operators import accounts, activity, audience, history, items, journeys
 from clickwell.operators.keyed import first_per_key, ignored_rows, insert_missing, last_per_key, unseen, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
 from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
@@ -39,6 +39,7 @@ from clickwell.plans.warehouse import Warehouse, rows_frame
 from clickwell.session import new_work_dir
 from clickwell.sources.csv import export_csv, read_events_export, read_users_export
 from clickwell.sources.parquet import read_clickstream_parquet
+from clickwell.streaming.visits import follow_visits, visits
 
 # Run parameters used by the jobs below: the source label, the load time of
 # a run (and of its replay), the busiest visitor, a week and an event type.
@@ -643,3 +644,24 @@ def active_users_in_spans(spark, tables_dir):
     path = new_work_dir(spark, "daily-users")
     audience.daily_users(table(spark, tables_dir, "fact_events")).write.parquet(path)
     return audience.active_users(spark.read.parquet(path))
+
+
+def link_user_accounts(spark, tables_dir):
+    """The person behind each account, by all emails that the exports and RAW ever gave it."""
+    feed, stored_users = (table(spark, tables_dir, name).select("user_id", "email") for name in ("user_feed", "raw_users"))
+    return accounts.linked_accounts(feed.union(stored_users))
+
+
+def item_importance(spark, tables_dir):
+    """Items ranked by how visitors of the clickstream move between them."""
+    clickstream = table(spark, tables_dir, "clickstream")
+    return items.item_importance(journeys.journey_clicks(clickstream), clickstream.select("itemid"))
+
+
+def live_visits(spark, tables_dir):
+    """Every visit in the clickstream, read as a stream."""
+    # The stream gets a pattern, since its path could not name a single file otherwise.
+    stream = spark.readStream.schema(table(spark, tables_dir, "clickstream").schema).parquet(f"{tables_dir}/{{clickstream}}.parquet")
+    actions = new_work_dir(spark, "visits")
+    follow_visits(stream, actions, new_work_dir(spark, "visits-progress"))
+    return visits(spark, actions)
