@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.llm.components import connected_components, stored
+from clickwell.operators.graph import connected_components, stored
 from clickwell.llm.worker import release
 
 WORDS = 5
