@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -166,21 +167,30 @@ class PieceEncoder:
         return [np.frombuffer(b"".join(map(ids_of, w)) + end, dtype="<i4") for w in words]
 
     @property
-    def surfaces(self) -> list[bytes]:
+    def surfaces(self) -> pa.Array:
         """The bytes each id stands for."""
         if not hasattr(self, "_surfaces"):
-            self._surfaces = [b""] * self.size
+            surfaces = [b""] * self.size
             for piece, i in self.pieces.items():
-                self._surfaces[i] = piece.replace(SPACE, " ").encode()
+                surfaces[i] = piece.replace(SPACE, " ").encode()
             for b, i in enumerate(self.byte_ids):
-                self._surfaces[i] = bytes([b])
-            self._surfaces[self.library.unk_id()] = " ⁇ ".encode()
+                surfaces[i] = bytes([b])
+            surfaces[self.library.unk_id()] = " ⁇ ".encode()
+            self._surfaces = pa.array(surfaces, pa.large_binary())
         return self._surfaces
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids that :meth:`encode` made, without the space put before it."""
-        text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of arrays of ids that :meth:`encode` made, without the space put before them.
+
+        The bytes of all ids lie one after the other; a text ends where its last id's bytes do.
+        """
+        starts = ids.offsets.to_numpy()
+        parts = self.surfaces.take(ids.values[starts[0] : starts[-1]])
+        _, ends, data = parts.buffers()
+        ends = np.frombuffer(ends, dtype=np.int64) if len(parts) else np.zeros(1, dtype=np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(ends[starts - starts[0]]), data or pa.py_buffer(b""))
+        texts = pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.large_string())).cast(pa.string())
 
 
 def encoder(model_file: str) -> PieceEncoder:
@@ -210,7 +220,6 @@ def decode_ids(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        own = encoder(model_file)
-        return pa.array([None if not a.is_valid else own.decode(a.values.to_numpy().tolist()) for a in arrays], type=pa.string())
+        return encoder(model_file).decode(arrays)
 
     return text(ids)

@@ -4,11 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickwell.llm.packing import pack_documents, piece_lengths
-from clickwell.llm.sentencepiece_bpe import decode_ids, encode_text, encoder
+from clickwell.llm.sentencepiece_bpe import decode_ids, encode_text, encoder, list_array
 from clickwell.llm.token_files import PerfectHash, TokenIndex, look_up, read_token_files, write_token_files
 from clickwell.llm.word_tokens import word_tokenizer
 from tests.llm.conftest import tokenizer
@@ -27,9 +28,17 @@ def test_sentencepiece_ids_and_texts_equal_the_library():
     import sentencepiece
 
     library, own, texts = sentencepiece.SentencePieceProcessor(model_file=PIECES), encoder(PIECES), made_up_texts(3000)
-    for text, ids in zip(texts, own.encode(texts)):
+    encoded = own.encode(texts)
+    for text, ids, back in zip(texts, encoded, own.decode(list_array(encoded, pa.int32())).to_pylist()):
         assert ids.tolist() == [*library.encode(text), library.eos_id()], text
-        assert own.decode(ids.tolist()) == library.decode(ids.tolist()), text
+        assert back == library.decode(ids.tolist()), text
+
+
+def test_decoding_parts_of_a_column():
+    own = encoder(PIECES)
+    arrays = pa.array([[own.end_id], None, own.encode(["two words"])[0].tolist(), []], pa.list_(pa.int32()))
+    assert own.decode(arrays).to_pylist() == ["", None, "two words", ""]
+    assert own.decode(arrays[1:3]).to_pylist() == [None, "two words"] and own.decode(arrays[:0]).to_pylist() == []
 
 
 def test_sentencepiece_columns(spark, odd_docs, no_docs):
