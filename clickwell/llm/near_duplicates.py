@@ -2,10 +2,10 @@
 
 Documents get MinHash signatures, cut into bands so that a pair at the threshold
 shares a band with the wanted probability.  Documents with equal n-gram sets are
-handled as one.  Those that share a band, directly or through others, form a
-candidate group; its texts meet in one place, where every pair is verified on the
-full n-gram sets.  Large groups are cut into blocks, and each pair of blocks is a task of
-its own.  Pairs are counted where they are found and never written out.
+handled as one.  Texts are shuffled on their band hashes, and those that meet there
+are verified on the full n-gram sets; a pair that shares several bands counts in the
+first of them.  Bands with many texts are cut into blocks, and each pair of blocks is a
+task of its own.  Pairs are counted where they are found and never written out.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def _signature(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> n
 
 
 def sketch(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """``id``, the number of n-grams, a hash of the n-gram set and one for each band."""
+    """``id`` and ``text_hash``, the number of n-grams, a hash of the n-gram set and one for each band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
@@ -94,20 +94,17 @@ def sketch(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
                 sets.append(xxhash.xxh3_128_digest(grams.tobytes()))
                 signature = _signature(grams, factors, offsets)
                 keys.append([xxhash.xxh3_64_intdigest(signature[i * rows : (i + 1) * rows].tobytes(), seed=i) - (1 << 63) for i in range(bands)])
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["id", "grams", "set_hash", "bands"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["id", "text_hash", "grams", "set_hash", "bands"])
 
-    return docs.mapInArrow(run, "id long, grams long, set_hash binary, bands array<long>")
+    return docs.mapInArrow(run, "id long, text_hash long, grams long, set_hash binary, bands array<long>")
 
 
-def count_links(sets: list[np.ndarray], split: int | None, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set that has any, the others that are at least ``threshold`` alike.  With ``split``,
-    only pairs of a set before that position and one from it on."""
-    if split is not None and not 0 < split < len(sets):
-        return
-    sizes = np.array([len(s) for s in sets], dtype=np.float64)
-    grams, at = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
-    shared = np.bincount(at, minlength=len(grams)) > 1  # the others are in no intersection
+def shared_items(sets: list[np.ndarray], split: int | None = None) -> np.ndarray:
+    """How many items each two sets have in common.  With ``split``, only for pairs of a set
+    before that position and one from it on; the rest is 0."""
+    items, at = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = np.bincount(at, minlength=len(items)) > 1  # the others are in no intersection
     place = np.cumsum(shared) - 1
     row, column = row[shared[at]], place[at[shared[at]]]
     order = np.argsort(column, kind="stable")
@@ -124,47 +121,80 @@ def count_links(sets: list[np.ndarray], split: int | None, threshold: float) ->
             across = part[:split] @ part[split:].T
             common[:split, split:] += across
             common[split:, :split] += across.T
-    alike = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
-    np.fill_diagonal(alike, False)
+    return common
+
+
+def open_pairs(bands: list[np.ndarray], band: int, ids: np.ndarray, split: int | None) -> np.ndarray:
+    """Which texts of a band have to be compared there: all pairs, but for those that share an earlier band.
+    With ``split``, only pairs of a text before that position and one from it on."""
+    pairs = shared_items([b[b < band] for b in bands], split) == 0
+    pairs &= ids[:, None] != ids
     if split is not None:
-        alike[:split, :split] = alike[split:, split:] = False
-    for i in np.flatnonzero(alike.any(axis=1)).tolist():
-        yield i, np.flatnonzero(alike[i])
+        pairs[:split, :split] = pairs[split:, split:] = False
+    return pairs
+
+
+def alike(sets: list[np.ndarray], split: int | None, threshold: float) -> np.ndarray:
+    """Which sets are at least ``threshold`` alike by Jaccard."""
+    common = shared_items(sets, split)
+    sizes = np.array([len(s) for s in sets], dtype=np.float64)
+    return common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
 
 
 def _verify(words: int, threshold: float):
-    """Links within each candidate group, or between two blocks of one."""
+    """Links within the bands of a task, or between two blocks of one."""
+
+    def links(rows: pa.Table, band: int, left: int, right: int) -> Iterator[tuple[int, int, int]]:
+        split = None if left == right else int((rows.column("block").to_numpy() == left).sum())
+        if len(rows) < 2 or split in (0, len(rows)):
+            return
+        ids, copies = rows.column("id").to_numpy(), rows.column("copies").to_numpy()
+        pairs = open_pairs([np.array(b) for b in rows.column("bands").to_pylist()], band, ids, split)
+        needed = np.flatnonzero(pairs.any(axis=1))
+        if not len(needed):
+            return
+        split = None if split is None else int((needed < split).sum())
+        pairs, ids, copies = pairs[np.ix_(needed, needed)], ids[needed], copies[needed]
+        pairs &= alike([gram_hashes(t, words) for t in rows.column("text").take(needed).to_pylist()], split, threshold)
+        root = np.arange(len(ids))
+        linked = [(i, np.flatnonzero(pairs[i])) for i in np.flatnonzero(pairs.any(axis=1)).tolist()]
+        for i, others in linked:
+            joined = np.unique(root[np.append(others, i)])
+            root[np.isin(root, joined)] = joined[0]
+        for i, others in linked:
+            yield int(ids[i]), int(ids[root[i]]), int(copies[others].sum())
 
     def run(table: pa.Table) -> pa.Table:
         release()
-        table = table.sort_by([("component", "ascending"), ("left", "ascending"), ("right", "ascending"), ("block", "ascending"), ("id", "ascending"), ("text", "ascending")])
-        keys = list(zip(*(table.column(c).to_pylist() for c in ("component", "left", "right"))))
-        blocks, ids, weights, texts = (table.column(c) for c in ("block", "id", "copies", "text"))
-        ids, weights, blocks = ids.to_numpy(), weights.to_numpy(), blocks.to_numpy()
-        found, start = [], 0
-        while start < len(keys):
-            end = start
-            while end < len(keys) and keys[end] == keys[start]:
-                end += 1
-            _, left, right = keys[start]
-            _, once = np.unique(ids[start:end], return_index=True)
-            rows = start + np.sort(once)  # a repeated id is one document
-            if len(rows) > 1:
-                split = None if left == right else int((blocks[rows] == left).sum())
-                root = np.arange(len(rows))
-                links = []
-                for i, others in count_links([gram_hashes(texts[i].as_py(), words) for i in rows.tolist()], split, threshold):
-                    links.append((i, int(weights[rows[others]].sum())))
-                    joined = np.unique(root[np.append(others, i)])
-                    root[np.isin(root, joined)] = joined[0]
-                found += [(int(ids[rows[i]]), int(ids[rows[root[i]]]), n) for i, n in links]
-            start = end
+        place = ["band", "left", "right"]
+        table = table.sort_by([(c, "ascending") for c in (*place, "block", "set_hash", "id")])
+        keys, sets = np.stack([table.column(c).to_numpy() for c in place]), np.array(table.column("set_hash").to_pylist())
+        new = np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]
+        once = np.flatnonzero(new | np.r_[True, sets[1:] != sets[:-1]])  # rows may repeat an id with its text
+        table, keys, starts = table.take(once), keys[:, once], np.flatnonzero(new[once])
+        found = []
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(table)]):
+            found += links(table.slice(start, end - start), *keys[:, start].tolist())
         a, b, n = zip(*found) if found else ((), (), ())
         return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(n, pa.int64())], names=["id", "linked", "links"])
 
     return run
 
 
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """``band``, how many sets meet there, ``n``, and the ``blocks`` they are cut into.  Of bands
+    where the same sets meet, only the first is listed."""
+    places = sets.select("id", "set_hash", "grams", F.explode("bands").alias("band"))
+    found = places.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("grams").alias("grams"),
+        F.bit_xor(F.xxhash64("set_hash")).alias("members"),
+        F.bit_xor(F.xxhash64(F.lit(1), "set_hash")).alias("members_again"),
+    )
+    found = found.where("n > 1").groupBy("n", "grams", "members", "members_again").agg(F.min("band").alias("band"))
+    return found.select("band", "n", "grams", F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("grams") / BLOCK_GRAMS)).alias("blocks"))
+
+
 def find_near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -178,40 +208,34 @@ def find_near_duplicates(
     ``links`` is the number of other documents whose n-gram sets are at least
     ``threshold`` alike by Jaccard; documents linked over any number of steps share the
     class, named by its smallest id.  NULL, empty and wordless texts link with nothing.
-    Rows with a NULL id are left out; rows that repeat an id belong to one
-    document.  The ids are whole numbers.
+    Rows with a NULL id have a NULL class and no links; rows that repeat an id belong to
+    one document, which has the links of all its texts.  The ids are whole numbers.
     """
     bands, rows = choose_bands(threshold, recall)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")).where("id IS NOT NULL")
     sketches = stored(sketch(texts, words, bands, rows), "sketches")
 
     # Equal n-gram sets count as one, under their smallest id.
     sets = sketches.where("grams > 0").groupBy("set_hash").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by(F.struct("grams", "bands"), "id").alias("first")
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by(F.struct("text_hash", "grams", "bands"), "id").alias("first")
     )
     sets = stored(sets.select("set_hash", "id", "copies", "first.*"), "sets")
 
-    # Candidates: each set is linked with the smallest id in each of its bands.
-    places = sets.select("id", F.explode("bands").alias("band"))
-    heads = places.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = stored(connected_components(places.join(heads, "band").where("id <> head").select("id", "head").distinct()), "candidates")
-    members = candidates.withColumnRenamed("node", "id").join(sets.select("id", "copies", "grams"), "id")
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("grams") / BLOCK_GRAMS)).alias("blocks"),
-    )
-    members = stored(members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")), "members")
-
-    # A block meets every block of its group, itself included.  Small groups share tasks.
-    total = members.agg(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("grams") / BLOCK_GRAMS)).first()[0] or 0
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(4 * math.ceil(total) + 1))).otherwise(F.xxhash64("component", "left", "right"))
-    pairs = (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    # A block meets every block of its band, itself included.  Small bands share tasks.
+    buckets = stored(shared_bands(sets), "bands")
+    total = buckets.agg(F.greatest(F.sum("n") / BLOCK_DOCUMENTS, F.sum("grams") / BLOCK_GRAMS)).first()[0] or 0
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), F.lit(4 * math.ceil(total) + 1))).otherwise(F.xxhash64("band", "left", "right"))
+    places = (
+        sets.select("set_hash", "id", "text_hash", "copies", "bands", F.explode("bands").alias("band"))
+        .join(buckets.select("band", "blocks"), "band")
+        .withColumn("block", F.pmod(F.xxhash64("set_hash"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .withColumn("task", task)
-        .select("id", "copies", "component", "block", "left", "right", "task")
+        .drop("blocks", "other")
     )
     # Candidates grow with the corpus, so the join with their texts never relies on a broadcast.
-    links = texts.join(pairs.hint("merge"), "id").groupBy("task").applyInArrow(_verify(words, threshold), "id long, linked long, links long")
+    links = texts.join(places.hint("merge"), ["id", "text_hash"]).groupBy("task").applyInArrow(_verify(words, threshold), "id long, linked long, links long")
     links = stored(links, "verified")
 
     classes = connected_components(links.select("id", "linked")).withColumnsRenamed({"node": "id", "component": "class_id"})
@@ -221,6 +245,7 @@ def find_near_duplicates(
         .join(classes, "id", "left")
         .select("set_hash", F.coalesce("class_id", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     )
+    nameless = docs.where(F.col(id_column).cast("long").isNull()).select(F.lit(None).cast("long"), F.lit(None).cast("long"), F.lit(0).cast("long"))
     return sketches.select("id", "set_hash").join(found, "set_hash", "left").select(
         F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links")
-    )
+    ).union(nameless)

@@ -8,7 +8,7 @@ import pytest
 
 from clickwell.operators.graph import connected_components
 from clickwell.llm.exact_duplicates import distinct_texts, find_exact_duplicates
-from clickwell.llm.near_duplicates import choose_bands, count_links, find_near_duplicates, gram_hashes
+from clickwell.llm.near_duplicates import WORDS, alike, choose_bands, find_near_duplicates, gram_hashes, open_pairs, shared_bands, sketch
 
 
 def test_spilled_tables_find_the_same_texts():
@@ -55,18 +55,41 @@ def test_bands_reach_the_wanted_recall():
         choose_bands(0.1, 0.9999, 10)
 
 
-def test_links_between_blocks_add_up():
+def test_pairs_of_blocks_add_up():
     draw = np.random.default_rng(2)
     sets = [np.unique(draw.integers(0, 30, 60)).astype(np.uint64) for _ in range(30)]
-    whole = {i: set(x.tolist()) for i, x in count_links(sets, None, 0.8)}
+    whole = alike(sets, None, 0.8)
     for i, a in enumerate(sets):
-        alike = {j for j, b in enumerate(sets) if i != j and len(np.intersect1d(a, b)) / len(np.union1d(a, b)) >= 0.8}
-        assert whole.get(i, set()) == alike
-    parts = [count_links(sets[:12], None, 0.8), ((i + 12, x + 12) for i, x in count_links(sets[12:], None, 0.8)), count_links(sets, 12, 0.8)]
-    joined = {}
-    for i, x in (pair for part in parts for pair in part):
-        joined.setdefault(i, set()).update(x.tolist())
-    assert joined == whole
+        assert whole[i].tolist() == [len(np.intersect1d(a, b)) / len(np.union1d(a, b)) >= 0.8 for b in sets]
+    assert (alike(sets, 12, 0.8)[:12, 12:] == whole[:12, 12:]).all()
+
+
+def test_a_pair_is_compared_in_its_first_shared_band_only():
+    bands = [np.array(b) for b in ([-5, 2, 9], [2, 9], [-5, 9], [9], [9])]
+    ids = np.array([0, 1, 2, 3, 3])
+    pairs = open_pairs(bands, 9, ids, None)
+    assert {(i, j) for i, j in zip(*np.nonzero(pairs)) if i < j} == {(0, 3), (0, 4), (1, 2), (1, 3), (1, 4), (2, 3), (2, 4)}
+    assert {(i, j) for i, j in zip(*np.nonzero(open_pairs(bands, 9, ids, 2))) if i < j} == {(0, 3), (0, 4), (1, 2), (1, 3), (1, 4)}
+    assert not open_pairs(bands[:2], 2, ids[:2], None)[0, 0] and open_pairs(bands[:2], 2, ids[:2], None)[0, 1]
+
+
+def test_chains_of_unlike_texts_do_not_meet_in_one_place(spark):
+    draw = random.Random(8)
+    passages = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(25)) for _ in range(603)]
+    texts = spark.createDataFrame([(i, " ".join(passages[i : i + 4]), i) for i in range(600)], "id long, text string, text_hash long")
+    sets = sketch(texts, WORDS, *choose_bands())
+    links = [b for b in sets.select("id", "bands").collect()]
+    firsts: dict[int, int] = {}
+    joined = sum(firsts.setdefault(band, r.id) != r.id for r in links for band in r.bands)
+    assert joined > 600  # the texts form long chains through shared bands
+    assert max(r.n for r in shared_bands(sets).collect()) <= 4
+
+
+def test_rows_without_an_id_and_with_repeated_ids(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text), (None, text), (1, text), (2, text + " more"), (2, "something else entirely"), (3, "something else entirely"), (2, text + " more")]
+    found = sorted(map(tuple, find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert [r[:2] for r in found] == [(1, 1), (2, 1), (2, 1), (2, 1), (3, 1), (None, None), (None, None)]
 
 
 @pytest.mark.parametrize("block", [1000, 15])
