@@ -13,7 +13,8 @@ table.  Every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import logging
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from clickwell.errors import ConstraintViolation, LoadStopped
 from clickwell.operators import lookups, quality
 from clickwell.operators import staging as staging_rules
 from clickwell.operators.constraints import duplicate_keys, null_report
-from clickwell.operators import accounts, activity, audience, history, items, journeys
+from clickwell.operators import accounts, activity, audience, history, items, journeys, propensity
+from clickwell.operators.graph import stored
 from clickwell.operators.keyed import first_per_key, ignored_rows, insert_missing, last_per_key, unseen, upsert
 from clickwell.operators.layout import with_event_date, write_clustered
 from clickwell.operators.staging import add_lineage, drop_incomplete, stage_events, staged_events
@@ -50,6 +52,8 @@ HEAVY_USER = 99000017
 WEEK_START = "2026-04-06 00:00:00"
 WEEK_END = "2026-04-13 00:00:00"
 LOOKUP_TYPE = "transaction"
+#: Visitors are scored as they stood then, for the days that follow.
+SCORED_AT, SCORED_DAYS = datetime(2026, 6, 15, tzinfo=timezone.utc), 30
 FEED_ORDER = ("export_no", "line_no")
 
 STORED = {
@@ -639,6 +643,19 @@ def find_crawlers(spark, tables_dir):
     return journeys.busiest_days(journeys.journey_clicks(table(spark, tables_dir, "clickstream")))
 
 
+def purchase_propensity(spark, tables_dir):
+    """How likely each visitor is to buy in the next 30 days, learned from the days before.
+
+    The quality on those 30 days is logged; it doesn't affect the scores.
+    """
+    clicks = journeys.journey_clicks(table(spark, tables_dir, "clickstream"))
+    cutoff = int(SCORED_AT.timestamp() * 1000)
+    scores = stored(propensity.purchase_propensity(clicks, cutoff, SCORED_DAYS), "propensity")
+    quality_row = propensity.propensity_quality(scores, propensity.buyers(clicks, cutoff, SCORED_DAYS)).first()
+    logging.getLogger(__name__).info("purchase propensity: %s", quality_row.asDict())
+    return scores
+
+
 def active_users_in_spans(spark, tables_dir):
     """Estimated active users of the last 7 and 30 days for each date, from stored daily summaries of the facts."""
     path = new_work_dir(spark, "daily-users")
