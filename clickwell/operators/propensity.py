@@ -16,23 +16,23 @@ from pyspark.sql import functions as F
 from clickwell.operators.journeys import DAY
 
 KINDS = ("view", "addtocart", "transaction")
-#: Days back over which actions are counted, besides all time.
-RECENT = (7, 30)
+#: Days back over which actions are counted.
+RECENT = (7, 30, 60)
 
 
 def behaviour(clicks: DataFrame, until: int) -> DataFrame:
-    """Each visitor with an action before ``until``: how much they did, how lately and for how long.
+    """Each visitor with an action before ``until``: how much they did lately, and when they were last seen.
 
+    Nothing here grows with the length of the record, so that the values mean the same at any time.
     Counts and days enter as logarithms, so that a crawler's don't outweigh everyone's.
     """
     age = (F.lit(until) - F.col("at")) / DAY
     counts = [
-        F.log1p(F.count(F.when((F.col("event_type") == kind) & (age <= days), 1))).alias(f"{kind}_{name}")
+        F.log1p(F.count(F.when((F.col("event_type") == kind) & (age <= days), 1))).alias(f"{kind}_{days}d")
         for kind in KINDS
-        for name, days in (("ever", float("inf")), *((f"{n}d", n) for n in RECENT))
+        for days in RECENT
     ]
-    times = [F.log1p(F.min(age)).alias("since_last"), F.log1p(F.max(age)).alias("since_first")]
-    return clicks.where(F.col("at") < until).groupBy("user_id").agg(*counts, *times)
+    return clicks.where(F.col("at") < until).groupBy("user_id").agg(*counts, F.log1p(F.min(age)).alias("since_last"))
 
 
 def buyers(clicks: DataFrame, start: int, days: int) -> DataFrame:
