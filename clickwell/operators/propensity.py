@@ -6,11 +6,9 @@ bought since.  It then scores them as they stand at the cutoff.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.operators.journeys import DAY
@@ -45,15 +43,22 @@ def labelled(visitors: DataFrame, bought: DataFrame) -> DataFrame:
     return visitors.join(bought.withColumn("label", F.lit(1.0)), "user_id", "left").fillna(0.0, ["label"])
 
 
-def learn_propensity(clicks: DataFrame, cutoff: int, days: int = 30) -> PipelineModel | None:
-    """A model of who buys within ``days``, from actions before ``cutoff`` alone; None if nobody came early enough to learn from."""
+def learn_propensity(clicks: DataFrame, cutoff: int, days: int = 30) -> Column | None:
+    """The probability of a purchase within ``days`` for rows of :func:`behaviour`, learned from actions before ``cutoff`` alone.
+
+    None if nobody came early enough to learn from.  The column holds only the learned weights: the fitted model also
+    holds its training summary and with it the session, which can't be sent to executors once the session has observed rows.
+    """
     past = clicks.where(F.col("at") < cutoff)
     start = cutoff - days * DAY
     examples = labelled(behaviour(past, start), buyers(past, start, days))
     if examples.isEmpty():
         return None
     features = [c for c in examples.columns if c not in ("user_id", "label")]
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=1e-4, maxIter=50)]).fit(examples)
+    examples = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(examples)
+    strength = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, features)), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-strength))
 
 
 def purchase_propensity(clicks: DataFrame, cutoff: int, days: int = 30) -> DataFrame:
@@ -63,10 +68,8 @@ def purchase_propensity(clicks: DataFrame, cutoff: int, days: int = 30) -> DataF
     Without earlier visitors to learn from, all scores are 0.
     """
     visitors = behaviour(clicks, cutoff)
-    model = learn_propensity(clicks, cutoff, days)
-    if model is None:
-        return visitors.select("user_id", F.lit(0.0).alias("score"))
-    return model.transform(visitors).select("user_id", vector_to_array("probability")[1].alias("score"))
+    probability = learn_propensity(clicks, cutoff, days)
+    return visitors.select("user_id", (F.lit(0.0) if probability is None else probability).alias("score"))
 
 
 def propensity_quality(scores: DataFrame, bought: DataFrame) -> DataFrame:

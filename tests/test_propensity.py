@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from clickwell.operators.journeys import DAY
 from clickwell.operators.propensity import behaviour, buyers, propensity_quality, purchase_propensity
@@ -34,6 +36,14 @@ def test_regular_buyers_score_higher_and_later_rows_change_nothing(spark):
     assert quality.ranked_right > 0.9 and quality.mean_score == pytest.approx(quality.share, rel=0.25)
 
 
+def test_scores_in_a_session_that_has_observed_rows(spark):
+    seen = Observation()
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).count() == 3 and seen.get == {"rows": 3}
+    rows = made_up_clicks()
+    scores = purchase_propensity(spark.createDataFrame(rows, CLICKS), CUTOFF).collect()
+    assert {r.user_id for r in scores} == {r[0] for r in rows if r[4] < CUTOFF} and len({r.score for r in scores}) > 100
+
+
 def test_quality_counts_pairs(spark):
     scores = spark.createDataFrame([(1, 0.9), (2, 0.5), (3, 0.5), (4, 0.1), (5, 0.7)], "user_id long, score double")
     found = propensity_quality(scores, spark.createDataFrame([(1,), (2,), (9,)], "user_id long")).first()
