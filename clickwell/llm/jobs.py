@@ -78,8 +78,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality, learned from the labels of the documents that aren't held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    return score_quality(docs, learn_quality(docs, labels)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+    model = learn_quality(docs.where(~held_out(F.col("doc_id"))), read_table(spark, tables_dir, "labels"))
+    return score_quality(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def indexed_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

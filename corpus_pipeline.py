@@ -20,8 +20,8 @@ from clickwell.llm.quality import learn_quality, score_quality
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose predicted quality is good; all of them if none is labelled as bad.  NULL and empty texts are scored as well."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    return score_quality(docs, learn_quality(docs, labels)).where("predicted = 1").select(docs.columns)
+    model = learn_quality(docs.where(~held_out(F.col("doc_id"))), read_table(spark, tables_dir, "labels"))
+    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickwell.llm.jobs import document_languages, quality_scores
 from clickwell.llm.language_id import fit_model, identify_languages, learn_languages
-from clickwell.llm.quality import FEATURES, fit_ranker, learn_quality, score_quality
+from clickwell.llm.quality import FEATURES, fit_ranker, learn_quality, score_quality, text_features
 from clickwell.llm.sharding import assign_shards, lookup_table
 from tests.conftest import data_dir
 
@@ -40,6 +40,19 @@ def test_preferences_set_the_weights():
     assert ((strength >= ranker.threshold) == good).mean() > 0.98
 
 
+def test_every_labelled_document_counts(spark):
+    # Made-up texts: more capitals and fewer digits are better, with some labels the wrong way round.
+    docs = spark.range(24_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat_ws(" ", F.expr("repeat('AB ', int(hash(id, 1) & 7))"), F.expr("repeat('12 ', int(hash(id, 2) & 7))"), F.expr("repeat('word ', 3 + int(hash(id, 3) & 7))")).alias("text"),
+        F.expr("int((hash(id, 1) & 7) + (hash(id, 4) & 3) > (hash(id, 2) & 7))").alias("quality"),
+    )
+    rows = docs.orderBy("doc_id").collect()
+    every = fit_ranker(np.array([text_features(r.text) for r in rows]), np.array([r.quality == 1 for r in rows]))
+    found = learn_quality(docs, docs)
+    assert found.weights == pytest.approx(every.weights, rel=1e-6, abs=1e-6) and found.threshold == pytest.approx(every.threshold, abs=1e-6)
+
+
 def test_held_out_languages(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).select("doc_id", "lang")
     rows = document_languages(spark, data_dir("sf0.01")).where("held_out").join(docs, "doc_id").collect()
