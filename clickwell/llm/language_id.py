@@ -25,8 +25,6 @@ from clickwell.llm.worker import held
 
 #: The longest context, in bytes.
 ORDER = 4
-#: About how many labelled documents per language the statistics are learned from.
-DOCUMENTS_PER_LANGUAGE = 1_000
 #: Words whose costs a worker keeps; beyond that it starts afresh.
 REMEMBERED_WORDS = 500_000
 #: Texts whose new words are looked up together.
@@ -133,12 +131,10 @@ def _freeze(counted: pa.Table) -> LanguageModel:
     return model
 
 
-def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """A model of every language in ``docs``, from a sample that is bounded for each.
+def learn_languages(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
+    """A model of every language in ``docs``, from all documents that have a text and a language.
 
-    Rows without text or language teach nothing.  The sample goes by the hash of the
-    ids, more sparsely the more rows a language has.  Byte contexts are counted over all of it,
-    and only their counts come to the driver.
+    Words and then byte contexts are counted by Spark.  Only the counts of the different contexts come to the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,25 +142,15 @@ def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str
             if batch.num_rows:
                 yield from _context_counts(*(batch.column(i).to_pylist() for i in range(3))).to_batches()
 
-    sample = _sample(docs, id_column, text_column, language_column)
+    named = docs.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).where("language IS NOT NULL")
     words = (
-        sample.select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+        named.select("language", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word <> ''").groupBy("language", "word").count().select("word", "language", "count")
     )
     contexts = words.mapInArrow(count, "language string, length int, gram long, count long")
     return _freeze(contexts.groupBy("language", "length", "gram").agg(F.sum("count").alias("count")).toArrow())
 
 
-def _sample(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
-    """``language`` and ``text`` of about ``DOCUMENTS_PER_LANGUAGE`` documents of each language."""
-    texts = docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text"))
-    named = texts.where("language IS NOT NULL AND id IS NOT NULL")
-    rows = named.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
-    rows = docs.sparkSession.createDataFrame(rows.toArrow())  # one row per language
-    draw = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    return named.join(F.broadcast(rows), "language").where(draw * F.col("rows") < DOCUMENTS_PER_LANGUAGE).select("language", "text")
-
-
 class _Costs:
     """A worker's memory of the costs of words."""
 
@@ -219,8 +205,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     return predicted.withColumns({c: F.col(found)[c] for c in ("lang_pred", "score", "byte_bits")}).drop(found)
 
 
-def byte_limits(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """Each ``language`` with the highest ``byte_bits`` of its texts, ``limit``, from the documents that ``learn_languages`` takes."""
-    coded = identify_languages(_sample(docs, id_column, text_column, language_column), model)
-    usual = coded.where("language = lang_pred").groupBy("language").agg(F.percentile_approx("byte_bits", 0.99).alias("usual"))
+def byte_limits(docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """Each ``language`` with the highest ``byte_bits`` of its texts, ``limit``, from all ``docs`` that are labelled with it."""
+    named = docs.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).where("language IS NOT NULL")
+    usual = identify_languages(named, model).where("language = lang_pred").groupBy("language").agg(F.percentile_approx("byte_bits", 0.99).alias("usual"))
     return usual.select("language", (FOREIGN * F.col("usual")).alias("limit"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwell.llm.jobs import document_languages, quality_scores
-from clickwell.llm.language_id import fit_model, identify_languages, learn_languages
+from clickwell.llm.language_id import FOREIGN, byte_limits, fit_model, identify_languages, learn_languages
 from clickwell.llm.quality import FEATURES, fit_ranker, learn_quality, score_quality, text_features
 from clickwell.llm.sharding import assign_shards, lookup_table
 from tests.conftest import data_dir
@@ -76,6 +76,18 @@ def test_many_words_leave_room_for_rare_languages(spark):
     assert model.languages == ["aa", "zz"] and model.costs(["zuzu"])[0].argmin() == 1
 
 
+def test_models_and_limits_take_every_labelled_document(spark):
+    # Made-up texts: 3,000 documents of one language, each with a word of its own.
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    docs = spark.range(1_000, 4_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("q"), word).alias("text"), F.lit("xx").alias("lang"))
+    model = learn_languages(docs)
+    words = [r.text for r in docs.collect()]
+    every = fit_model(words, ["xx"] * len(words), [1] * len(words))
+    assert all(np.array_equal(a[0], b[0]) and np.allclose(a[1], b[1]) for a, b in zip(model.bytes, every.bytes, strict=True))
+    bits = sorted(r.byte_bits for r in identify_languages(docs, model).collect())
+    assert byte_limits(docs, model).first().limit == pytest.approx(FOREIGN * bits[int(0.99 * len(bits)) - 1])
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     rows = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(odd_docs, learn_languages(odd_docs)).collect()}
     assert all(rows[i] == ("und", 0.0) for i in (0, 1, 2, 10)) and rows[4] == ("xx", 1.0) and len(rows) == 11
