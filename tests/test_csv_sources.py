@@ -11,6 +11,7 @@ from clickwell.functions.columns import DEFAULT_MISSING_TOKENS
 from clickwell.plans.raw_load import load_raw_exports
 from clickwell.plans.warehouse import Warehouse
 from clickwell.sources.csv import (
+    ROWS_PER_FILE,
     export_csv,
     missing_columns_per_file,
     read_clickstream_csv,
@@ -125,3 +126,12 @@ def test_exports_without_line_breaks_are_split(spark, scratch):
             assert sorted(back.collect(), key=lambda r: r.user_id) == df.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_long_exports_are_cut_into_files(spark, scratch):
+    rows = ROWS_PER_FILE * 2 + 5
+    path = export_csv(spark.range(0, rows, 1, 1), os.path.join(scratch, "long"))
+    files = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    starts = [spark.read.csv(os.path.join(path, f), header=True, schema="id long").first().id for f in files]
+    assert starts == [0, ROWS_PER_FILE, 2 * ROWS_PER_FILE]
+    assert spark.read.csv(path, header=True, schema="id long").distinct().count() == rows
