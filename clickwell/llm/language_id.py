@@ -194,7 +194,8 @@ def predict_language(text: Column, model: LanguageModel, spark) -> Column:
         kinds = {"lang_pred": pa.string(), "score": pa.float64(), "byte_bits": pa.float64()}
         return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
 
-    return predict(text)
+    # Otherwise a filter on the result predicts again, in workers of its own that hold the model and the words once more.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

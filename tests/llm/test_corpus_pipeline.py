@@ -48,3 +48,8 @@ def test_stages_on_odd_rows(spark, odd_docs, no_docs):
 def test_documents_without_any_language_label_stay(spark, odd_docs):
     kept = corpus_pipeline.keep_known_languages(spark, odd_docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8, 9]
+
+
+def test_languages_are_predicted_once(spark, odd_docs, capsys):
+    corpus_pipeline.keep_known_languages(spark, odd_docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 2  # for the texts, and for the limits of the languages
