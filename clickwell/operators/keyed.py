@@ -6,9 +6,9 @@
   first offered wins (``insert_missing``).
 
 "First" and "last" follow explicit ordering columns (such as export number
-and line number).  The reductions use ``min_by``/``max_by`` aggregates, which
-Spark combines on the map side, so a key repeated many times never gathers
-all its rows in one task.
+and line number), and then the other columns.  The reductions take the least or
+greatest row, which Spark combines on the map side, so a key repeated many times
+never gathers all its rows in one task.
 """
 
 from __future__ import annotations
@@ -20,20 +20,19 @@ from pyspark.sql import functions as F
 
 
 def _pick_per_key(df: DataFrame, key: str, order_by: Sequence[str], pick) -> DataFrame:
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in others])
-    order = F.struct(*[F.col(c) for c in order_by])
-    return df.groupBy(key).agg(pick(row, order).alias("_row")).select(key, "_row.*").select(*df.columns)
+    first = [c for c in order_by if c != key]
+    row = F.struct(*first, *[c for c in df.columns if c not in (key, *first)])
+    return df.groupBy(key).agg(pick(row).alias("_row")).select(key, "_row.*").select(*df.columns)
 
 
 def first_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The row with the smallest ``order_by`` values for each key, columns unchanged."""
-    return _pick_per_key(df, key, order_by, F.min_by)
+    return _pick_per_key(df, key, order_by, F.min)
 
 
 def last_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order_by`` values for each key, columns unchanged."""
-    return _pick_per_key(df, key, order_by, F.max_by)
+    return _pick_per_key(df, key, order_by, F.max)
 
 
 def upsert(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

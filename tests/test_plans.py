@@ -27,6 +27,14 @@ def test_keyed_reductions_combine_on_the_map_side(spark):
         assert "partial_" in text and "Window" not in text
 
 
+def test_rows_in_equal_places_are_picked_by_their_other_columns(spark):
+    for texts in ("ab", "ba"):
+        rows = spark.createDataFrame([(1, 5, t) for t in texts] + [(1, None, None)], "id long, line long, text string").coalesce(1)
+        assert last_per_key(rows, "id", ["line"]).collect() == [(1, 5, "b")]
+        assert first_per_key(rows.where("line = 5"), "id", ["line"]).collect() == [(1, 5, "a")]
+        assert first_per_key(rows, "id", ["line"]).collect() == [(1, None, None)]
+
+
 def test_ignored_rows_use_no_window(spark):
     tables = data_dir("sf0.01")
     df = ignored_rows(table_jobs.table(spark, tables, "event_feed"),
