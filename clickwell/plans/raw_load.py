@@ -12,9 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,16 +50,11 @@ class LoadMetrics:
 
 @dataclass
 class Batch:
-    """One unit of a load: its key, its rows and, when known, how many rows it offers.
-
-    ``hold`` keeps the parsed rows on the executors while the batch is
-    checked and written, for sources that are costly to read twice (CSV).
-    """
+    """One unit of a load: its key, its rows and, when known, how many rows it offers."""
 
     key: str
     rows: DataFrame
     offered: int | None = None
-    hold: bool = False
     bounds: tuple | None = None
 
 
@@ -91,24 +83,6 @@ def batches_by_column(df: DataFrame, column: str, key: str | None = None,
     ]
 
 
-@contextmanager
-def _held(rows: DataFrame, keep: bool = True):
-    """Keep a batch's parsed rows on the executors (memory, then disk) for its two passes.
-
-    A batch is read once to check its keys and once to write it; holding the
-    parsed rows saves parsing the export twice.  A lost block is recomputed
-    from the export, and the rows are released when the batch is written.
-    """
-    if not keep:
-        yield rows
-        return
-    held = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield held
-    finally:
-        held.unpersist()
-
-
 def key_profile(rows: DataFrame, key: str):
     """One pass over a batch: key range, the most rows sharing a key, NULL keys and rows.
 
@@ -146,14 +120,14 @@ def load_user_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         key = f"users:{batch.key}"
         if key in done:
             continue
-        with _held(batch.rows, keep=batch.hold) as rows:
-            if order_by:
-                incoming = last_per_key(rows, "user_id", order_by)
-            else:
-                enforce_primary_key(rows, "user_id", "users export")
-                incoming = rows
-            pending = wh.write("raw.users", incoming.select(*RAW_USERS.names))
-            offered = batch.offered if batch.offered is not None else rows.count()
+        rows = batch.rows
+        if order_by:
+            incoming = last_per_key(rows, "user_id", order_by)
+        else:
+            enforce_primary_key(rows, "user_id", "users export")
+            incoming = rows
+        pending = wh.write("raw.users", incoming.select(*RAW_USERS.names))
+        offered = batch.offered if batch.offered is not None else rows.count()
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
         metrics.add("users", batch.key, offered)
@@ -178,20 +152,20 @@ def load_event_batches(wh: Warehouse, batches: Sequence[Batch], load_name: str,
         key = f"events:{batch.key}"
         if key in done:
             continue
-        with _held(batch.rows, keep=batch.hold) as rows:
-            known = order_by and batch.bounds is not None and batch.offered is not None
-            profile = None if known else key_profile(rows, "event_id")
-            if order_by:
-                incoming = first_per_key(rows, "event_id", order_by)
-            else:
-                if profile["most"] > 1 or profile["null_keys"]:
-                    enforce_primary_key(rows, "event_id", "events export")
-                incoming = rows
-            lo, hi = batch.bounds if profile is None else (profile["lo"], profile["hi"])
-            offered = batch.offered if batch.offered is not None else profile["rows"]
-            incoming = incoming.select(*RAW_EVENTS.names)
-            stored = stored_ids_between(wh.table("raw.events", refresh=False), "event_id", lo, hi)
-            pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
+        rows = batch.rows
+        known = order_by and batch.bounds is not None and batch.offered is not None
+        profile = None if known else key_profile(rows, "event_id")
+        if order_by:
+            incoming = first_per_key(rows, "event_id", order_by)
+        else:
+            if profile["most"] > 1 or profile["null_keys"]:
+                enforce_primary_key(rows, "event_id", "events export")
+            incoming = rows
+        lo, hi = batch.bounds if profile is None else (profile["lo"], profile["hi"])
+        offered = batch.offered if batch.offered is not None else profile["rows"]
+        incoming = incoming.select(*RAW_EVENTS.names)
+        stored = stored_ids_between(wh.table("raw.events", refresh=False), "event_id", lo, hi)
+        pending = wh.write("raw.events", unseen(incoming, stored, "event_id"))
         stop(f"{key}:written")
         wh.publish([pending], load_name, key)
         metrics.add("events", batch.key, offered)
@@ -223,7 +197,7 @@ def load_raw_exports(wh: Warehouse, users_exports: Sequence[str], events_exports
     """
     spark = wh.spark
     check_inputs_exist(spark, [*users_exports, *events_exports])
-    user_batches = [Batch(str(i), read_users_export(spark, p, tokens, POSITION), hold=True) for i, p in enumerate(users_exports, 1)]
-    event_batches = [Batch(str(i), read_events_export(spark, p, tokens, POSITION), hold=True) for i, p in enumerate(events_exports, 1)]
+    user_batches = [Batch(str(i), read_users_export(spark, p, tokens, POSITION)) for i, p in enumerate(users_exports, 1)]
+    event_batches = [Batch(str(i), read_events_export(spark, p, tokens, POSITION)) for i, p in enumerate(events_exports, 1)]
     metrics = load_user_batches(wh, user_batches, load_name, POSITION, stop)
     return load_event_batches(wh, event_batches, load_name, POSITION, stop, metrics)
